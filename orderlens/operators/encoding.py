@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.rfm import CLUSTER_FEATURES, raw_cluster_features
+from orderlens.operators.features import (CLASSIFIER_FEATURES_SQL, REGRESSOR_FEATURES_SQL,
+                                          REGRESSOR_FEATURES_V2_SQL)
+from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
+from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
 
 LABEL_COLUMNS = ["ship_mode", "segment", "city", "state", "region", "category", "sub_category"]
 SCALER_COLUMNS = ["postal_code", "sales", "quantity", "discount", "ship_days", "order_month",
@@ -160,3 +163,60 @@ def _materialize(df: DataFrame) -> DataFrame:
     two passes over them (counts and ranks) see the same assignment."""
     from orderlens.session import cut_lineage
     return cut_lineage(df)
+
+
+# Reference SQL (DuckDB) of the statistics, over the order_lines table.
+CLASS_BALANCE_SQL = f"""
+WITH f AS ({CLASSIFIER_FEATURES_SQL}), t AS (SELECT count(*) AS total,
+       count(*) FILTER (WHERE is_profitable = 0) AS n0, count(*) FILTER (WHERE is_profitable = 1) AS n1 FROM f)
+SELECT is_profitable, count(*) AS n, count(*) / any_value(total) AS share,
+       any_value(total) / (2.0 * count(*)) AS weight, any_value(n0) / any_value(n1) AS scale_pos_weight
+FROM f, t GROUP BY is_profitable"""
+
+RFM_CLUSTER_INPUTS_SQL = f"""
+SELECT customer_id, CAST(recency AS DOUBLE) AS recency,
+       sign(frequency) * ln(1 + abs(frequency)) AS frequency_log,
+       sign(monetary) * ln(1 + abs(monetary)) AS monetary_log,
+       sign(avg_order_value) * ln(1 + abs(avg_order_value)) AS aov_log, avg_profit
+FROM ({RFM_FEATURES_SQL}) r"""
+
+WINSOR_BOUNDS_SQL = f"""
+WITH r AS ({RFM_CLUSTER_INPUTS_SQL}),
+l AS (SELECT 'recency' AS variable, recency AS x FROM r UNION ALL SELECT 'frequency_log', frequency_log FROM r
+      UNION ALL SELECT 'monetary_log', monetary_log FROM r UNION ALL SELECT 'aov_log', aov_log FROM r
+      UNION ALL SELECT 'avg_profit', avg_profit FROM r
+      UNION ALL SELECT 'profit', profit FROM ({_CLEAN}) c),
+b AS (SELECT variable, quantile_cont(x, 0.01) AS lower, quantile_cont(x, 0.99) AS upper FROM l GROUP BY variable)
+SELECT b.variable, lower, upper, count(*) FILTER (WHERE x < lower) AS n_below,
+       count(*) FILTER (WHERE x > upper) AS n_above
+FROM b JOIN l USING (variable) GROUP BY ALL"""
+
+TARGET_ENCODING_SQL = f"""
+WITH r AS ({REGRESSOR_FEATURES_SQL}), g AS (SELECT avg(profit) AS g FROM r),
+l AS (SELECT 'city' AS column_name, city AS value, profit FROM r
+      UNION ALL SELECT 'state', state, profit FROM r UNION ALL SELECT 'sub_category', sub_category, profit FROM r)
+SELECT column_name, value, count(*) AS n, avg(profit) AS mean_profit,
+       (count(*) * avg(profit) + 10 * any_value(g.g)) / (count(*) + 10) AS encoded
+FROM l, g GROUP BY column_name, value"""
+
+LABEL_ENCODING_SQL = f"""
+WITH f AS ({CLASSIFIER_FEATURES_SQL}),
+l AS (SELECT DISTINCT * FROM ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS value FROM f" for c in LABEL_COLUMNS)}) u
+      WHERE value IS NOT NULL)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM l"""
+
+SCALER_FIT_SQL = f"""
+WITH f AS ({CLASSIFIER_FEATURES_SQL})
+{' UNION ALL '.join(f"SELECT '{c}' AS column_name, count({c}) AS n, avg(CAST({c} AS DOUBLE)) AS mean, stddev_pop(CAST({c} AS DOUBLE)) AS std FROM f" for c in SCALER_COLUMNS)}"""
+
+LEAKAGE_CHECK_SQL = f"""
+WITH j AS (SELECT r.*, v.discount_x_quantity, v.price_per_unit
+           FROM ({REGRESSOR_FEATURES_SQL}) r JOIN ({REGRESSOR_FEATURES_V2_SQL}) v USING (row_id))
+{' UNION ALL '.join(
+    f"SELECT '{c}' AS feature, count(*) FILTER (WHERE {c} IS NOT NULL AND profit IS NOT NULL) AS n, "
+    f"corr(CAST({c} AS DOUBLE), profit) AS r_, "
+    + ("avg(CASE WHEN abs(price_per_unit * quantity - sales) <= 1e-9 * abs(sales) THEN 1.0 ELSE 0.0 END) "
+       "FILTER (WHERE price_per_unit IS NOT NULL)" if c == "price_per_unit" else "CAST(NULL AS DOUBLE)")
+    + " AS rebuild_share FROM j" for c in LEAKAGE_FEATURES)}"""
+LEAKAGE_CHECK_SQL = f"SELECT feature, n, r_ AS corr, rebuild_share FROM ({LEAKAGE_CHECK_SQL}) x"

@@ -236,3 +236,146 @@ def metric_target_check(preds: DataFrame, targets: DataFrame) -> DataFrame:
     better_min = F.when(is_max, F.col("value") > F.col("minimum")).otherwise(F.col("value") < F.col("minimum"))
     return j.select("run_id", "model", "metric", "value", "minimum", "optimal",
                     F.when(better_opt, "OPTIMAL").when(better_min, "MINIMUM").otherwise("BELOW").alias("status"))
+
+
+# Reference SQL (DuckDB) of the metrics, over the model_predictions table.
+_CLF = ("SELECT DISTINCT * FROM model_predictions WHERE task = 'classify' "
+        "AND actual IS NOT NULL AND predicted IS NOT NULL")
+_CLF_SCORED = ("SELECT DISTINCT * FROM model_predictions WHERE task = 'classify' "
+               "AND actual IS NOT NULL AND score IS NOT NULL")
+_REG = ("SELECT DISTINCT * FROM model_predictions WHERE task = 'regress' "
+        "AND actual IS NOT NULL AND predicted IS NOT NULL")
+
+CONFUSION_MATRIX_SQL = f"""
+WITH u AS ({_CLF}), g AS (SELECT DISTINCT run_id, model, split FROM u),
+c AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(actual, predicted))
+SELECT g.run_id, g.model, g.split, c.actual, c.predicted, count(u.row_id) AS n
+FROM g CROSS JOIN c LEFT JOIN u ON u.run_id = g.run_id AND u.model = g.model AND u.split = g.split
+     AND u.actual = c.actual AND u.predicted = c.predicted
+GROUP BY ALL"""
+
+_COUNTS = """SELECT {keys}, count(*) AS n,
+       count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS tp,
+       count(*) FILTER (WHERE actual = 0 AND predicted = 1) AS fp,
+       count(*) FILTER (WHERE actual = 1 AND predicted = 0) AS fn,
+       count(*) FILTER (WHERE actual = 0 AND predicted = 0) AS tn
+FROM u GROUP BY {keys}"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH u AS ({_CLF}), k AS ({_COUNTS.format(keys='run_id, model, split')}),
+m AS (SELECT run_id, model, split, 1 AS class, tp AS a, fp AS b, fn AS c, n, tp + tn AS ok FROM k
+      UNION ALL SELECT run_id, model, split, 0, tn, fn, fp, n, tp + tn FROM k),
+p AS (SELECT *, CASE WHEN a + b > 0 THEN a / (a + b) ELSE 0.0 END AS precision,
+             CASE WHEN a + c > 0 THEN a / (a + c) ELSE 0.0 END AS recall FROM m)
+SELECT run_id, model, split, class, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+       a + c AS support, ok / n AS accuracy
+FROM p"""
+
+ROC_CURVE_SQL = f"""
+WITH u AS ({_CLF_SCORED}),
+s AS (SELECT run_id, model, split, score, count(*) FILTER (WHERE actual = 1) AS pos,
+             count(*) FILTER (WHERE actual = 0) AS neg FROM u GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn,
+             sum(pos) OVER (PARTITION BY run_id, model, split) AS P,
+             sum(neg) OVER (PARTITION BY run_id, model, split) AS N
+      FROM s WINDOW w AS (PARTITION BY run_id, model, split ORDER BY score DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run_id, model, split, score AS threshold, cn / N AS fpr, cp / P AS tpr FROM c WHERE P > 0 AND N > 0"""
+
+_AUC_PAIRS = """SELECT {keys}, sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0.0 END) AS u
+FROM (SELECT * FROM s WHERE actual = 1) p JOIN (SELECT * FROM s WHERE actual = 0) q USING ({keys})
+GROUP BY {keys}"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({_CLF_SCORED}),
+n AS (SELECT run_id, model, split, count(*) FILTER (WHERE actual = 1) AS n_pos,
+             count(*) FILTER (WHERE actual = 0) AS n_neg FROM s GROUP BY ALL),
+pr AS ({_AUC_PAIRS.format(keys='run_id, model, split')})
+SELECT n.run_id, n.model, n.split,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN pr.u / (n_pos * n_neg) END AS auc, n_pos, n_neg
+FROM n LEFT JOIN pr USING (run_id, model, split)"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH u AS ({_CLF_SCORED}), t AS (SELECT CAST(i AS DOUBLE) / 20 AS threshold FROM range(1, 20) r(i)),
+k AS (SELECT run_id, model, split, threshold,
+             count(*) FILTER (WHERE actual = 1 AND score >= threshold) AS tp,
+             count(*) FILTER (WHERE actual = 0 AND score >= threshold) AS fp,
+             count(*) FILTER (WHERE actual = 1 AND score < threshold) AS fn,
+             count(*) FILTER (WHERE actual = 0 AND score < threshold) AS tn
+      FROM u CROSS JOIN t GROUP BY ALL),
+p AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM k)
+SELECT run_id, model, split, threshold, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+       (tp + tn) / (tp + fp + fn + tn) AS accuracy, fn + tn AS n_flagged
+FROM p"""
+
+_REG_AGG = """SELECT {keys}, count(*) AS n, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+       avg(abs(actual - predicted)) AS mae,
+       CASE WHEN sum((actual - m) ^ 2) > 0 THEN 1 - sum((actual - predicted) ^ 2) / sum((actual - m) ^ 2) END AS r2,
+       100 * avg(abs(actual - predicted) / abs(actual)) FILTER (WHERE actual <> 0) AS mape
+FROM (SELECT *, avg(actual) OVER (PARTITION BY {keys}) AS m FROM u) x GROUP BY {keys}"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH u AS ({_REG}) {_REG_AGG.format(keys='run_id, model, split')}"""
+
+_F1 = """SELECT {keys}, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM ({counts}) k"""
+
+FOLD_METRIC_SUMMARY_SQL = f"""
+WITH u AS ({_CLF}), s AS (SELECT * FROM u WHERE score IS NOT NULL),
+f1 AS ({_F1.format(keys='run_id, model, split, fold', counts=_COUNTS.format(keys='run_id, model, split, fold'))}),
+n AS (SELECT run_id, model, split, fold, count(*) FILTER (WHERE actual = 1) AS n_pos,
+             count(*) FILTER (WHERE actual = 0) AS n_neg FROM s GROUP BY ALL),
+pr AS ({_AUC_PAIRS.format(keys='run_id, model, split, fold')}),
+auc AS (SELECT n.run_id, n.model, n.split, n.fold, CASE WHEN n_pos > 0 AND n_neg > 0 THEN pr.u / (n_pos * n_neg) END AS v
+        FROM n LEFT JOIN pr USING (run_id, model, split, fold)),
+r AS (SELECT * FROM ({_REG}) q),
+reg AS (SELECT * FROM (WITH u AS (SELECT * FROM r) {_REG_AGG.format(keys='run_id, model, split, fold')}) z),
+l AS (SELECT run_id, model, split, fold, 'f1' AS metric, f1 AS v FROM f1
+      UNION ALL SELECT run_id, model, split, fold, 'auc', v FROM auc
+      UNION ALL SELECT run_id, model, split, fold, 'rmse', rmse FROM reg
+      UNION ALL SELECT run_id, model, split, fold, 'r2', r2 FROM reg)
+SELECT run_id, model, split, metric, avg(v) AS mean, stddev_pop(v) AS std, CAST(count(v) AS INTEGER) AS n_folds
+FROM l WHERE v IS NOT NULL GROUP BY ALL"""
+
+_POOLED = f"""
+f1 AS ({_F1.format(keys='run_id, model, split', counts=_COUNTS.format(keys='run_id, model, split'))}),
+reg AS (SELECT * FROM (WITH u AS ({_REG}) {_REG_AGG.format(keys='run_id, model, split')}) z),
+pooled AS (SELECT run_id, model, split, 'f1' AS metric, f1 AS value FROM f1
+           UNION ALL SELECT run_id, model, split, 'r2', r2 FROM reg)"""
+
+TRAIN_VAL_GAP_SQL = f"""
+WITH u AS ({_CLF}), {_POOLED}
+SELECT t.run_id, t.model, t.metric, t.value AS train_value, v.value AS val_value, t.value - v.value AS gap,
+       coalesce(t.value - v.value > 0.1, false) AS overfit
+FROM pooled t JOIN pooled v ON t.run_id = v.run_id AND t.model = v.model AND t.metric = v.metric
+WHERE t.split = 'train' AND v.split = 'validation'"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH u AS (SELECT * FROM ({_CLF}) a WHERE split = 'validation'),
+f1 AS ({_F1.format(keys='run_id, model', counts=_COUNTS.format(keys='run_id, model'))}),
+reg AS (SELECT * FROM (WITH u AS (SELECT * FROM ({_REG}) b WHERE split = 'validation')
+                       {_REG_AGG.format(keys='run_id, model')}) z),
+m AS (SELECT run_id, model, 'f1' AS metric, f1 AS value, -f1 AS k FROM f1
+      UNION ALL SELECT run_id, model, 'rmse', rmse, rmse FROM reg)
+SELECT run_id, model, metric, value,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY k NULLS LAST, model) AS INTEGER) AS rank,
+       row_number() OVER (PARTITION BY run_id ORDER BY k NULLS LAST, model) = 1 AS is_best
+FROM m"""
+
+METRIC_TARGET_CHECK_SQL = f"""
+WITH s AS ({FOLD_METRIC_SUMMARY_SQL}),
+t AS (SELECT DISTINCT run_id, task FROM model_predictions),
+j AS (SELECT s.run_id, s.model, s.metric, s.mean AS value, x.minimum, x.optimal, x.direction
+      FROM s JOIN t USING (run_id)
+      JOIN (SELECT DISTINCT * FROM metric_targets) x
+        ON x.analysis = CASE WHEN t.task = 'classify' THEN 'profitability_classifier' ELSE 'profit_regressor' END
+       AND x.metric = CASE WHEN s.metric = 'auc' THEN 'roc_auc' ELSE s.metric END
+      WHERE s.split = 'validation')
+SELECT run_id, model, metric, value, minimum, optimal,
+       CASE WHEN (direction = 'max' AND value > optimal) OR (direction <> 'max' AND value < optimal) THEN 'OPTIMAL'
+            WHEN (direction = 'max' AND value > minimum) OR (direction <> 'max' AND value < minimum) THEN 'MINIMUM'
+            ELSE 'BELOW' END AS status
+FROM j"""

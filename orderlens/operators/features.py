@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import month_start, safe_ratio, weekday_monday0
+from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
 
 CALENDAR_COLUMNS = ["ship_days", "order_month", "order_quarter", "order_dayofweek",
                     "order_year", "order_day"]
@@ -129,3 +130,62 @@ def regressor_features_v2(reg: DataFrame) -> DataFrame:
         speed.alias("shipping_speed"),
         safe_ratio("sales", "quantity").alias("price_per_unit"),
     )
+
+
+# Reference SQL (DuckDB) of the feature tables, over the order_lines table.
+
+BASE_FEATURES_SQL = f"""
+SELECT *, CAST(ship_date - order_date AS INTEGER) AS ship_days,
+       CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+       CAST(isodow(order_date) - 1 AS INTEGER) AS order_dayofweek,
+       CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(day(order_date) AS INTEGER) AS order_day
+FROM ({_CLEAN}) c"""
+
+REGRESSOR_FEATURES_SQL = f"""
+SELECT row_id, ship_mode, segment, city, state, postal_code, region, category, sub_category,
+       sales, quantity, discount, profit, ship_days, order_month, order_quarter, order_dayofweek,
+       order_year, order_day, sales * (1 - discount) AS margin_potential
+FROM ({BASE_FEATURES_SQL}) b"""
+
+CLASSIFIER_FEATURES_SQL = f"""
+SELECT row_id, ship_mode, segment, city, state, postal_code, region, category, sub_category,
+       sales, quantity, discount, ship_days, order_month, order_quarter, order_dayofweek,
+       order_year, order_day,
+       CASE WHEN profit > 0 THEN 1 ELSE 0 END AS is_profitable,
+       CASE WHEN discount > 0.2 THEN 1 ELSE 0 END AS high_discount,
+       CASE WHEN ship_mode = 'Standard Class' THEN 1 ELSE 0 END AS is_standard_shipping
+FROM ({BASE_FEATURES_SQL}) b"""
+
+MONTHLY_TOTALS_SQL = f"""
+SELECT date_trunc('month', order_date)::DATE AS year_month, sum(sales) AS sales,
+       sum(profit) AS profit, sum(quantity) AS quantity, count(DISTINCT order_id) AS n_orders
+FROM ({_CLEAN}) c GROUP BY 1"""
+
+FORECASTER_FEATURES_SQL = f"""
+SELECT year_month, sales, profit, quantity, n_orders,
+       CAST(month(year_month) AS INTEGER) AS month, CAST(quarter(year_month) AS INTEGER) AS quarter,
+       CAST(year(year_month) AS INTEGER) AS year,
+       lag(sales, 1) OVER w AS sales_lag_1, lag(sales, 2) OVER w AS sales_lag_2,
+       lag(sales, 3) OVER w AS sales_lag_3,
+       CASE WHEN count(sales) OVER w3 = 3 THEN avg(sales) OVER w3 END AS sales_rolling_mean_3,
+       CASE WHEN count(sales) OVER w6 = 6 THEN avg(sales) OVER w6 END AS sales_rolling_mean_6,
+       CASE WHEN count(sales) OVER w3 = 3 THEN stddev_samp(sales) OVER w3 END AS sales_rolling_std_3
+FROM ({MONTHLY_TOTALS_SQL}) m
+WINDOW w AS (ORDER BY year_month),
+       w3 AS (ORDER BY year_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+       w6 AS (ORDER BY year_month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)"""
+
+REGRESSOR_FEATURES_V2_SQL = f"""
+SELECT row_id, discount * quantity AS discount_x_quantity, quantity * quantity AS quantity_squared,
+       discount * discount AS discount_squared, quantity > 5 AS is_high_quantity,
+       discount > 0 AS is_discounted, segment || '_' || region AS segment_region, lvl AS discount_level,
+       sub_category || '_' || lvl AS subcategory_discount,
+       CASE WHEN ship_mode IN ('Same Day', 'First Class') THEN 'express'
+            WHEN ship_mode = 'Second Class' THEN 'standard'
+            WHEN ship_mode = 'Standard Class' THEN 'economy' END AS shipping_speed,
+       CASE WHEN quantity <> 0 THEN sales / quantity END AS price_per_unit
+FROM (SELECT *, CASE WHEN discount = 0 THEN 'none' WHEN discount <= 0.2 THEN 'low'
+                     WHEN discount <= 0.5 THEN 'medium' WHEN discount > 0.5 THEN 'high' END AS lvl
+      FROM ({REGRESSOR_FEATURES_SQL}) r) x"""

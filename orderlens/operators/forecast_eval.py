@@ -211,3 +211,55 @@ def mape_without_outliers(log: DataFrame, zscores: DataFrame) -> DataFrame:
         F.sum(keep.cast("bigint")).alias("n_kept"),
         (100 * F.avg(F.when(keep, ape))).alias("mape_without_outliers"),
         F.countDistinct(F.when(~keep, F.col("target_month"))).alias("n_outlier_months"))
+
+
+# Reference SQL (DuckDB) of the forecast-log queries.
+_LOG = "SELECT DISTINCT * FROM forecast_log"
+
+FORECAST_BACKTEST_SQL = f"""
+SELECT version, model, origin, count(*) AS n, count(DISTINCT series_id) AS n_series,
+       100 * avg(abs(actual - predicted) / abs(actual)) FILTER (WHERE actual <> 0) AS mape,
+       sqrt(avg((actual - predicted) ^ 2)) AS rmse, avg(abs(actual - predicted)) AS mae
+FROM ({_LOG}) l WHERE actual IS NOT NULL AND predicted IS NOT NULL GROUP BY ALL"""
+
+FORECAST_VERSION_COMPARE_SQL = f"""
+WITH b AS ({FORECAST_BACKTEST_SQL}),
+r AS (SELECT origin, version, model, mape,
+             row_number() OVER (PARTITION BY origin, version ORDER BY mape NULLS LAST, model) AS rn
+      FROM b),
+v1 AS (SELECT origin, CASE WHEN mape IS NOT NULL THEN model END AS m, mape FROM r WHERE version = 'v1' AND rn = 1),
+v2 AS (SELECT origin, CASE WHEN mape IS NOT NULL THEN model END AS m, mape FROM r WHERE version = 'v2' AND rn = 1)
+SELECT origin, v1.m AS best_v1_model, v1.mape AS best_v1_mape, v2.m AS best_v2_model, v2.mape AS best_v2_mape,
+       v2.mape - v1.mape AS change,
+       CASE WHEN v1.mape <> 0 THEN 100 * (v2.mape - v1.mape) / v1.mape END AS change_pct
+FROM v1 JOIN v2 USING (origin)"""
+
+FORECAST_INTERVALS_SQL = f"""
+WITH l AS ({_LOG}),
+q AS (SELECT version, model, step, quantile_cont(actual - predicted, 0.1) AS q10,
+             quantile_cont(actual - predicted, 0.9) AS q90
+      FROM l WHERE actual IS NOT NULL AND predicted IS NOT NULL GROUP BY ALL)
+SELECT version, series_id, model, origin, step, predicted, predicted + q10 AS lower, predicted + q90 AS upper
+FROM l LEFT JOIN q USING (version, model, step) WHERE actual IS NULL AND predicted IS NOT NULL"""
+
+FORECAST_BAND_COVERAGE_SQL = f"""
+SELECT version, model, step, count(*) AS n,
+       count(*) FILTER (WHERE lower <= actual AND actual <= upper) AS n_inside,
+       count(*) FILTER (WHERE lower <= actual AND actual <= upper) / count(*) AS coverage,
+       avg((upper - lower) / predicted) FILTER (WHERE predicted <> 0) AS mean_width
+FROM ({_LOG}) l WHERE actual IS NOT NULL AND lower IS NOT NULL AND upper IS NOT NULL GROUP BY ALL"""
+
+FORECAST_MONITOR_SQL = f"""
+SELECT version, series_id, model, origin, CAST(count(*) AS INTEGER) AS n, sum(actual) AS actual_total,
+       sum(predicted) AS predicted_total,
+       CASE WHEN sum(actual) <> 0 THEN (sum(predicted) - sum(actual)) / sum(actual) END AS bias,
+       coalesce(abs(CASE WHEN sum(actual) <> 0 THEN (sum(predicted) - sum(actual)) / sum(actual) END) > 0.2,
+                false) AS drift
+FROM ({_LOG}) l WHERE actual IS NOT NULL AND predicted IS NOT NULL GROUP BY ALL"""
+
+FORECAST_HORIZON_TOTALS_SQL = f"""
+SELECT version, model, origin, count(DISTINCT series_id) AS n_series, sum(predicted) AS predicted_total,
+       sum(lower) FILTER (WHERE lower IS NOT NULL AND upper IS NOT NULL) AS lower_total,
+       sum(upper) FILTER (WHERE lower IS NOT NULL AND upper IS NOT NULL) AS upper_total,
+       count(*) FILTER (WHERE predicted IS NULL) AS n_failed
+FROM ({_LOG}) l WHERE actual IS NULL GROUP BY ALL"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import safe_ratio, signed_log1p
+from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
 
 RFM_VARIABLES = ["recency", "frequency", "monetary", "avg_order_value", "avg_profit"]
 CLUSTER_FEATURES = ["recency", "frequency_log", "monetary_log", "aov_log", "avg_profit"]
@@ -139,3 +140,76 @@ def histogram(rfm: DataFrame, bins: int = 30) -> DataFrame:
                     F.when(F.col("bin") == bins, F.col("hi"))
                      .otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+# Reference SQL (DuckDB) of the customer tables, over the order_lines table.
+def _mode_sql(col: str) -> str:
+    return (f"(SELECT customer_id, {col} AS v, row_number() OVER (PARTITION BY customer_id "
+            f"ORDER BY count(*) DESC, {col}) AS rn FROM c WHERE {col} IS NOT NULL "
+            f"GROUP BY customer_id, {col})")
+
+
+SEGMENTER_FEATURES_SQL = f"""
+WITH c AS ({_CLEAN}),
+ref AS (SELECT max(order_date) + 1 AS d FROM c),
+firsts AS (SELECT customer_id, segment, region, state,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY row_id) AS rn FROM c),
+agg AS (SELECT customer_id, count(DISTINCT order_id) AS frequency, sum(sales) AS monetary,
+               sum(profit) AS total_profit, sum(quantity) AS total_quantity,
+               max(order_date) AS lp, min(order_date) AS fp FROM c GROUP BY customer_id)
+SELECT a.customer_id, frequency, monetary, total_profit, total_quantity,
+       m.v AS preferred_category, f.segment, f.region, f.state,
+       CAST((SELECT d FROM ref) - lp AS INTEGER) AS recency,
+       monetary / frequency AS avg_order_value, total_profit / frequency AS avg_profit,
+       CAST(lp - fp AS INTEGER) AS days_as_customer, total_quantity / frequency AS avg_quantity
+FROM agg a
+LEFT JOIN {_mode_sql('category')} m ON m.customer_id = a.customer_id AND m.rn = 1
+JOIN firsts f ON f.customer_id = a.customer_id AND f.rn = 1"""
+
+RFM_FEATURES_SQL = f"""
+WITH c AS ({_CLEAN}),
+ref AS (SELECT max(order_date) + 1 AS d FROM c),
+agg AS (SELECT customer_id, max(order_date) AS last_purchase, min(order_date) AS first_purchase,
+               count(DISTINCT order_date) AS purchase_dates_count,
+               count(DISTINCT order_id) AS frequency, sum(sales) AS monetary,
+               sum(profit) AS total_profit, sum(quantity) AS total_quantity,
+               avg(discount) AS avg_discount FROM c GROUP BY customer_id)
+SELECT a.customer_id, last_purchase, first_purchase, purchase_dates_count, frequency, monetary,
+       total_profit, total_quantity, avg_discount, ms.v AS preferred_segment,
+       mc.v AS preferred_category, mr.v AS region,
+       CAST((SELECT d FROM ref) - last_purchase AS INTEGER) AS recency,
+       monetary / frequency AS avg_order_value, total_profit / frequency AS avg_profit,
+       CAST(last_purchase - first_purchase AS INTEGER) AS days_as_customer,
+       total_quantity / frequency AS avg_items_per_order,
+       CASE WHEN monetary = 0 THEN 0.0 ELSE total_profit / monetary END AS profit_margin
+FROM agg a
+LEFT JOIN {_mode_sql('segment')} ms ON ms.customer_id = a.customer_id AND ms.rn = 1
+LEFT JOIN {_mode_sql('category')} mc ON mc.customer_id = a.customer_id AND mc.rn = 1
+LEFT JOIN {_mode_sql('region')} mr ON mr.customer_id = a.customer_id AND mr.rn = 1"""
+
+_RFM_LONG_SQL = f"""
+SELECT customer_id, v.variable, v.x FROM ({RFM_FEATURES_SQL}) r,
+LATERAL (VALUES ('recency', CAST(recency AS DOUBLE)), ('frequency', CAST(frequency AS DOUBLE)),
+                ('monetary', monetary), ('avg_order_value', avg_order_value),
+                ('avg_profit', avg_profit)) v(variable, x)"""
+
+RFM_DISTRIBUTION_STATS_SQL = f"""
+WITH l AS ({_RFM_LONG_SQL}),
+m AS (SELECT variable, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+             quantile_cont(x, 0.5) AS median, stddev_pop(x) AS sp FROM l GROUP BY variable)
+SELECT m.variable, n, mean, std, median,
+       (SELECT avg(power(l.x - m.mean, 3)) FROM l WHERE l.variable = m.variable) / power(sp, 3) AS skewness
+FROM m"""
+
+RFM_HISTOGRAM_SQL = f"""
+WITH l AS ({_RFM_LONG_SQL}),
+r AS (SELECT variable, min(x) AS lo, max(x) AS hi FROM l GROUP BY variable),
+b AS (SELECT l.variable, CASE WHEN hi = lo THEN 1
+                              ELSE least(CAST(floor(30 * (x - lo) / (hi - lo)) AS INTEGER) + 1, 30) END AS bin
+      FROM l JOIN r USING (variable)),
+cnt AS (SELECT variable, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT variable, lo, hi, CAST(unnest(range(1, 31)) AS INTEGER) AS bin FROM r)
+SELECT g.variable, g.bin, lo + (g.bin - 1) * (hi - lo) / 30 AS lower,
+       CASE WHEN g.bin = 30 THEN hi ELSE lo + g.bin * (hi - lo) / 30 END AS upper,
+       coalesce(n, 0) AS n
+FROM g LEFT JOIN cnt USING (variable, bin)"""

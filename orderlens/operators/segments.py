@@ -16,11 +16,13 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators.rfm import CLUSTER_FEATURES, raw_cluster_features
+from orderlens.operators.encoding import RFM_CLUSTER_INPUTS_SQL
+from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
 
 PROFILE_METRICS = ["recency", "frequency", "monetary", "avg_order_value", "avg_profit",
                    "days_as_customer"]
@@ -29,16 +31,16 @@ PROFILE_METRICS = ["recency", "frequency", "monetary", "avg_order_value", "avg_p
 def cluster_prep(rfm: DataFrame) -> DataFrame:
     """Signed-log, clip to exact [1st, 99th] percentiles, standardise with the
     population std of the clipped values (0 when that std is 0)."""
-    raw = raw_cluster_features(rfm)
-    bounds = raw.agg(*[F.percentile(c, F.array(F.lit(0.01), F.lit(0.99))).alias(c)
-                       for c in CLUSTER_FEATURES])
-    b = {c: bounds.select(c).scalar() for c in CLUSTER_FEATURES}
-    clipped = raw.select("customer_id", *[F.least(F.greatest(F.col(c), b[c][0]), b[c][1]).alias(c)
+    # The customer table is read three times (bounds, moments, output): keep it.
+    raw = raw_cluster_features(rfm).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both statistics are single-row aggregates: ten numbers reach the driver.
+    b = raw.agg(*[F.percentile(c, F.array(F.lit(0.01), F.lit(0.99))).alias(c)
+                  for c in CLUSTER_FEATURES]).first().asDict()
+    clipped = raw.select("customer_id", *[F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1])).alias(c)
                                           for c in CLUSTER_FEATURES])
-    moments = clipped.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c)
-                            for c in CLUSTER_FEATURES])
-    mo = {c: moments.select(c).scalar() for c in CLUSTER_FEATURES}
-    scaled = [F.when(mo[c]["s"] > 0, (F.col(c) - mo[c]["m"]) / mo[c]["s"]).otherwise(F.lit(0.0))
+    mo = clipped.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c)
+                       for c in CLUSTER_FEATURES]).first().asDict()
+    scaled = [F.lit(0.0) if not mo[c]["s"] else (F.col(c) - F.lit(mo[c]["m"])) / F.lit(mo[c]["s"])
               for c in CLUSTER_FEATURES]
     return clipped.select("customer_id", F.array(*scaled).alias("features"))
 
@@ -293,3 +295,146 @@ def segment_migration(first: DataFrame, second: DataFrame) -> DataFrame:
     j = b.join(a, "customer_id", "left").withColumn("from_segment",
                                                      F.coalesce("from_segment", F.lit("new")))
     return j.groupBy("from_segment", "to_segment").agg(F.count("*").alias("n"))
+
+
+# Reference SQL (DuckDB) of the segment queries, over the input tables.
+_INPUT_LONG = f"""
+SELECT customer_id, v.feature, v.x FROM ({RFM_CLUSTER_INPUTS_SQL}) r,
+LATERAL (VALUES ('recency', recency), ('frequency_log', frequency_log), ('monetary_log', monetary_log),
+                ('aov_log', aov_log), ('avg_profit', avg_profit)) v(feature, x)"""
+
+CLUSTER_PREP_SQL = f"""
+WITH l AS ({_INPUT_LONG}),
+b AS (SELECT feature, quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM l GROUP BY feature),
+c AS (SELECT customer_id, feature, least(greatest(x, lo), hi) AS x FROM l JOIN b USING (feature)),
+m AS (SELECT feature, avg(x) AS mu, stddev_pop(x) AS sd FROM c GROUP BY feature),
+z AS (SELECT customer_id, feature, CASE WHEN sd > 0 THEN (x - mu) / sd ELSE 0.0 END AS z FROM c JOIN m USING (feature))
+SELECT customer_id, list(z ORDER BY CASE feature WHEN 'recency' THEN 0 WHEN 'frequency_log' THEN 1
+       WHEN 'monetary_log' THEN 2 WHEN 'aov_log' THEN 3 ELSE 4 END) AS features
+FROM z GROUP BY customer_id"""
+
+_Z_SQL = f"""
+SELECT s.model_id, l.customer_id, s.position, (least(greatest(l.x, s.lower), s.upper) - s.center) / s.scale AS z
+FROM ({_INPUT_LONG}) l JOIN (SELECT DISTINCT * FROM scaler_stats) s ON s.feature = l.feature"""
+
+_ASSIGN_SQL = f"""
+WITH z AS ({_Z_SQL}),
+c AS (SELECT DISTINCT model_id, cluster, segment_name, center FROM cluster_centers),
+d AS (SELECT z.model_id, z.customer_id, c.cluster, c.segment_name,
+             sqrt(sum((z.z - c.center[z.position + 1]) ^ 2)) AS distance
+      FROM z JOIN c USING (model_id) GROUP BY ALL),
+v AS (SELECT model_id, customer_id, list(z ORDER BY position) AS vec FROM z GROUP BY ALL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_id, customer_id
+                                                     ORDER BY distance, cluster) AS rn FROM d) x WHERE rn = 1)
+SELECT best.model_id, best.customer_id, best.cluster, best.segment_name, best.distance, v.vec
+FROM best JOIN v USING (model_id, customer_id)"""
+
+CLUSTER_ASSIGN_SQL = f"SELECT * EXCLUDE (vec) FROM ({_ASSIGN_SQL}) a"
+
+SILHOUETTE_SCORE_SQL = f"""
+WITH a AS ({_ASSIGN_SQL}),
+pd AS (SELECT x.model_id, x.customer_id, x.cluster, y.cluster AS oc,
+              sum(list_distance(x.vec, y.vec)) AS ds, count(*) AS cnt
+       FROM a x JOIN a y ON x.model_id = y.model_id AND x.customer_id <> y.customer_id GROUP BY ALL),
+pt AS (SELECT a.model_id, a.customer_id,
+              max(ds / cnt) FILTER (WHERE oc = a.cluster) AS ai,
+              min(ds / cnt) FILTER (WHERE oc <> a.cluster) AS bi
+       FROM a LEFT JOIN pd USING (model_id, customer_id) GROUP BY ALL),
+sc AS (SELECT model_id, CASE WHEN ai IS NULL THEN 0.0 WHEN greatest(ai, bi) > 0
+                             THEN (bi - ai) / greatest(ai, bi) ELSE 0.0 END AS s FROM pt),
+k AS (SELECT model_id, CAST(count(DISTINCT cluster) AS INTEGER) AS n_clusters FROM a GROUP BY model_id)
+SELECT model_id, CASE WHEN n_clusters >= 2 THEN avg(s) END AS silhouette, n_clusters
+FROM sc JOIN k USING (model_id) GROUP BY model_id, n_clusters"""
+
+_CENTROIDS_SQL = f"""
+a AS ({_ASSIGN_SQL}),
+z AS (SELECT a.model_id, a.customer_id, a.cluster, i AS pos, a.vec[i] AS z FROM a, range(1, 6) r(i)),
+c AS (SELECT model_id, cluster, pos, avg(z) AS c FROM z GROUP BY ALL),
+sz AS (SELECT model_id, cluster, count(*) AS size FROM a GROUP BY ALL)"""
+
+DAVIES_BOULDIN_SQL = f"""
+WITH {_CENTROIDS_SQL},
+pdist AS (SELECT z.model_id, z.cluster, z.customer_id, sqrt(sum((z.z - c.c) ^ 2)) AS d
+          FROM z JOIN c USING (model_id, cluster, pos) GROUP BY ALL),
+s AS (SELECT model_id, cluster, avg(d) AS s FROM pdist GROUP BY ALL),
+cc AS (SELECT x.model_id, x.cluster AS ci, y.cluster AS cj, sqrt(sum((x.c - y.c) ^ 2)) AS d
+       FROM c x JOIN c y ON x.model_id = y.model_id AND x.pos = y.pos AND x.cluster <> y.cluster GROUP BY ALL),
+r AS (SELECT cc.model_id, ci, max((si.s + sj.s) / cc.d) AS r
+      FROM cc JOIN s si ON si.model_id = cc.model_id AND si.cluster = ci
+              JOIN s sj ON sj.model_id = cc.model_id AND sj.cluster = cj GROUP BY ALL),
+k AS (SELECT model_id, count(*) AS k FROM sz GROUP BY model_id)
+SELECT k.model_id, CASE WHEN k >= 2 THEN (SELECT avg(r) FROM r WHERE r.model_id = k.model_id) END AS davies_bouldin
+FROM k"""
+
+CALINSKI_HARABASZ_SQL = f"""
+WITH {_CENTROIDS_SQL},
+o AS (SELECT model_id, pos, avg(z) AS m FROM z GROUP BY ALL),
+n AS (SELECT model_id, count(*) AS n, count(DISTINCT cluster) AS k FROM a GROUP BY ALL),
+bb AS (SELECT c.model_id, sum(sz.size * (c.c - o.m) ^ 2) AS b
+       FROM c JOIN o USING (model_id, pos) JOIN sz USING (model_id, cluster) GROUP BY ALL),
+ww AS (SELECT z.model_id, sum((z.z - c.c) ^ 2) AS w FROM z JOIN c USING (model_id, cluster, pos) GROUP BY ALL)
+SELECT n.model_id, CASE WHEN k < 2 THEN NULL WHEN w = 0 THEN 1.0
+                        ELSE (b / (k - 1)) / (w / (n - k)) END AS calinski_harabasz
+FROM n JOIN bb USING (model_id) JOIN ww USING (model_id)"""
+
+CLUSTER_PROFILE_SQL = f"""
+WITH a AS ({CLUSTER_ASSIGN_SQL}), r AS ({RFM_FEATURES_SQL}),
+l AS (SELECT a.model_id, a.cluster, v.metric, v.x FROM a JOIN r USING (customer_id),
+      LATERAL (VALUES ('recency', CAST(recency AS DOUBLE)), ('frequency', CAST(frequency AS DOUBLE)),
+                      ('monetary', monetary), ('avg_order_value', avg_order_value), ('avg_profit', avg_profit),
+                      ('days_as_customer', CAST(days_as_customer AS DOUBLE))) v(metric, x)),
+t AS (SELECT model_id, count(*) AS total FROM a GROUP BY model_id)
+SELECT l.model_id, cluster, metric, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median,
+       stddev_samp(x) AS std, count(x) / any_value(total) AS share
+FROM l JOIN t USING (model_id) GROUP BY l.model_id, cluster, metric"""
+
+SEGMENT_NAMES_V1_SQL = f"""
+WITH p AS ({CLUSTER_PROFILE_SQL}),
+m AS (SELECT model_id, cluster, max(mean) FILTER (WHERE metric = 'recency') AS r,
+             max(mean) FILTER (WHERE metric = 'frequency') AS f, max(mean) FILTER (WHERE metric = 'monetary') AS mo
+      FROM p GROUP BY ALL),
+med AS (SELECT model_id, quantile_cont(r, 0.5) AS mr, quantile_cont(f, 0.5) AS mf, quantile_cont(mo, 0.5) AS mm
+        FROM m GROUP BY model_id),
+fl AS (SELECT model_id, cluster, r < mr AS r_score, f > mf AS f_score, mo > mm AS m_score FROM m JOIN med USING (model_id))
+SELECT *, CASE WHEN r_score AND f_score AND m_score THEN 'Champions'
+               WHEN r_score AND f_score THEN 'Loyal Customers'
+               WHEN r_score AND m_score THEN 'Big Spenders'
+               WHEN NOT r_score AND f_score AND m_score THEN 'At Risk - High Value'
+               WHEN NOT r_score AND NOT f_score THEN 'Lost/Inactive'
+               WHEN r_score THEN 'Recent Customers'
+               ELSE 'Segment ' || cluster END AS segment_name
+FROM fl"""
+
+SEGMENT_SHARES_SQL = f"""
+WITH a AS ({CLUSTER_ASSIGN_SQL})
+SELECT model_id, segment_name, count(*) AS n,
+       100.0 * count(*) / any_value(t.total) AS pct
+FROM a JOIN (SELECT model_id, count(*) AS total FROM a GROUP BY model_id) t USING (model_id)
+GROUP BY model_id, segment_name"""
+
+SEGMENT_RECOMMENDATIONS_SQL = f"""
+WITH s AS ({SEGMENT_SHARES_SQL}),
+p AS (SELECT *, lower(regexp_replace(trim(segment_name), '\\s+', ' ', 'g')) AS k FROM segment_playbook),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY priority, length(description),
+                                                   description) AS rn FROM p) x WHERE rn = 1)
+SELECT s.model_id, s.segment_name, s.n, s.pct, b.description, b.strategies, b.channels, b.contact_frequency,
+       b.priority
+FROM s LEFT JOIN b ON b.k = lower(regexp_replace(trim(s.segment_name), '\\s+', ' ', 'g'))"""
+
+CLUSTER_MONETARY_SUMMARY_SQL = f"""
+WITH a AS ({CLUSTER_ASSIGN_SQL}), r AS ({RFM_FEATURES_SQL})
+SELECT model_id, cluster, min(monetary) AS minimum, quantile_cont(monetary, 0.25) AS q1,
+       quantile_cont(monetary, 0.5) AS median, quantile_cont(monetary, 0.75) AS q3, max(monetary) AS maximum
+FROM a JOIN r USING (customer_id) GROUP BY ALL"""
+
+ACTIONABLE_MODEL_CHOICE_SQL = f"""
+WITH a AS ({CLUSTER_ASSIGN_SQL}), s AS ({SILHOUETTE_SCORE_SQL}),
+z AS (SELECT model_id, cluster, count(*) AS size FROM a GROUP BY ALL),
+k AS (SELECT model_id, CAST(count(*) AS INTEGER) AS k, 100.0 * min(size) / sum(size) AS min_share_pct
+      FROM z GROUP BY model_id),
+e AS (SELECT k.model_id, k, s.silhouette, min_share_pct,
+             coalesce(k BETWEEN 4 AND 5 AND s.silhouette >= 0.25 AND min_share_pct >= 5, false) AS eligible
+      FROM k LEFT JOIN s USING (model_id))
+SELECT *, eligible AND row_number() OVER (ORDER BY eligible DESC, k DESC, silhouette DESC NULLS LAST,
+                                          model_id) = 1 AS chosen
+FROM e"""

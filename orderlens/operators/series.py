@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import month_start, week_start
+from orderlens.operators.features import FORECASTER_FEATURES_SQL
+from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
+from orderlens.sources.cleaning import CLEAN_LINES_WITH_LOAD_TIME_SQL as _CLEAN_LOADED
 
 PANEL_COLUMNS = ["series_id", "year_month", "sales", "profit", "quantity", "n_orders"]
 
@@ -220,3 +223,110 @@ def seasonal_decomposition(panel: DataFrame, period: int = 12) -> DataFrame:
                     .join(seasonal, ["series_id", "cal_month"], "left") \
                     .select("series_id", "year_month", "sales", "trend", "seasonal")
     return out.withColumn("residual", F.col("sales") / (F.col("trend") * F.col("seasonal")))
+
+
+# Reference SQL (DuckDB) of the series queries, over the order_lines table.
+MONTHLY_SALES_PANEL_SQL = f"""
+WITH c AS ({_CLEAN}),
+s AS (SELECT 'total' AS series_id, date_trunc('month', order_date)::DATE AS ym, order_id, sales, profit, quantity FROM c
+      UNION ALL
+      SELECT 'region:' || region, date_trunc('month', order_date)::DATE, order_id, sales, profit, quantity
+      FROM c WHERE region IS NOT NULL
+      UNION ALL
+      SELECT 'category:' || category, date_trunc('month', order_date)::DATE, order_id, sales, profit, quantity
+      FROM c WHERE category IS NOT NULL),
+agg AS (SELECT series_id, ym, sum(sales) AS sales, sum(profit) AS profit, sum(quantity) AS quantity,
+               count(DISTINCT order_id) AS n_orders FROM s GROUP BY ALL),
+g AS (SELECT series_id, CAST(unnest(generate_series(min(ym), max(ym), INTERVAL 1 MONTH)) AS DATE) AS ym
+      FROM agg GROUP BY series_id)
+SELECT g.series_id, g.ym AS year_month, coalesce(sales, 0.0) AS sales, coalesce(profit, 0.0) AS profit,
+       coalesce(quantity, 0) AS quantity, coalesce(n_orders, 0) AS n_orders
+FROM g LEFT JOIN agg USING (series_id, ym)"""
+
+DAILY_SALES_SQL = f"""
+SELECT order_date, sum(sales) AS sales, sum(profit) AS profit, count(DISTINCT order_id) AS n_orders,
+       count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers
+FROM ({_CLEAN}) c GROUP BY order_date"""
+
+WEEKLY_SALES_SQL = f"""
+WITH c AS ({_CLEAN}),
+agg AS (SELECT date_trunc('week', order_date)::DATE AS wk, sum(sales) AS sales,
+               count(DISTINCT order_id) AS n_orders FROM c GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series(min(wk), max(wk), INTERVAL 7 DAY)) AS DATE) AS wk FROM agg),
+f AS (SELECT g.wk AS week_start, CAST(week(g.wk) AS INTEGER) AS week_of_year,
+             coalesce(sales, 0.0) AS sales, coalesce(n_orders, 0) AS n_orders
+      FROM g LEFT JOIN agg USING (wk))
+SELECT *, lag(sales, 1) OVER w AS sales_lag_1, lag(sales, 2) OVER w AS sales_lag_2,
+       lag(sales, 4) OVER w AS sales_lag_4, lag(sales, 52) OVER w AS sales_lag_52,
+       CASE WHEN count(sales) OVER w4 = 4 THEN avg(sales) OVER w4 END AS rolling_mean_4,
+       CASE WHEN count(sales) OVER w12 = 12 THEN avg(sales) OVER w12 END AS rolling_mean_12
+FROM f WINDOW w AS (ORDER BY week_start),
+              w4 AS (ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+              w12 AS (ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)"""
+
+SALES_GRANULARITY_CV_SQL = f"""
+WITH c AS ({_CLEAN}),
+p AS (SELECT 'daily' AS granularity, CAST(order_date - DATE '2014-01-06' AS BIGINT) AS period, sales FROM c
+      UNION ALL SELECT 'weekly', CAST(floor((order_date - DATE '2014-01-06') / 7) AS BIGINT), sales FROM c
+      UNION ALL SELECT 'biweekly', CAST(floor((order_date - DATE '2014-01-06') / 14) AS BIGINT), sales FROM c
+      UNION ALL SELECT 'monthly', year(order_date) * 12 + month(order_date), sales FROM c),
+agg AS (SELECT granularity, period, sum(sales) AS sales FROM p GROUP BY ALL),
+g AS (SELECT granularity, unnest(range(min(period), max(period) + 1)) AS period FROM agg GROUP BY granularity),
+f AS (SELECT g.granularity, coalesce(sales, 0.0) AS sales FROM g LEFT JOIN agg USING (granularity, period))
+SELECT granularity, count(*) AS n_periods, avg(sales) AS mean, stddev_samp(sales) AS std,
+       stddev_samp(sales) / avg(sales) AS cv FROM f GROUP BY granularity"""
+
+MONTHLY_SALES_AS_OF_SQL = f"""
+WITH c AS ({_CLEAN_LOADED}),
+l AS (SELECT date_trunc('month', order_date)::DATE AS ym, loaded_at, sales FROM c),
+b AS (SELECT date_trunc('month', min(loaded_at))::DATE AS lo, date_trunc('month', max(loaded_at))::DATE AS hi FROM c),
+a AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS as_of_month FROM b),
+j AS (SELECT as_of_month, ym AS year_month, sum(sales) AS sales, count(*) AS n_lines
+      FROM a JOIN l ON l.ym <= a.as_of_month AND l.loaded_at < a.as_of_month + INTERVAL 1 MONTH
+      GROUP BY ALL)
+SELECT as_of_month, year_month, sales, n_lines,
+       CASE WHEN as_of_month = (SELECT lo FROM b) THEN NULL
+            ELSE sales - coalesce(lag(sales) OVER (PARTITION BY year_month ORDER BY as_of_month), 0.0) END AS revision
+FROM j"""
+
+HOLDOUT_TAIL_SPLIT_SQL = f"""
+SELECT series_id, year_month,
+       CASE WHEN row_number() OVER (PARTITION BY series_id ORDER BY year_month DESC) <= 6
+            THEN 'test' ELSE 'train' END AS split
+FROM ({MONTHLY_SALES_PANEL_SQL}) p"""
+
+EXPANDING_WINDOW_FOLDS_SQL = f"""
+WITH u AS (SELECT year_month, row_number() OVER (ORDER BY year_month) AS rn, count(*) OVER () AS n
+           FROM ({FORECASTER_FEATURES_SQL}) f
+           WHERE sales_lag_1 IS NOT NULL AND sales_lag_2 IS NOT NULL AND sales_lag_3 IS NOT NULL
+             AND sales_rolling_mean_3 IS NOT NULL AND sales_rolling_mean_6 IS NOT NULL
+             AND sales_rolling_std_3 IS NOT NULL),
+k AS (SELECT * FROM u, (VALUES (1), (2), (3)) t(fold))
+SELECT CAST(fold AS INTEGER) AS fold, year_month,
+       CASE WHEN rn > n - (4 - fold) * (n // 4) AND rn <= n - (3 - fold) * (n // 4) THEN 'test'
+            ELSE 'train' END AS role
+FROM k WHERE rn <= n - (3 - fold) * (n // 4)"""
+
+SAME_MONTH_ZSCORE_SQL = f"""
+WITH f AS (SELECT year_month, sales FROM ({FORECASTER_FEATURES_SQL}) x),
+s AS (SELECT year_month, sales, CAST(count(sales) OVER w AS INTEGER) AS n_prior, avg(sales) OVER w AS prior_mean,
+             stddev_pop(sales) OVER w AS prior_std
+      FROM f WINDOW w AS (PARTITION BY month(year_month) ORDER BY year_month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN prior_std <> 0 THEN (sales - prior_mean) / prior_std END AS z,
+       coalesce(abs(CASE WHEN prior_std <> 0 THEN (sales - prior_mean) / prior_std END) > 3, false) AS is_outlier
+FROM s"""
+
+SEASONAL_DECOMPOSITION_SQL = f"""
+WITH p AS (SELECT series_id, year_month, sales FROM ({MONTHLY_SALES_PANEL_SQL}) x),
+t AS (SELECT *, (0.5 * lag(sales, 6) OVER w + lag(sales, 5) OVER w + lag(sales, 4) OVER w
+                 + lag(sales, 3) OVER w + lag(sales, 2) OVER w + lag(sales, 1) OVER w + sales
+                 + lead(sales, 1) OVER w + lead(sales, 2) OVER w + lead(sales, 3) OVER w
+                 + lead(sales, 4) OVER w + lead(sales, 5) OVER w + 0.5 * lead(sales, 6) OVER w) / 12 AS trend
+      FROM p WINDOW w AS (PARTITION BY series_id ORDER BY year_month)),
+r AS (SELECT *, CASE WHEN trend <> 0 THEN sales / trend END AS ratio FROM t),
+mm AS (SELECT series_id, month(year_month) AS cm, avg(ratio) AS mr FROM r GROUP BY ALL),
+nm AS (SELECT series_id, avg(mr) AS am, count(mr) AS k FROM mm GROUP BY series_id),
+se AS (SELECT mm.series_id, cm, CASE WHEN k = 12 THEN mr / am END AS seasonal FROM mm JOIN nm USING (series_id))
+SELECT r.series_id, year_month, sales, trend, seasonal, sales / (trend * seasonal) AS residual
+FROM r LEFT JOIN se ON se.series_id = r.series_id AND se.cm = month(r.year_month)"""

@@ -80,3 +80,39 @@ def clean_lines(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """Rows failing a rule, once each, with the first failing rule as reason."""
     return drop_repeats(with_reason(raw).filter(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect) of the cleaning rules, written independently
+# of the DataFrame code above; tests compare the two on the same tables.
+_DMY = (r"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{2}}') THEN "
+        r"try(make_date(2000 + CAST(split_part({c}, '-', 3) AS INTEGER), "
+        r"list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], "
+        r"lower(split_part({c}, '-', 2))), CAST(split_part({c}, '-', 1) AS INTEGER))) END")
+
+_SHIP = (r"CASE lower(regexp_replace(regexp_replace(ship_mode, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) "
+         r"WHEN 'standard class' THEN 'Standard Class' WHEN 'second class' THEN 'Second Class' "
+         r"WHEN 'first class' THEN 'First Class' WHEN 'same day' THEN 'Same Day' END")
+
+
+
+def dmy_date_sql(column: str) -> str:
+    """DuckDB expression of the D-Mon-YY date rule for one text column."""
+    return _DMY.format(c=column)
+
+
+STANDARDISED_LINES_SQL = f"""
+SELECT DISTINCT row_id, order_id,
+       {_DMY.format(c='order_date')} AS order_date,
+       {_DMY.format(c='ship_date')} AS ship_date,
+       {_SHIP} AS ship_mode,
+       customer_id, customer_name, segment, country, city, state, postal_code, region,
+       product_id, category, sub_category, product_name, sales, quantity, discount, profit,
+       loaded_at
+FROM order_lines"""
+
+CLEAN_LINES_WITH_LOAD_TIME_SQL = f"""
+SELECT * FROM ({STANDARDISED_LINES_SQL}) s
+WHERE order_date IS NOT NULL AND sales IS NOT NULL AND quantity > 0
+  AND discount BETWEEN 0 AND 1 AND profit IS NOT NULL"""
+
+CLEAN_LINES_SQL = f"SELECT * EXCLUDE (loaded_at) FROM ({CLEAN_LINES_WITH_LOAD_TIME_SQL}) c"
