@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import (encoding, eda, evaluation, features, forecast_eval, rfm, segments,
-                                 series)
+from orderlens.operators import (clustering, encoding, eda, evaluation, features, forecast_eval, forecasting, rfm,
+                                 segments, series)
 from orderlens.sources import cleaning
 from orderlens.sources.tables import (read_forecast_log, read_model_predictions, read_order_lines,
                                       read_table)
@@ -336,3 +336,83 @@ def segment_migration(spark, data_dir, model_id: str = "kmeans-k5",
     cc = read_table(spark, data_dir, "cluster_centers").filter(F.col("model_id") == model_id)
     snaps = [segments.cluster_assign(rfm.rfm_features(c, cutoff=cut), ss, cc) for cut in cutoffs]
     return segments.segment_migration(*snaps)
+
+
+# ------------------------------------------------------------------ forecasting
+
+def _split_panel(spark, data_dir, h: int = 6):
+    return series.holdout_tail_split(monthly_sales_panel(spark, data_dir), h)
+
+
+def naive_forecast(spark, data_dir):
+    return forecasting.naive_forecast(_split_panel(spark, data_dir))
+
+
+def seasonal_ar_forecast(spark, data_dir):
+    return forecasting.seasonal_ar_forecast(_split_panel(spark, data_dir))
+
+
+def trend_fourier_forecast(spark, data_dir):
+    return forecasting.trend_fourier_forecast(_split_panel(spark, data_dir))
+
+
+def ets_forecast(spark, data_dir):
+    return forecasting.ets_forecast(_split_panel(spark, data_dir))
+
+
+def theta_forecast(spark, data_dir):
+    return forecasting.theta_forecast(_split_panel(spark, data_dir))
+
+
+def boxcox_lambda(spark, data_dir):
+    return forecasting.boxcox_lambda(_split_panel(spark, data_dir))
+
+
+def gbt_lag_forecast(spark, data_dir):
+    return forecasting.gbt_lag_forecast(_split_panel(spark, data_dir))
+
+
+def recursive_forecast(spark, data_dir):
+    return forecasting.recursive_forecast(monthly_sales_panel(spark, data_dir))
+
+
+def hierarchical_forecast(spark, data_dir):
+    return forecasting.hierarchical_forecast(monthly_sales_panel(spark, data_dir))
+
+
+def weekly_forecast(spark, data_dir):
+    return forecasting.weekly_forecast(weekly_sales(spark, data_dir))
+
+
+# ------------------------------------------------------------------ clustering
+
+def kmeans_segments(spark, data_dir, k: int = 5):
+    return clustering.kmeans_segments(cluster_prep(spark, data_dir), k)
+
+
+def choose_k(spark, data_dir):
+    return clustering.choose_k(cluster_prep(spark, data_dir))
+
+
+def dbscan_segments(spark, data_dir, eps: float = 0.5, min_samples: int = 5):
+    return clustering.dbscan_segments(cluster_prep(spark, data_dir), eps, min_samples)
+
+
+def dbscan_grid(spark, data_dir):
+    return clustering.dbscan_grid(cluster_prep(spark, data_dir))
+
+
+def gmm_segments(spark, data_dir, k: int = 5):
+    return clustering.gmm_segments(cluster_prep(spark, data_dir), k)
+
+
+def bisecting_segments(spark, data_dir, k: int = 5):
+    return clustering.bisecting_segments(cluster_prep(spark, data_dir), k)
+
+
+def pca_components(spark, data_dir):
+    return clustering.pca_components(cluster_prep(spark, data_dir))
+
+
+def kmeans_pca_segments(spark, data_dir, k: int = 5):
+    return clustering.kmeans_pca_segments(cluster_prep(spark, data_dir), k)

@@ -15,6 +15,7 @@ def spark():
     from orderlens.session import ensure_checkpoint_dir
     s = (SparkSession.builder.master("local[*]").appName("orderlens-tests")
          .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.driver.memory", "8g")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
          .getOrCreate())
