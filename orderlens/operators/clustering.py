@@ -164,28 +164,41 @@ def dbscan_many(prep: DataFrame, settings: list[tuple[float, int]]) -> DataFrame
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Min-label propagation with pointer jumping over (setting, v) vertices.
-
-    Each round: every vertex takes the smallest label among itself and its
-    neighbours, then the label of its label.  Rounds repeat until no label
-    changes (the number of rounds grows with the log of component diameters
-    in practice); each round is checkpointed."""
-    labels = cut_lineage(vertices.select("setting", "v", F.col("v").alias("label")))
+    """Connected components of (setting, v) vertices by alternating
+    large-star and small-star rounds (Kiveris et al., 2014): each round is a
+    grouped min plus a re-emission of edges, and the number of rounds grows
+    with the log of the component size, not its diameter.  Every round is
+    checkpointed.  Returns (setting, v, label) with label = smallest vertex
+    of the component."""
+    def both(e: DataFrame) -> DataFrame:
+        return e.unionByName(e.select("setting", F.col("v").alias("u"), F.col("u").alias("v"))) \
+                .filter(F.col("u") != F.col("v")).distinct()
+
+    def large_star(e: DataFrame) -> DataFrame:
+        m = e.groupBy("setting", "u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
+        out = e.join(m, ["setting", "u"]).filter(F.col("v") > F.col("u")) \
+               .select("setting", F.col("v").alias("u"), F.col("m").alias("v"))
+        return both(out)
+
+    def small_star(e: DataFrame) -> DataFrame:
+        low = e.filter(F.col("v") < F.col("u"))
+        m = low.groupBy("setting", "u").agg(F.min("v").alias("m"))
+        out = low.join(m, ["setting", "u"]).select("setting", F.col("v").alias("u"), F.col("m").alias("v")) \
+                 .unionByName(m.select("setting", "u", F.col("m").alias("v")))
+        return both(out)
+
+    e = cut_lineage(both(edges.select("setting", F.col("a").alias("u"), F.col("b").alias("v"))))
     while True:
-        nb = edges.join(labels.withColumnRenamed("v", "b"), ["setting", "b"]) \
-                  .groupBy("setting", "a").agg(F.min("label").alias("nl")) \
-                  .withColumnRenamed("a", "v")
-        step = labels.join(nb, ["setting", "v"], "left") \
-                     .select("setting", "v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = step.join(step.select("setting", F.col("v").alias("label"), F.col("label").alias("ll")),
-                         ["setting", "label"], "left") \
-                   .select("setting", "v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = cut_lineage(jump)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["setting", "v"]) \
-                     .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
+        e = cut_lineage(large_star(e))
+        nxt = cut_lineage(small_star(e))
+        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
+        e = nxt
+        if same:
+            break
+    root = e.groupBy("setting", "u").agg(F.min("v").alias("m")) \
+            .select("setting", F.col("u").alias("v"), F.least("u", "m").alias("label"))
+    return vertices.join(root, ["setting", "v"], "left") \
+                   .select("setting", "v", F.coalesce("label", "v").alias("label"))
 
 
 def dbscan_segments(prep: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:

@@ -49,7 +49,7 @@ def regressor_features(base: DataFrame) -> DataFrame:
 
 
 def classifier_features(base: DataFrame, discount_limit: float = 0.2,
-                        standard_mode: str = "Standard Class") -> DataFrame:
+                        standard_mode: str = "Standard Class", keep: list[str] | None = None) -> DataFrame:
     """Base features plus is_profitable (profit > 0), high_discount
     (discount > limit) and is_standard_shipping; profit itself is left out."""
     return base.withColumns({
@@ -57,7 +57,7 @@ def classifier_features(base: DataFrame, discount_limit: float = 0.2,
         "high_discount": (F.col("discount") > discount_limit).cast("int"),
         "is_standard_shipping": F.coalesce(F.col("ship_mode") == standard_mode,
                                            F.lit(False)).cast("int"),
-    }).select(*CLASSIFIER_COLUMNS)
+    }).select(*CLASSIFIER_COLUMNS, *(keep or []))
 
 
 def monthly_totals(clean: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def exact_silhouette(points: DataFrame, group: str = "model_id", key: str = "cus
                 .withColumn("_b", F.pmod(F.xxhash64(key), F.col("_nb")).cast("int"))
     left = pts.select(group, key, "cluster", "features", F.col("_b").alias("bi"),
                       F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bj"))
-    right = pts.select(group, F.col("cluster").alias("rc"), F.col("features").alias("rf"),
+    right = pts.select(F.col(group).alias("_rg"), F.col("cluster").alias("rc"), F.col("features").alias("rf"),
                        F.col("_b").alias("bj"),
                        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bi"))
     out_schema = T.StructType([
@@ -139,7 +139,7 @@ def exact_silhouette(points: DataFrame, group: str = "model_id", key: str = "cus
                 "cnt": np.int64(mask.sum())}))
         return pd.concat(frames, ignore_index=True)
 
-    sums = left.groupBy(group, "bi", "bj").cogroup(right.groupBy(group, "bi", "bj")) \
+    sums = left.groupBy(group, "bi", "bj").cogroup(right.groupBy("_rg", "bi", "bj")) \
                .applyInPandas(block_pair, out_schema)
     per = sums.groupBy(group, key, "cluster", "other").agg(F.sum("dsum").alias("dsum"),
                                                           F.sum("cnt").alias("cnt"))

@@ -416,3 +416,70 @@ def pca_components(spark, data_dir):
 
 def kmeans_pca_segments(spark, data_dir, k: int = 5):
     return clustering.kmeans_pca_segments(cluster_prep(spark, data_dir), k)
+
+
+# ------------------------------------------------------------------ supervised jobs
+
+# Saved-model folders of jobs already run in this process, by (job, input folder),
+# so that queries that only read a saved model do not retrain it.
+_SAVED: dict[tuple[str, str], str] = {}
+
+
+def _job_dir(spark, job: str, data_dir: str) -> str:
+    from orderlens.session import scratch_path
+    key = (job, data_dir)
+    if key not in _SAVED:
+        _SAVED[key] = scratch_path(spark, job)
+    return _SAVED[key]
+
+
+def profitability_classifier_job(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    out = _job_dir(spark, "profitability_classifier", data_dir)
+    return ml_jobs.profitability_classifier_job(classifier_features(spark, data_dir), out,
+                                                read_table(spark, data_dir, "metric_targets"))
+
+
+def profit_regressor_job(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    out = _job_dir(spark, "profit_regressor", data_dir)
+    return ml_jobs.profit_regressor_job(regressor_features(spark, data_dir), out,
+                                        read_table(spark, data_dir, "metric_targets"))
+
+
+def _trained(spark, data_dir, job: str) -> str:
+    import os
+    out = _job_dir(spark, job, data_dir)
+    if not os.path.exists(os.path.join(out, "model")):
+        {"profitability_classifier": profitability_classifier_job,
+         "profit_regressor": profit_regressor_job}[job](spark, data_dir)
+    return out
+
+
+def feature_importance(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    return ml_jobs.feature_importance(_trained(spark, data_dir, "profitability_classifier"),
+                                      _trained(spark, data_dir, "profit_regressor"), spark)
+
+
+def score_orders_batch(spark, data_dir):
+    import os
+
+    from orderlens.plans import ml_jobs
+    model = os.path.join(_trained(spark, data_dir, "profitability_classifier"), "model")
+    return ml_jobs.score_orders(classifier_features(spark, data_dir), model)
+
+
+def per_category_regressor(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    return ml_jobs.per_category_regressor(regressor_features(spark, data_dir))
+
+
+def stacked_regressor(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    return ml_jobs.stacked_regressor(regressor_features(spark, data_dir))
+
+
+def native_categorical_regressor(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    return ml_jobs.native_categorical_regressor(regressor_features(spark, data_dir))
