@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import ship_code
+
 LOG_KEYS = ["version", "series_id", "model", "origin", "step"]
 
 
@@ -184,6 +186,7 @@ def _grid_ape_sums(rows: DataFrame, grid: np.ndarray, n_models: int) -> DataFram
             yield pd.DataFrame({"g": np.arange(len(weights), dtype=np.int32), "ape": acc,
                                 "n": np.full(len(weights), n, dtype=np.int64)})
 
+    ship_code(rows.sparkSession)
     partial = rows.mapInPandas(kernel, schema)
     return partial.groupBy("g").agg(F.sum("ape").alias("ape"), F.sum("n").alias("n"))
 

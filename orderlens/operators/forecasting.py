@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions import seriesmath as sm
 from orderlens.operators.series import holdout_tail_split
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, ship_code
 
 H = 6
 
@@ -98,6 +98,7 @@ def _seasonal_ar_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def seasonal_ar_forecast(split_panel: DataFrame) -> DataFrame:
     """Regression on lag 1 and lag 12 (order chosen on a validation tail of the
     training months), forecasting the test months recursively."""
+    ship_code(split_panel.sparkSession)
     return split_panel.select("series_id", "year_month", "sales", "split") \
         .groupBy("series_id").applyInPandas(_seasonal_ar_group, POINT_SCHEMA)
 
@@ -112,6 +113,7 @@ def _trend_fourier_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def trend_fourier_forecast(split_panel: DataFrame) -> DataFrame:
+    ship_code(split_panel.sparkSession)
     return split_panel.select("series_id", "year_month", "sales", "split") \
         .groupBy("series_id").applyInPandas(_trend_fourier_group, BAND_SCHEMA)
 
@@ -125,6 +127,7 @@ def _ets_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def ets_forecast(split_panel: DataFrame) -> DataFrame:
     """Damped additive Holt-Winters (season 12) per series."""
+    ship_code(split_panel.sparkSession)
     return split_panel.select("series_id", "year_month", "sales", "split") \
         .groupBy("series_id").applyInPandas(_ets_group, POINT_SCHEMA)
 
@@ -140,6 +143,7 @@ def _theta_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def theta_forecast(split_panel: DataFrame) -> DataFrame:
     """Theta method per series, seasonally adjusted."""
+    ship_code(split_panel.sparkSession)
     return split_panel.select("series_id", "year_month", "sales", "split") \
         .groupBy("series_id").applyInPandas(_theta_group, POINT_SCHEMA)
 
@@ -162,6 +166,7 @@ def _boxcox_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def boxcox_lambda(split_panel: DataFrame) -> DataFrame:
     """Box-Cox power per series by profile likelihood on its training months."""
+    ship_code(split_panel.sparkSession)
     return split_panel.select("series_id", "year_month", "sales", "split") \
         .groupBy("series_id").applyInPandas(_boxcox_group, BOXCOX_SCHEMA)
 
@@ -377,6 +382,7 @@ def weekly_forecast(weeks: DataFrame, h: int = 12) -> DataFrame:
     """Ridge regression on week-of-year terms, lags 1/2/4/52 and rolling means,
     fitted on all but the last h weeks and run recursively over them.  The
     weekly total series is one group of a few hundred rows."""
+    ship_code(weeks.sparkSession)
     return weeks.select(F.lit("total").alias("series_id"), "week_start", "week_of_year", "sales") \
         .groupBy("series_id").applyInPandas(lambda p: _weekly_group(p, h), WEEKLY_SCHEMA)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import ship_code
 from orderlens.operators.encoding import RFM_CLUSTER_INPUTS_SQL
 from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
 
@@ -28,9 +29,11 @@ PROFILE_METRICS = ["recency", "frequency", "monetary", "avg_order_value", "avg_p
                    "days_as_customer"]
 
 
-def cluster_prep(rfm: DataFrame) -> DataFrame:
+def cluster_prep(rfm: DataFrame, stats_path: str | None = None) -> DataFrame:
     """Signed-log, clip to exact [1st, 99th] percentiles, standardise with the
-    population std of the clipped values (0 when that std is 0)."""
+    population std of the clipped values (0 when that std is 0).  With
+    ``stats_path`` the fitted bounds and scaling (one row per feature, the
+    layout of stored scaler statistics) are written there for scoring."""
     # The customer table is read three times (bounds, moments, output): keep it.
     raw = raw_cluster_features(rfm).persist(StorageLevel.MEMORY_AND_DISK)
     # Both statistics are single-row aggregates: ten numbers reach the driver.
@@ -42,6 +45,12 @@ def cluster_prep(rfm: DataFrame) -> DataFrame:
                        for c in CLUSTER_FEATURES]).first().asDict()
     scaled = [F.lit(0.0) if not mo[c]["s"] else (F.col(c) - F.lit(mo[c]["m"])) / F.lit(mo[c]["s"])
               for c in CLUSTER_FEATURES]
+    if stats_path:
+        rfm.sparkSession.createDataFrame(
+            [(i, c, float(b[c][0]), float(b[c][1]), float(mo[c]["m"]), float(mo[c]["s"] or 0.0))
+             for i, c in enumerate(CLUSTER_FEATURES)],
+            "position int, feature string, lower double, upper double, center double, scale double") \
+            .write.mode("overwrite").parquet(stats_path)
     return clipped.select("customer_id", F.array(*scaled).alias("features"))
 
 
@@ -139,6 +148,7 @@ def exact_silhouette(points: DataFrame, group: str = "model_id", key: str = "cus
                 "cnt": np.int64(mask.sum())}))
         return pd.concat(frames, ignore_index=True)
 
+    ship_code(points.sparkSession)
     sums = left.groupBy(group, "bi", "bj").cogroup(right.groupBy("_rg", "bi", "bj")) \
                .applyInPandas(block_pair, out_schema)
     per = sums.groupBy(group, key, "cluster", "other").agg(F.sum("dsum").alias("dsum"),

@@ -10,6 +10,7 @@ out-of-fold prediction table.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +30,19 @@ CLF_NUMERIC = ["postal_code", "sales", "quantity", "discount", "ship_days", "ord
 REG_NUMERIC = ["postal_code", "quantity", "discount", "ship_days", "order_month", "order_quarter",
                "order_dayofweek", "order_year", "order_day"]
 SEED = 42
+# Independent fits (folds, search settings) submitted to the cluster at once,
+# as Spark ML's CrossValidator does with its ``parallelism`` parameter.
+PARALLELISM = 4
+
+
+def parallel_map(fn, items, parallelism: int = PARALLELISM) -> list:
+    """Run ``fn`` over ``items`` from driver threads; each call launches its
+    own Spark jobs, so small fits overlap instead of queueing."""
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_hot: bool = True,
@@ -99,16 +113,15 @@ def with_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
 def oof_classification(data: DataFrame, pipeline_for, folds: list[int]) -> DataFrame:
     """Out-of-fold predictions (row_id, fold, actual, predicted, score) plus
     in-sample training predictions (split = train)."""
-    outs = []
-    for k in folds:
+    def fold(k):
         train = with_class_weights(data.filter(F.col("fold") != k))
         model = pipeline_for().fit(train)
-        for split, part in (("validation", data.filter(F.col("fold") == k)), ("train", train)):
-            p = model.transform(part).select(
-                "row_id", F.lit(k).alias("fold"), F.lit(split).alias("split"),
-                F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
-                vector_to_array("probability")[1].alias("score"))
-            outs.append(p)
+        return [model.transform(part).select(
+                    "row_id", F.lit(k).alias("fold"), F.lit(split).alias("split"),
+                    F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
+                    vector_to_array("probability")[1].alias("score"))
+                for split, part in (("validation", data.filter(F.col("fold") == k)), ("train", train))]
+    outs = [p for parts in parallel_map(fold, folds) for p in parts]
     return reduce(DataFrame.unionByName, outs)
 
 
@@ -183,17 +196,17 @@ def regressor_pipeline(name: str, params: dict | None = None, n_rows: int = 1,
 
 
 def oof_regression(data: DataFrame, pipeline_for, folds: list[int], with_train: bool = True) -> DataFrame:
-    outs = []
-    for k in folds:
+    def fold(k):
         train = data.filter(F.col("fold") != k)
         model = pipeline_for().fit(train)
         parts = [("validation", data.filter(F.col("fold") == k))]
         if with_train:
             parts.append(("train", train))
-        for split, part in parts:
-            outs.append(model.transform(part).select(
-                "row_id", F.lit(k).alias("fold"), F.lit(split).alias("split"),
-                F.col("label").alias("actual"), F.col("prediction").alias("predicted")))
+        return [model.transform(part).select(
+                    "row_id", F.lit(k).alias("fold"), F.lit(split).alias("split"),
+                    F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+                for split, part in parts]
+    outs = [p for parts in parallel_map(fold, folds) for p in parts]
     return reduce(DataFrame.unionByName, outs)
 
 

@@ -483,3 +483,40 @@ def stacked_regressor(spark, data_dir):
 def native_categorical_regressor(spark, data_dir):
     from orderlens.plans import ml_jobs
     return ml_jobs.native_categorical_regressor(regressor_features(spark, data_dir))
+
+
+# ------------------------------------------------------------------ table-writing jobs
+
+def build_feature_tables(spark, data_dir):
+    from orderlens.plans import load_jobs
+    return load_jobs.build_feature_tables(clean(spark, data_dir), _job_dir(spark, "feature_tables", data_dir))
+
+
+def merge_order_lines(spark, data_dir):
+    """Upsert every load batch of the order lines into a fresh target folder."""
+    from orderlens.plans import load_jobs
+    target = _job_dir(spark, "merged_lines", data_dir)
+    return load_jobs.merge_job(read_order_lines(spark, data_dir), target)
+
+
+# ------------------------------------------------------------------ forecasting and segmentation jobs
+
+def sales_forecaster_job(spark, data_dir):
+    from orderlens.plans import jobs
+    return jobs.sales_forecaster_job(forecaster_features(spark, data_dir),
+                                     _job_dir(spark, "sales_forecaster", data_dir),
+                                     read_table(spark, data_dir, "metric_targets"))
+
+
+def sales_forecast_job_v2(spark, data_dir):
+    from orderlens.plans import jobs
+    return jobs.sales_forecast_job_v2(monthly_sales_panel(spark, data_dir),
+                                      _job_dir(spark, "sales_forecast_v2", data_dir))
+
+
+def customer_segmenter_job(spark, data_dir):
+    from orderlens.plans import jobs
+    return jobs.customer_segmenter_job(rfm_features(spark, data_dir),
+                                       _job_dir(spark, "customer_segmenter", data_dir),
+                                       read_table(spark, data_dir, "segment_playbook"),
+                                       read_table(spark, data_dir, "metric_targets"))
