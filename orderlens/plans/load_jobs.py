@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import features, rfm
@@ -62,59 +63,87 @@ def _write_state(target_dir: str, state: dict) -> None:
     os.replace(tmp, _state_path(target_dir))
 
 
-def merge_job(raw: DataFrame, target_dir: str, chunk: str = "month", max_chunks: int | None = None) -> DataFrame:
+def _version_dir(target_dir: str, kind: str, version: int) -> str:
+    return os.path.join(target_dir, kind, f"v{version:06d}")
+
+
+def merge_job(raw: DataFrame, target_dir: str, chunk: str = "month", max_chunks: int | None = None,
+              compact_every: int = 16) -> DataFrame:
     """Apply load batches (rows of equal loaded_at) oldest first as upserts by
     row_id into a persistent clean table.
 
-    Consecutive batches are applied together in chunks (by load ``chunk``):
-    inside a chunk the later batch's version of a row_id wins, exactly as if
-    the batches were applied one by one.  Each chunk writes a new version
-    folder of the target and then records the last applied loaded_at in a
-    state file, so a run stopped at any point resumes after the last
-    committed chunk and never applies a batch twice.  ``max_chunks`` stops
-    early (to test restarts)."""
+    The table is merge-on-read: each applied chunk of consecutive batches (by
+    load ``chunk``) writes only its own rows, the latest version of each
+    row_id within the chunk, as a numbered delta folder; the state file then
+    records that version and the last applied loaded_at.  Reading the table
+    keeps, per row_id, the row of the newest delta.  Every ``compact_every``
+    deltas the current table is written as a compacted base, so reads stay
+    one scan of a base plus a few small deltas.  A run stopped at any point
+    resumes after the last recorded chunk: an unrecorded delta is simply
+    rewritten, so no batch is applied twice.  ``max_chunks`` stops early
+    (to test restarts)."""
     spark = raw.sparkSession
     os.makedirs(target_dir, exist_ok=True)
     state = read_merge_state(target_dir)
-    checked = cleaning.with_reason(raw)
-    pending = checked
+    pending = cleaning.with_reason(raw)
     if state["last_loaded_at"] is not None:
         pending = pending.filter(F.col("loaded_at") > F.lit(state["last_loaded_at"]).cast("timestamp"))
     unit = F.date_trunc(chunk, "loaded_at")
     # One value per load month: a short list that drives the loop.
     chunks = [r[0] for r in pending.select(unit.alias("u")).distinct().orderBy("u").collect()]
-    done = 0
-    for u in chunks:
+    latest_first = Window.partitionBy("row_id").orderBy(F.col("loaded_at").desc())
+    for done, u in enumerate(chunks):
         if max_chunks is not None and done >= max_chunks:
             break
         part = pending.filter(unit == F.lit(u))
         good = part.filter(F.col("reason").isNull()).select(*cleaning.CLEAN_COLUMNS, "loaded_at")
-        latest = good.withColumn("_r", F.row_number().over(
-            __import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy("row_id")
-            .orderBy(F.col("loaded_at").desc()))).filter("_r = 1").drop("_r")
+        latest = good.withColumn("_r", F.row_number().over(latest_first)).filter("_r = 1").drop("_r")
         version = state["version"] + 1
-        out = os.path.join(target_dir, f"v{version:06d}")
-        if state["version"] > 0:
-            current = spark.read.parquet(os.path.join(target_dir, f"v{state['version']:06d}"))
-            merged = current.join(latest.select("row_id"), "row_id", "left_anti").unionByName(latest)
-        else:
-            merged = latest
-        merged.write.mode("overwrite").parquet(out)
+        latest.write.mode("overwrite").parquet(_version_dir(target_dir, "deltas", version))
         part.filter(F.col("reason").isNotNull()).dropDuplicates(["row_id", "loaded_at"]) \
-            .write.mode("overwrite").parquet(os.path.join(target_dir, "quarantine", f"v{version:06d}"))
+            .write.mode("overwrite").parquet(_version_dir(target_dir, "quarantine", version))
+        # Last load time of the chunk: one value.
         last = part.agg(F.max("loaded_at")).first()[0]
-        state = {"version": version, "last_loaded_at": last.isoformat(sep=" ")}
+        state = dict(state, version=version, last_loaded_at=last.isoformat(sep=" "))
         _write_state(target_dir, state)
-        done += 1
+        if version - state.get("base_version", 0) >= compact_every:
+            state = compact(spark, target_dir)
     return current_target(spark, target_dir)
 
 
-def current_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    state = read_merge_state(target_dir)
-    if state["version"] == 0:
+def _resolved(spark: SparkSession, target_dir: str, state: dict) -> DataFrame:
+    """Base plus later deltas, the newest version of each row_id kept (one
+    shuffle on row_id)."""
+    base_v = state.get("base_version", 0)
+    parts = []
+    if base_v:
+        parts.append(spark.read.parquet(_version_dir(target_dir, "base", base_v)).withColumn("_v", F.lit(base_v)))
+    for v in range(base_v + 1, state["version"] + 1):
+        parts.append(spark.read.parquet(_version_dir(target_dir, "deltas", v)).withColumn("_v", F.lit(v)))
+    if not parts:
         from orderlens.sources.tables import ORDER_LINES_SCHEMA
         return spark.createDataFrame([], ORDER_LINES_SCHEMA).select(*cleaning.CLEAN_COLUMNS, "loaded_at")
-    return spark.read.parquet(os.path.join(target_dir, f"v{state['version']:06d}"))
+    allv = reduce(DataFrame.unionByName, parts)
+    if len(parts) == 1:
+        return allv.drop("_v")
+    newest = Window.partitionBy("row_id").orderBy(F.col("_v").desc())
+    return allv.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r", "_v")
+
+
+def compact(spark: SparkSession, target_dir: str) -> dict:
+    """Write the current table as a new base and record it in the state."""
+    state = read_merge_state(target_dir)
+    if state["version"] == state.get("base_version", 0):
+        return state
+    _resolved(spark, target_dir, state).write.mode("overwrite") \
+        .parquet(_version_dir(target_dir, "base", state["version"]))
+    state = dict(state, base_version=state["version"])
+    _write_state(target_dir, state)
+    return state
+
+
+def current_target(spark: SparkSession, target_dir: str) -> DataFrame:
+    return _resolved(spark, target_dir, read_merge_state(target_dir))
 
 
 # ---------------------------------------------------------------- feature tables
