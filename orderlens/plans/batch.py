@@ -447,12 +447,16 @@ def profit_regressor_job(spark, data_dir):
                                         read_table(spark, data_dir, "metric_targets"))
 
 
+_TRAINED: set[str] = set()
+
+
 def _trained(spark, data_dir, job: str) -> str:
-    import os
+    """Output folder of a model job, training it once per application."""
     out = _job_dir(spark, job, data_dir)
-    if not os.path.exists(os.path.join(out, "model")):
+    if out not in _TRAINED:
         {"profitability_classifier": profitability_classifier_job,
          "profit_regressor": profit_regressor_job}[job](spark, data_dir)
+        _TRAINED.add(out)
     return out
 
 

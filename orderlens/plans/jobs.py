@@ -9,7 +9,6 @@ pick the winner.
 
 from __future__ import annotations
 
-import json
 import os
 from functools import reduce
 
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions import seriesmath as sm
 from orderlens.operators import clustering, forecasting, segments, series
-from orderlens.session import cut_lineage, ship_code
+from orderlens.session import cut_lineage, ship_code, write_record
 
 H = 6
 Z80 = 1.2815515655446004  # two-sided 80% normal quantile
@@ -259,8 +258,8 @@ def customer_segmenter_job(rfm: DataFrame, out_dir: str, playbook: DataFrame | N
                     .select("customer_id", F.col("cluster").cast("int"), "segment_name")
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "segments"))
     if best["run"].startswith("kmeans"):
-        with open(os.path.join(out_dir, "chosen_model.json"), "w") as fh:
-            json.dump({"run": best["run"], "path": os.path.join(out_dir, "candidates", best["run"])}, fh)
+        write_record(spark, os.path.join(out_dir, "chosen_model"),
+                     {"run": best["run"], "path": os.path.join(out_dir, "candidates", best["run"])})
     centres = chosen.filter(F.col("cluster") >= 0).groupBy("cluster").agg(
         F.array(*[F.avg(F.col("features")[i]) for i in range(clustering.DIM)]).alias("center"))
     centres.join(names.select("cluster", "segment_name"), "cluster", "left") \

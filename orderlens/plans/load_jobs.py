@@ -8,7 +8,6 @@ can simply be run again.
 
 from __future__ import annotations
 
-import json
 import os
 from functools import reduce
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import features, rfm
+from orderlens.session import read_records, write_record
 from orderlens.sources import cleaning
 
 
@@ -37,30 +37,34 @@ def load_job(raw: DataFrame, out_dir: str) -> dict:
     written = raw.sparkSession.read.parquet(os.path.join(out_dir, "clean_lines")).count()
     report = {"read": counts["read"], "repeated": counts["read"] - counts["distinct_rows"],
               "quarantined": counts["quarantined"], "written": written}
-    with open(os.path.join(out_dir, "load_report.json"), "w") as fh:
-        json.dump(report, fh)
+    write_record(raw.sparkSession, os.path.join(out_dir, "load_report"), report)
     return report
 
 
 # ---------------------------------------------------------------- merge
 
-def _state_path(target_dir: str) -> str:
-    return os.path.join(target_dir, "_state.json")
+def _commit_dir(target_dir: str, version: int) -> str:
+    return os.path.join(target_dir, "commits", f"v{version:06d}")
 
 
-def read_merge_state(target_dir: str) -> dict:
-    path = _state_path(target_dir)
-    if not os.path.exists(path):
-        return {"version": 0, "last_loaded_at": None}
-    with open(path) as fh:
-        return json.load(fh)
+def read_merge_state(target_dir: str, spark: SparkSession | None = None) -> dict:
+    """State of the newest commit: version, last applied loaded_at and the
+    version of the compacted base (one small record per commit)."""
+    spark = spark or SparkSession.getActiveSession()
+    commits = read_records(spark, os.path.join(target_dir, "commits", "v*"))
+    if not commits:
+        return {"version": 0, "last_loaded_at": None, "base_version": 0}
+    return max(commits, key=lambda c: c["version"])
 
 
-def _write_state(target_dir: str, state: dict) -> None:
-    tmp = _state_path(target_dir) + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump(state, fh)
-    os.replace(tmp, _state_path(target_dir))
+def _commit(spark: SparkSession, target_dir: str, state: dict) -> None:
+    write_record(spark, _commit_dir(target_dir, state["version"]), state)
+
+
+def _instant(micros: int) -> F.Column:
+    """Timestamp literal from epoch microseconds (folded to a constant, so
+    comparisons with it reach the parquet scan)."""
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _version_dir(target_dir: str, kind: str, version: int) -> str:
@@ -83,29 +87,33 @@ def merge_job(raw: DataFrame, target_dir: str, chunk: str = "month", max_chunks:
     rewritten, so no batch is applied twice.  ``max_chunks`` stops early
     (to test restarts)."""
     spark = raw.sparkSession
-    os.makedirs(target_dir, exist_ok=True)
-    state = read_merge_state(target_dir)
+    state = read_merge_state(target_dir, spark)
     pending = cleaning.with_reason(raw)
     if state["last_loaded_at"] is not None:
-        pending = pending.filter(F.col("loaded_at") > F.lit(state["last_loaded_at"]).cast("timestamp"))
+        pending = pending.filter(F.col("loaded_at") > _instant(state["last_loaded_at"]))
     unit = F.date_trunc(chunk, "loaded_at")
-    # One value per load month: a short list that drives the loop.
-    chunks = [r[0] for r in pending.select(unit.alias("u")).distinct().orderBy("u").collect()]
+    # One row per load month (first and last load time): a short list that
+    # drives the loop.  Load times travel as epoch microseconds, so no time
+    # zone is involved.
+    chunks = [(r["first"], r["last"]) for r in pending.groupBy(unit.alias("chunk"))
+              .agg(F.unix_micros(F.min("loaded_at")).alias("first"),
+                   F.unix_micros(F.max("loaded_at")).alias("last"))
+              .orderBy("chunk").collect()]
     latest_first = Window.partitionBy("row_id").orderBy(F.col("loaded_at").desc())
-    for done, u in enumerate(chunks):
+    for done, (start, last) in enumerate(chunks):
         if max_chunks is not None and done >= max_chunks:
             break
-        part = pending.filter(unit == F.lit(u))
+        # A plain range on loaded_at, which the parquet scan can use to skip
+        # row groups, rather than a predicate on date_trunc.
+        part = pending.filter((F.col("loaded_at") >= _instant(start)) & (F.col("loaded_at") <= _instant(last)))
         good = part.filter(F.col("reason").isNull()).select(*cleaning.CLEAN_COLUMNS, "loaded_at")
         latest = good.withColumn("_r", F.row_number().over(latest_first)).filter("_r = 1").drop("_r")
         version = state["version"] + 1
         latest.write.mode("overwrite").parquet(_version_dir(target_dir, "deltas", version))
         part.filter(F.col("reason").isNotNull()).dropDuplicates(["row_id", "loaded_at"]) \
             .write.mode("overwrite").parquet(_version_dir(target_dir, "quarantine", version))
-        # Last load time of the chunk: one value.
-        last = part.agg(F.max("loaded_at")).first()[0]
-        state = dict(state, version=version, last_loaded_at=last.isoformat(sep=" "))
-        _write_state(target_dir, state)
+        state = dict(state, version=version, last_loaded_at=last)
+        _commit(spark, target_dir, state)
         if version - state.get("base_version", 0) >= compact_every:
             state = compact(spark, target_dir)
     return current_target(spark, target_dir)
@@ -132,18 +140,18 @@ def _resolved(spark: SparkSession, target_dir: str, state: dict) -> DataFrame:
 
 def compact(spark: SparkSession, target_dir: str) -> dict:
     """Write the current table as a new base and record it in the state."""
-    state = read_merge_state(target_dir)
+    state = read_merge_state(target_dir, spark)
     if state["version"] == state.get("base_version", 0):
         return state
     _resolved(spark, target_dir, state).write.mode("overwrite") \
         .parquet(_version_dir(target_dir, "base", state["version"]))
     state = dict(state, base_version=state["version"])
-    _write_state(target_dir, state)
+    _commit(spark, target_dir, state)
     return state
 
 
 def current_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return _resolved(spark, target_dir, read_merge_state(target_dir))
+    return _resolved(spark, target_dir, read_merge_state(target_dir, spark))
 
 
 # ---------------------------------------------------------------- feature tables

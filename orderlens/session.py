@@ -99,3 +99,25 @@ def ship_code(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
     _SHIPPED.add(sc.applicationId)
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write one small JSON record as its own folder through Spark, so it
+    lands on whatever file system the path names (HDFS, object store or
+    local).  The output committer publishes the folder only when the write
+    has finished, so a reader never sees half a record."""
+    import json
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
+         .write.mode("overwrite").text(path)
+
+
+def read_records(spark: SparkSession, pattern: str) -> list[dict]:
+    """Every record written by ``write_record`` under a path glob; an empty
+    list when nothing matches yet.  Meant for small bookkeeping records."""
+    import json
+    from pyspark.errors import AnalysisException
+    try:
+        rows = spark.read.text(pattern).collect()
+    except AnalysisException:
+        return []
+    return [json.loads(r["value"]) for r in rows]
