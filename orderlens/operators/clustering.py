@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.supervised import parallel_map
 from orderlens.operators.segments import calinski_harabasz, davies_bouldin, exact_silhouette
 from orderlens.session import cut_lineage
 
@@ -42,17 +43,19 @@ def kmeans_fit(prep: DataFrame, k: int, restarts: int = 10, seed: int = 42, max_
     """Best of ``restarts`` k-means runs (lowest within-cluster squared distance)
     that leaves no cluster empty."""
     data = cut_lineage(_vectors(prep))
-    best = None
-    for r in range(restarts):
+
+    def run(r):
         km = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9, featuresCol="vec",
                     initMode="k-means||")
         model = km.fit(data)
         sizes = model.summary.clusterSizes
         if len(sizes) < k or min(sizes) == 0:
-            continue
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+            return None
+        return model.summary.trainingCost, r, model
+
+    # The restarts are independent fits, submitted together.
+    fits = [f for f in parallel_map(run, range(restarts)) if f is not None]
+    best = min(fits, key=lambda f: f[:2])[::2] if fits else None
     if best is None:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="vec").fit(data)
         best = (model.summary.trainingCost, model)
@@ -238,12 +241,14 @@ def gmm_segments(prep: DataFrame, k: int = 5, seeds: tuple[int, ...] = (42, 43,
     """Gaussian mixture with full covariances; best log-likelihood over a few
     seeds; BIC and AIC with p = k - 1 + k d + k d (d + 1) / 2."""
     data = cut_lineage(_vectors(prep))
-    best = None
-    for s in seeds:
+
+    def run(s):
         model = GaussianMixture(k=k, seed=s, featuresCol="vec", maxIter=200, tol=1e-6).fit(data)
-        ll = model.summary.logLikelihood
-        if best is None or ll > best[0]:
-            best = (ll, model)
+        return model.summary.logLikelihood, model
+
+    # Highest log-likelihood, the earlier seed on ties.
+    fits = parallel_map(run, seeds)
+    best = max(fits, key=lambda f: f[0])
     ll, model = best
     n = data.count()
     p = k - 1 + k * DIM + k * DIM * (DIM + 1) / 2

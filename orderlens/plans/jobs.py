@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions import seriesmath as sm
 from orderlens.operators import clustering, forecasting, segments, series
+from orderlens.operators.supervised import parallel_map
 from orderlens.session import cut_lineage, ship_code, write_record
 
 H = 6
@@ -222,24 +223,34 @@ def customer_segmenter_job(rfm: DataFrame, out_dir: str, playbook: DataFrame | N
     spark = rfm.sparkSession
     rfm = cut_lineage(rfm)
     prep = cut_lineage(segments.cluster_prep(rfm, stats_path=os.path.join(out_dir, "scaler")))
-    runs = []
-    for k in range(3, 9):
+
+    def kmeans_run(k):
         model, data = clustering.kmeans_fit(prep, k)
-        lab = clustering.assign_to_centres(data, [list(c) for c in model.clusterCenters()])
-        runs.append(lab.select(F.lit(f"kmeans-k{k}").alias("run"), "customer_id", "cluster", "features"))
         model.write().overwrite().save(os.path.join(out_dir, "candidates", f"kmeans-k{k}"))
-    grid = clustering.dbscan_grid(prep)
-    best_db = grid.filter("chosen").first()
-    if best_db is not None:
+        lab = clustering.assign_to_centres(data, [list(c) for c in model.clusterCenters()])
+        return lab.select(F.lit(f"kmeans-k{k}").alias("run"), "customer_id", "cluster", "features")
+
+    def dbscan_run(_):
+        best_db = clustering.dbscan_grid(prep).filter("chosen").first()
+        if best_db is None:
+            return None
         d = clustering.dbscan_segments(prep, best_db["eps"], best_db["min_samples"])
-        runs.append(d.join(prep, "customer_id").select(
+        return d.join(prep, "customer_id").select(
             F.lit(f"dbscan-eps{best_db['eps']}-m{best_db['min_samples']}").alias("run"),
-            "customer_id", "cluster", "features"))
-    for k in (4, 5):
-        runs.append(clustering.bisecting_segments(prep, k).join(prep, "customer_id")
-                    .select(F.lit(f"bisecting-k{k}").alias("run"), "customer_id", "cluster", "features"))
-        runs.append(clustering.gmm_segments(prep, k).join(prep, "customer_id")
-                    .select(F.lit(f"gmm-k{k}").alias("run"), "customer_id", "cluster", "features"))
+            "customer_id", "cluster", "features")
+
+    def bisecting_run(k):
+        return clustering.bisecting_segments(prep, k).join(prep, "customer_id") \
+            .select(F.lit(f"bisecting-k{k}").alias("run"), "customer_id", "cluster", "features")
+
+    def gmm_run(k):
+        return clustering.gmm_segments(prep, k).join(prep, "customer_id") \
+            .select(F.lit(f"gmm-k{k}").alias("run"), "customer_id", "cluster", "features")
+
+    # Every candidate is an independent fit; they are submitted together.
+    tasks = [(kmeans_run, k) for k in range(3, 9)] + [(dbscan_run, None)] \
+        + [(fn, k) for k in (4, 5) for fn in (bisecting_run, gmm_run)]
+    runs = [r for r in parallel_map(lambda t: t[0](t[1]), tasks, parallelism=4) if r is not None]
     labels = cut_lineage(reduce(DataFrame.unionByName, runs))
     comparison = cut_lineage(_validity(labels))
     eligible = comparison.filter((F.col("n_clusters") >= 2) & (F.col("n_clusters") <= 10)
