@@ -218,7 +218,7 @@ def _training_rows(feats: DataFrame) -> DataFrame:
 
 
 def tune_lag_model(train_feats: DataFrame, grid: list[dict] = GBT_GRID, n_folds: int = 3,
-                   parallelism: int = 4):
+                   parallelism: int = 8):
     """Pick GBT settings by three expanding folds over the training months
     (each fold trains on earlier months and tests the next block) by pooled MAPE."""
     # One row per (series, month): small, and read by every fit of the grid.
@@ -227,28 +227,29 @@ def tune_lag_model(train_feats: DataFrame, grid: list[dict] = GBT_GRID, n_folds:
     n = len(months)
     t = n // (n_folds + 1)
 
-    def score(params):
-        errs = []
-        for k in range(1, n_folds + 1):
-            lo, hi = n - (n_folds + 1 - k) * t, n - (n_folds - k) * t
-            if lo < 1 or t == 0:
-                continue
-            tr = rows.filter(F.col("year_month") <= F.lit(months[lo - 1]))
-            te = rows.filter((F.col("year_month") > F.lit(months[lo - 1]))
-                             & (F.col("year_month") <= F.lit(months[hi - 1])))
-            model = _pipeline(params).fit(tr)
-            m = model.transform(te).select(
-                F.avg(F.when(F.col("sales") != 0,
-                             F.abs(F.col("sales") - F.col("prediction") * F.col("_base"))
-                             / F.abs("sales"))).alias("m")).first()["m"]
-            if m is not None:
-                errs.append(m)
-        return float(np.mean(errs)) if errs else float("inf")
-
-    # Grid points are independent Spark jobs: submit a few at once, as
-    # CrossValidator(parallelism=...) does.
+    folds = [(n - (n_folds + 1 - k) * t, n - (n_folds - k) * t) for k in range(1, n_folds + 1)]
+    folds = [(lo, hi) for lo, hi in folds if lo >= 1 and t > 0]
+
+    def fold_mape(task):
+        params, (lo, hi) = task
+        tr = rows.filter(F.col("year_month") <= F.lit(months[lo - 1]))
+        te = rows.filter((F.col("year_month") > F.lit(months[lo - 1]))
+                         & (F.col("year_month") <= F.lit(months[hi - 1])))
+        model = _pipeline(params).fit(tr)
+        return model.transform(te).select(
+            F.avg(F.when(F.col("sales") != 0,
+                         F.abs(F.col("sales") - F.col("prediction") * F.col("_base"))
+                         / F.abs("sales"))).alias("m")).first()["m"]
+
+    # Every (grid point, fold) fit is an independent Spark job: submit several
+    # at once, as CrossValidator(parallelism=...) does.
+    tasks = [(params, fold) for params in grid for fold in folds]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(score, grid))
+        mapes = list(pool.map(fold_mape, tasks))
+    scores = []
+    for i in range(len(grid)):
+        errs = [m for m in mapes[i * len(folds):(i + 1) * len(folds)] if m is not None]
+        scores.append(float(np.mean(errs)) if errs else float("inf"))
     best = min(range(len(grid)), key=lambda i: (scores[i], i))
     return grid[best]
 

@@ -78,14 +78,18 @@ def sales_forecaster_job(monthly: DataFrame, out_dir: str, targets: DataFrame |
         "trend_fourier": lambda: forecasting.trend_fourier_forecast(split),
         "gbt_lags": lambda: forecasting.gbt_lag_forecast(split),
     }
-    preds, failures = [], []
-    for name, run in candidates.items():
+
+    def score(item):
+        name, run = item
         try:
             p = run().select("series_id", "year_month", "actual", "predicted")
-            p = cut_lineage(p.withColumn("model", F.lit(name)))
-            preds.append(p)
+            return cut_lineage(p.withColumn("model", F.lit(name))), None
         except Exception as exc:  # a failing candidate is reported and skipped
-            failures.append((name, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            return None, (name, f"{type(exc).__name__}: {str(exc)[:500]}")
+    # The candidates are independent fits, submitted together.
+    scored = parallel_map(score, candidates.items())
+    preds = [p for p, _ in scored if p is not None]
+    failures = [e for _, e in scored if e is not None]
     if failures:
         spark.createDataFrame(failures, "model string, error string") \
              .write.mode("overwrite").parquet(os.path.join(out_dir, "failures"))
