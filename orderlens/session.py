@@ -87,9 +87,15 @@ def ship_code(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    base = ensure_checkpoint_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        # A cluster file system: the package is expected on the workers
+        # already (``spark-submit --py-files orderlens.zip`` or the image).
+        _SHIPPED.add(sc.applicationId)
+        return
     import zipfile
     pkg = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(ensure_checkpoint_dir(spark), f"pyfiles-{uuid.uuid4().hex[:12]}", "orderlens.zip")
+    out = os.path.join(base.removeprefix("file:"), f"pyfiles-{uuid.uuid4().hex[:12]}", "orderlens.zip")
     os.makedirs(os.path.dirname(out), exist_ok=True)
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
