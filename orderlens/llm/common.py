@@ -38,13 +38,13 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def map_texts(docs: DataFrame, function: Callable[[Iterator[bytes]], Iterator[tuple]], schema: str,
-              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, function: Callable[[Iterator], Iterator[tuple]], schema: str,
+              id_column: str = "doc_id", text_column: str = "text", keyed: bool = False) -> DataFrame:
     """One row per document: its id as ``doc_id``, then the values that
     ``function`` yields for its text in UTF-8.
 
-    ``function`` is called once per task with an iterator over the texts, so
-    it can build its automaton or tokenizer once."""
+    ``function`` takes an iterator over the texts of a batch, or over pairs of
+    id and text if ``keyed``."""
     ship_code(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
     full = docs.sparkSession.createDataFrame([], f"doc_id {id_type}, {schema}").schema
@@ -52,15 +52,10 @@ def map_texts(docs: DataFrame, function: Callable[[Iterator[bytes]], Iterator[tu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(full)
-        current: list[pa.RecordBatch] = []
-
-        def texts() -> Iterator[bytes]:
-            for text in current[0].column(1):
-                yield text.as_py() or b""
-
         for batch in batches:
-            current[:] = [batch]
-            columns = list(zip(*function(texts()))) or [()] * (len(arrow) - 1)
+            texts = (text.as_py() or b"" for text in batch.column(1))
+            rows = zip((key.as_py() for key in batch.column(0)), texts) if keyed else texts
+            columns = list(zip(*function(rows))) or [()] * (len(arrow) - 1)
             yield pa.record_batch([batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(arrow)[1:]))],
                                   schema=arrow)
 
