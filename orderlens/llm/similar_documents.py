@@ -12,8 +12,9 @@ least ``PERCENT``; every link between different sets is found.
   Frequent ones are indexed in pairs, so that a passage many documents quote
   brings together only those that share more of it, at the price of a longer
   prefix.
-* Documents under one index entry are compared with its first document, and
-  only those that did not end up in its component with all others.
+* Documents under one index entry are compared with its most typical one, the
+  one whose shingles are in most other sets.  Only those that did not end up
+  in its component are compared with all others.
 """
 
 from __future__ import annotations
@@ -111,31 +112,40 @@ def index_entries(n: int, hashes: np.ndarray, counts: np.ndarray) -> set[int]:
 
 
 def _indexed(sets: DataFrame) -> DataFrame:
-    """(entry, node, n) of every set; ``sets`` has node, n, hashes, counts."""
-    schema = sets.select(F.lit(0).cast("long").alias("entry"), "node", "n").schema
+    """(entry, node, n, common, typical) of every set, for its index entries:
+    common is the number of its shingles that other sets have too, typical the
+    mean number of sets that its shingles are in.  ``sets`` has node, n,
+    hashes, counts."""
+    zero = F.lit(0).cast("long")
+    schema = sets.select(zero.alias("entry"), "node", "n", zero.alias("common"), F.lit(0.0).alias("typical")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(e, node, n) for node, n, hashes, counts in zip(*(c.to_pylist() for c in batch.columns))
+            rows = [(e, node, n, len(hashes), (sum(counts) + n - len(counts)) / n)
+                    for node, n, hashes, counts in zip(*(c.to_pylist() for c in batch.columns))
                     for e in index_entries(n, np.array(hashes, np.int64), np.array(counts, np.int64))]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], batch.column(0).type),
-                                   pa.array(columns[2], pa.int64())], names=["entry", "node", "n"])
+            columns = list(zip(*rows)) or [()] * len(schema)
+            types = [pa.int64(), batch.column(0).type, pa.int64(), pa.int64(), pa.float64()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
 
     return sets.select("node", "n", "hashes", "counts").mapInArrow(run, schema)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes a and b with the size of their sets' intersection,
+    whether that links them, and what only a's set has."""
     left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b") \
-        .where(100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").withColumn("both", F.size(F.array_intersect("of_a", "of_b"))).select(
+        *pairs.columns, "both", F.array_except("of_a", "of_b").alias("outside"),
+        (100 * F.col("both") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("both"))).alias("linked"))
 
 
-def _similar_size(a: str, b: str):
-    return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
+def _can_link(a: str, b: str):
+    """Whether two sets (structs of n and common) are alike enough if they
+    share as many shingles as they share with any sets at all."""
+    most = F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))
+    return (100 + PERCENT) * most >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -148,21 +158,42 @@ def _links(sets: DataFrame) -> DataFrame:
     entries = staged(_indexed(sets.select("node", "n").join(counted, "node").where(
         F.col("n") - F.size("shared") <= F.floor(F.col("n") * (100 - PERCENT) / 100)).select(
         "node", "n", F.col("shared.hash").alias("hashes"), F.col("shared.count").alias("counts"))), "shingle-index")
-    firsts = entries.groupBy("entry").agg(F.min_by(F.struct("node", "n"), "node").alias("f"), F.count("*").alias("size")) \
-        .where("size > 1").select("entry", F.col("f.node").alias("first"), F.col("f.n").alias("first_n"))
-    to_first = entries.join(firsts, "entry").where((F.col("node") != F.col("first")) & _similar_size("n", "first_n")) \
-        .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = staged(_linked(to_first, sets), "similar-pairs")
+    entries = entries.select("entry", "node", F.struct("n", "common").alias("size"), "typical")
+    centres = entries.groupBy("entry").agg(
+        F.min_by(F.struct("node", "size"), F.struct(-F.col("typical"), F.col("node"))).alias("c"), F.count("*").alias("nodes")) \
+        .where("nodes > 1").select("entry", F.col("c.node").alias("centre"), F.col("c.size").alias("centre_size"))
+    members = entries.drop("typical").join(centres, "entry")
+    to_centre = staged(_compared(members.where((F.col("node") != F.col("centre")) & _can_link("size", "centre_size")).select(
+        F.col("node").alias("a"), F.col("centre").alias("b"), "size").distinct(), sets), "centre-pairs")
+    links = to_centre.where("linked").select("a", "b")
     found = components(links)
-    placed = entries.join(found, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("component"))
-    first_places = firsts.join(found.withColumnRenamed("node", "first"), "first", "left").select(
-        "entry", "first", F.coalesce("component", "first").alias("first_component"))
-    apart = placed.join(first_places, "entry").where("component != first_component").select(
-        "entry", "first", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of"))
-    rest = apart.join(placed, "entry").where(
-        (F.col("of") != F.col("component")) & (F.col("node") != F.col("first")) & _similar_size("n_a", "n")) \
-        .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
-    return links.unionByName(_linked(rest, sets))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Add the component, and whether it is another than the centre's."""
+        of_centre = found.select(F.col("node").alias("centre"), F.col("component").alias("centre_component"))
+        return rows.join(found, "node", "left").join(of_centre, "centre", "left") \
+            .withColumn("component", F.coalesce("component", "node")) \
+            .withColumn("apart", F.col("component") != F.coalesce("centre_component", "centre")).drop("centre_component")
+
+    def across(rows: DataFrame, keys: list[str], condition) -> DataFrame:
+        """Pairs of different components under the same keys, one of them apart."""
+        other = rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "both", "component", "apart")))
+        once = ~F.col("other_apart") | (F.col("node") < F.col("other_node"))
+        return rows.where("apart").join(other, keys).where(
+            once & (F.col("component") != F.col("other_component")) & (F.col("other_node") != F.col("centre")) & condition) \
+            .select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+
+    # Two sets that share nothing outside the centre's share no more than either does with the centre.
+    overlaps = to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre"), "both")
+    with_overlap = placed(members.drop("centre_size").join(overlaps, ["node", "centre"], "left"))
+    inside = (100 + PERCENT) * F.least("both", "other_both") >= PERCENT * (F.col("size.n") + F.col("other_size.n"))
+    within = across(with_overlap, ["entry", "centre"], _can_link("size", "other_size") & (
+        F.col("both").isNull() | F.col("other_both").isNull() | inside))
+    # Others share one of the shingles that the centre lacks.
+    beyond = placed(to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre"), "size", "both", F.explode("outside").alias("hash")))
+    outside = across(beyond, ["centre", "hash"], _can_link("size", "other_size"))
+    rest = _compared(within.unionByName(outside).distinct(), sets)
+    return links.unionByName(rest.where("linked").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
