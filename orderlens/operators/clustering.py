@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.graph import components
 from orderlens.operators.supervised import parallel_map
 from orderlens.operators.segments import calinski_harabasz, davies_bouldin, exact_silhouette
 from orderlens.session import cut_lineage
@@ -167,41 +168,10 @@ def dbscan_many(prep: DataFrame, settings: list[tuple[float, int]]) -> DataFrame
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components of (setting, v) vertices by alternating
-    large-star and small-star rounds (Kiveris et al., 2014): each round is a
-    grouped min plus a re-emission of edges, and the number of rounds grows
-    with the log of the component size, not its diameter.  Every round is
-    checkpointed.  Returns (setting, v, label) with label = smallest vertex
-    of the component."""
-    def both(e: DataFrame) -> DataFrame:
-        return e.unionByName(e.select("setting", F.col("v").alias("u"), F.col("u").alias("v"))) \
-                .filter(F.col("u") != F.col("v")).distinct()
-
-    def large_star(e: DataFrame) -> DataFrame:
-        m = e.groupBy("setting", "u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-        out = e.join(m, ["setting", "u"]).filter(F.col("v") > F.col("u")) \
-               .select("setting", F.col("v").alias("u"), F.col("m").alias("v"))
-        return both(out)
-
-    def small_star(e: DataFrame) -> DataFrame:
-        low = e.filter(F.col("v") < F.col("u"))
-        m = low.groupBy("setting", "u").agg(F.min("v").alias("m"))
-        out = low.join(m, ["setting", "u"]).select("setting", F.col("v").alias("u"), F.col("m").alias("v")) \
-                 .unionByName(m.select("setting", "u", F.col("m").alias("v")))
-        return both(out)
-
-    e = cut_lineage(both(edges.select("setting", F.col("a").alias("u"), F.col("b").alias("v"))))
-    while True:
-        e = cut_lineage(large_star(e))
-        nxt = cut_lineage(small_star(e))
-        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
-        e = nxt
-        if same:
-            break
-    root = e.groupBy("setting", "u").agg(F.min("v").alias("m")) \
-            .select("setting", F.col("u").alias("v"), F.least("u", "m").alias("label"))
-    return vertices.join(root, ["setting", "v"], "left") \
-                   .select("setting", "v", F.coalesce("label", "v").alias("label"))
+    """(setting, v, label) of every vertex: label is the smallest vertex that
+    edges (setting, a, b) connect it with."""
+    found = components(edges, by=["setting"]).select("setting", F.col("node").alias("v"), F.col("component").alias("label"))
+    return vertices.join(found, ["setting", "v"], "left").select("setting", "v", F.coalesce("label", "v").alias("label"))
 
 
 def dbscan_segments(prep: DataFrame, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
@@ -277,7 +247,7 @@ def bisecting_segments(prep: DataFrame, k: int = 5, seed: int = 42) -> DataFrame
             break
         target = cands["cluster"]
         members = data.filter(F.col("cluster") == target)
-        model = BisectingKMeans(k=2, seed=seed, featuresCol="vec", predictionCol="half").fit(members)
+        model = KMeans(k=2, seed=seed, featuresCol="vec", predictionCol="half").fit(members)
         split = model.transform(members).select(
             "customer_id", F.when(F.col("half") == 1, F.lit(n_clusters)).otherwise(F.lit(target))
                             .alias("new"))

@@ -103,10 +103,18 @@ def seasonal_ar_forecast(split_panel: DataFrame) -> DataFrame:
         .groupBy("series_id").applyInPandas(_seasonal_ar_group, POINT_SCHEMA)
 
 
+def _last_value(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+    """Forecast of a series too short for a model: its last month, or 0."""
+    return np.full(len(test), train["sales"].iloc[-1] if len(train) else 0.0, float)
+
+
 def _trend_fourier_group(pdf: pd.DataFrame) -> pd.DataFrame:
     train, test = _split_frames(pdf)
-    if len(train) < 2 or test.empty:
+    if test.empty:
         return pd.DataFrame(columns=[f.name for f in BAND_SCHEMA.fields])
+    if len(train) < 2:
+        last = _last_value(train, test)
+        return _point_frame(test, last, lower=last, upper=last)
     pred, lo, hi, _ = sm.trend_fourier(train["sales"].to_numpy(float), _months(train["year_month"]),
                                        _months(test["year_month"]))
     return _point_frame(test, pred, lower=lo, upper=hi)
@@ -120,8 +128,10 @@ def trend_fourier_forecast(split_panel: DataFrame) -> DataFrame:
 
 def _ets_group(pdf: pd.DataFrame) -> pd.DataFrame:
     train, test = _split_frames(pdf)
-    if len(train) < 2 or test.empty:
+    if test.empty:
         return pd.DataFrame(columns=[f.name for f in POINT_SCHEMA.fields])
+    if len(train) < 2:
+        return _point_frame(test, _last_value(train, test))
     return _point_frame(test, sm.ets(train["sales"].to_numpy(float), len(test)))
 
 
@@ -134,8 +144,10 @@ def ets_forecast(split_panel: DataFrame) -> DataFrame:
 
 def _theta_group(pdf: pd.DataFrame) -> pd.DataFrame:
     train, test = _split_frames(pdf)
-    if len(train) < 2 or test.empty:
+    if test.empty:
         return pd.DataFrame(columns=[f.name for f in POINT_SCHEMA.fields])
+    if len(train) < 2:
+        return _point_frame(test, _last_value(train, test))
     pred = sm.theta(train["sales"].to_numpy(float), _months(train["year_month"]),
                     _months(test["year_month"]))
     return _point_frame(test, pred)
@@ -289,7 +301,8 @@ def recursive_lag_forecast(model, history: DataFrame, h: int = H) -> DataFrame:
                                              "predicted", "hist", "last_month"))
         outputs.append(step_out.select("series_id", "year_month", "step", "predicted"))
         state = step_out.select("series_id", "last_month",
-                                F.slice(F.concat("hist", F.array("predicted")), -6, 6).alias("hist"))
+                                F.concat("hist", F.array("predicted")).alias("hist")) \
+            .withColumn("hist", F.slice("hist", F.greatest(F.size("hist") - 5, F.lit(1)), F.lit(6)))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
@@ -310,7 +323,7 @@ def gbt_lag_forecast(split_panel: DataFrame) -> DataFrame:
             .agg(F.max("count")).first()[0] or 0)
     fc = recursive_lag_forecast(model, train, max(h, 1))
     return test.join(fc.select("series_id", "year_month", "predicted"), ["series_id", "year_month"], "left") \
-               .select("series_id", "year_month", "actual", "predicted")
+               .select("series_id", "year_month", "actual", F.coalesce("predicted", F.lit(0.0)).alias("predicted"))
 
 
 def fit_lag_model(panel: DataFrame, tune: bool = True):
@@ -331,7 +344,11 @@ def hierarchical_forecast(panel: DataFrame, h: int = H) -> DataFrame:
     bottom-up into the total, so the total equals the sum of its parts."""
     cats = panel.filter(F.col("series_id").startswith("category:"))
     last = panel.agg(F.max("year_month")).first()[0]
-    cats = cats.filter(F.col("year_month") <= F.lit(last))
+    # A category without sales of late had months of zero sales, not an earlier end.
+    months = cats.groupBy("series_id").agg(F.min("year_month").alias("start")).select(
+        "series_id", F.explode(F.sequence("start", F.lit(last), F.expr("interval 1 month"))).alias("year_month"))
+    cats = months.join(cats, ["series_id", "year_month"], "left").select(
+        "series_id", "year_month", F.coalesce("sales", F.lit(0.0)).alias("sales"))
     fc = recursive_forecast(cats, h)
     fc = fc.withColumn("predicted", F.greatest(F.col("predicted"), F.lit(0.0)))
     end = F.add_months(F.lit(last), h)

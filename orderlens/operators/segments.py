@@ -79,7 +79,7 @@ def cluster_assign(rfm: DataFrame, scaler_stats: DataFrame, centers: DataFrame,
     models = load_models(scaler_stats, centers)
     per_model = []
     for model_id, m in sorted(models.items()):
-        z = [((F.least(F.greatest(F.col(f), F.lit(lo)), F.lit(hi)) - F.lit(c)) / F.lit(s))
+        z = [((F.least(F.greatest(F.col(f), F.lit(lo)), F.lit(hi)) - F.lit(c)) / F.lit(s or 1.0))
              for f, c, s, lo, hi in m["features"]]
         cands = []
         for cluster, name, center in m["centers"]:
@@ -190,7 +190,7 @@ def davies_bouldin(points: DataFrame, group: str = "model_id", dim: int = 5) ->
                      F.col("s").alias("s_j"))
     pairs = c.join(other, group).filter(F.col("cluster") != F.col("cj"))
     r = pairs.groupBy(group, "cluster").agg(
-        F.max((F.col("s") + F.col("s_j")) / _dist(F.col("centroid"), F.col("cen_j"))).alias("R"))
+        F.max(F.try_divide(F.col("s") + F.col("s_j"), _dist(F.col("centroid"), F.col("cen_j")))).alias("R"))
     k = cents.groupBy(group).agg(F.count("*").alias("k"))
     out = k.join(r.groupBy(group).agg(F.avg("R").alias("db")), group, "left")
     return out.select(group, F.when(F.col("k") >= 2, F.col("db")).alias("davies_bouldin"))
@@ -261,7 +261,7 @@ def segment_recommendations(shares: DataFrame, playbook: DataFrame) -> DataFrame
     """Attach the playbook entry whose name matches after trimming and case
     folding; with several matches the smallest priority, then the shortest
     description wins."""
-    norm = lambda c: F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+    norm = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     pb = playbook.withColumn("_k", norm(F.col("segment_name")))
     w = Window.partitionBy("_k").orderBy("priority", F.length("description"), "description")
     pb = pb.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "segment_name")
@@ -424,12 +424,12 @@ GROUP BY model_id, segment_name"""
 
 SEGMENT_RECOMMENDATIONS_SQL = f"""
 WITH s AS ({SEGMENT_SHARES_SQL}),
-p AS (SELECT *, lower(regexp_replace(trim(segment_name), '\\s+', ' ', 'g')) AS k FROM segment_playbook),
+p AS (SELECT *, lower(trim(segment_name)) AS k FROM segment_playbook),
 b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY priority, length(description),
                                                    description) AS rn FROM p) x WHERE rn = 1)
 SELECT s.model_id, s.segment_name, s.n, s.pct, b.description, b.strategies, b.channels, b.contact_frequency,
        b.priority
-FROM s LEFT JOIN b ON b.k = lower(regexp_replace(trim(s.segment_name), '\\s+', ' ', 'g'))"""
+FROM s LEFT JOIN b ON b.k = lower(trim(s.segment_name))"""
 
 CLUSTER_MONETARY_SUMMARY_SQL = f"""
 WITH a AS ({CLUSTER_ASSIGN_SQL}), r AS ({RFM_FEATURES_SQL})

@@ -134,7 +134,7 @@ def monthly_sales_as_of(lines: DataFrame) -> DataFrame:
         F.sum("sales").alias("sales"), F.count("*").alias("n_lines"))
     first_load = lines.agg(F.min(month_start(F.to_date("loaded_at")))).scalar()
     last_load = lines.agg(F.max(month_start(F.to_date("loaded_at")))).scalar()
-    starts = per_load.groupBy("year_month").agg(F.min("load_month").alias("start"))
+    starts = per_load.groupBy("year_month").agg(F.min("load_month").alias("start")).where(F.col("start") <= last_load)
     grid = starts.select("year_month", F.explode(
         F.sequence("start", F.greatest(F.col("start"), last_load), F.expr("interval 1 month"))
     ).alias("as_of_month"))
@@ -222,7 +222,7 @@ def seasonal_decomposition(panel: DataFrame, period: int = 12) -> DataFrame:
     out = with_trend.withColumn("cal_month", F.month("year_month")) \
                     .join(seasonal, ["series_id", "cal_month"], "left") \
                     .select("series_id", "year_month", "sales", "trend", "seasonal")
-    return out.withColumn("residual", F.col("sales") / (F.col("trend") * F.col("seasonal")))
+    return out.withColumn("residual", F.try_divide("sales", F.col("trend") * F.col("seasonal")))
 
 
 # Reference SQL (DuckDB) of the series queries, over the order_lines table.

@@ -57,7 +57,7 @@ def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_
                                 stringOrderType="alphabetAsc"))
     if one_hot:
         vec = [f"{c}__ohe" for c in categorical]
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True))
     else:
         vec = idx
     stages.append(VectorAssembler(inputCols=imputed + vec, outputCol="raw_features", handleInvalid="keep"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import (clustering, encoding, eda, evaluation, features, forecast_eval, forecasting, rfm,
                                  segments, series)
+from orderlens.session import scratch_path
 from orderlens.sources import cleaning
 from orderlens.sources.tables import (read_forecast_log, read_model_predictions, read_order_lines,
                                       read_table)
@@ -22,10 +23,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines: fixed schema, parsed dates, canonical ship modes, repeats
-    dropped, invalid rows quarantined (see ``plans.load_job`` for the job that
-    also writes the clean and quarantine tables)."""
-    return clean(spark, data_dir)
+    """Load job: write the clean lines (fixed schema, parsed dates, canonical
+    ship modes, repeats dropped), the quarantined rows with their reason and
+    the counts; return the clean table as written."""
+    from orderlens.plans import load_jobs
+    out = scratch_path(spark, "load")
+    load_jobs.load_job(read_order_lines(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/clean_lines")
 
 
 def base_features(spark, data_dir):
@@ -426,7 +430,6 @@ _SAVED: dict[tuple[str, str], str] = {}
 
 
 def _job_dir(spark, job: str, data_dir: str) -> str:
-    from orderlens.session import scratch_path
     key = (job, data_dir)
     if key not in _SAVED:
         _SAVED[key] = scratch_path(spark, job)
@@ -471,7 +474,9 @@ def score_orders_batch(spark, data_dir):
 
     from orderlens.plans import ml_jobs
     model = os.path.join(_trained(spark, data_dir, "profitability_classifier"), "model")
-    return ml_jobs.score_orders(classifier_features(spark, data_dir), model)
+    out = scratch_path(spark, "scored_lines")
+    ml_jobs.score_orders(classifier_features(spark, data_dir), model).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def per_category_regressor(spark, data_dir):

@@ -163,7 +163,11 @@ def _v2_group(pdf: pd.DataFrame, h: int) -> pd.DataFrame:
     ym = pd.to_datetime(pdf["year_month"])
     months = ym.dt.month.to_numpy()
     if len(y) < 2 * h:
-        return pd.DataFrame(columns=[f.name for f in V2_SCHEMA.fields])
+        # Too short to validate on: every model repeats the last month.
+        dates = pd.date_range(ym.iloc[-1] + pd.offsets.MonthBegin(1), periods=h, freq="MS").date
+        return pd.concat([pd.DataFrame({"series_id": sid, "year_month": dates, "model": m, "predicted": y[-1], "actual": np.nan,
+                                        "weight": 1.0 if m == "ensemble" else 1.0 / len(V2_MODELS), "validation_mape": np.nan,
+                                        "lambda": np.nan}) for m in (*V2_MODELS, "ensemble")], ignore_index=True)
     lam = sm.boxcox_lambda(y[:-h])[0] if (y > 0).all() else None
     # Validation origin: fit on all but the last h months, score those months.
     val = _v2_models(y[:-h], months[:-h], months[-h:], lam)

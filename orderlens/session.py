@@ -55,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         spark.sparkContext.setCheckpointDir(configured)
         return configured
     if fallback is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         fallback = tempfile.mkdtemp(prefix="orderlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", fallback)
