@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -53,10 +54,9 @@ class _Known(dict):
 
 
 class Vocabulary:
-    """Pieces of a model in an Aho-Corasick automaton."""
+    """Pieces of a model and what it does with other characters."""
 
     def __init__(self, model: bytes) -> None:
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
@@ -69,17 +69,18 @@ class Vocabulary:
         #: The tokenizer's penalty for a character without a piece.
         self.unknown = min(self.scores.values()) - 10
         self.known = _Known({ord(c): ord(c) for i in normal for c in self.texts[i]} | {ord(" "): ord(BLANK)})
-        self.automaton = ahocorasick.Automaton()
-        for i in normal:
-            self.automaton.add_word(self.texts[i], Piece(len(self.texts[i]), self.scores[i], 1, i))
-        for n in range(1, 5):
-            self.automaton.add_word(chr(n), Piece(1, self.unknown, n, -1))
-        self.automaton.make_automaton()
-
-    def matches(self, stretch: str):
-        """(last position, Piece) of every piece in a stretch, by position,
-        longest first."""
-        return self.automaton.iter(stretch.translate(self.known))
+        self.pieces = {self.texts[i]: Piece(len(self.texts[i]), self.scores[i], 1, i) for i in normal}
+        self.pieces |= {chr(n): Piece(1, self.unknown, n, -1) for n in range(1, 5)}
+
+    def matcher(self, value: Callable[[Piece], tuple]) -> Callable[[str], Iterator[tuple[int, tuple]]]:
+        """Function that yields (last position, value of the piece) of every
+        piece in a stretch, by position, longest first."""
+        import ahocorasick
+        automaton = ahocorasick.Automaton()
+        for text, piece in self.pieces.items():
+            automaton.add_word(text, value(piece))
+        automaton.make_automaton()
+        return lambda stretch: automaton.iter(stretch.translate(self.known))
 
 
 @cache

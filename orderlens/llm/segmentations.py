@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import math
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -39,9 +40,11 @@ class Sampler:
         self.vocabulary = v = pieces.load(model)
         ranked = min(v.scores.values()) < -1000
         weights = {i: 1 / (1 - s) if ranked else math.exp(s) for i, s in v.scores.items()}
-        total = math.log(sum(weights.values()))
-        self.log_p = {i: math.log(w) - total for i, w in weights.items()}
-        self.log_p[-1] = min(self.log_p.values()) - 10
+        total = sum(weights.values())
+        p = {i: w / total for i, w in weights.items()}
+        p[-1] = min(p.values()) * math.exp(-10)
+        self.longest = max(map(len, v.texts))
+        self.matches = v.matcher(lambda piece: (piece.length, p[piece.id], piece.id))
         self.surface = [t.replace(pieces.BLANK, " ").encode() for t in v.texts]
         for byte, i in v.byte_ids.items():
             self.surface[i] = bytes([byte])
@@ -49,72 +52,80 @@ class Sampler:
         self.lattice = lru_cache(LATTICES)(self._lattice)
 
     def _forward(self, stretch: str, arcs: list[list] | None = None) -> tuple[list[float], list[float], list]:
-        """By position: log of the summed probability of all segmentations up
-        to it, that of the best one, and the best one's last piece."""
-        log_p = self.log_p
-        sums, best, last = [0.0] * (len(stretch) + 1), [0.0] * (len(stretch) + 1), [None] * (len(stretch) + 1)
-        at, top, share = 0, 0.0, 1.0
-        for end, piece in self.vocabulary.matches(stretch):
-            start = end + 1 - piece[0]
-            if end >= at:  # the first piece that ends here
-                sums[at] = top + math.log(share)
-                at, top, share = end + 1, -math.inf, 0.0
-                best[at] = -math.inf
-            p = log_p[piece[3]]
-            value = sums[start] + p
-            if value > top:
-                share = share * math.exp(top - value) + 1
-                top = value
-            else:
-                share += math.exp(value - top)
-            if best[start] + p > best[at]:
-                best[at], last[at] = best[start] + p, piece
+        """By last character: summed probability of all segmentations up to
+        it, probability of the best one, and the best one's last piece.  Index
+        -1 is the start.  ``arcs`` receives (piece, summed probability through
+        it) of the pieces that end with a character."""
+        n, longest = len(stretch), self.longest
+        sums, top, last = [0.0] * n + [1.0], [-1.0] * n + [1.0], [None] * n
+        rescale = 2 * longest
+        for end, piece in self.matches(stretch):
+            length, p, _ = piece
+            if end > rescale:  # long stretches would leave the range of numbers; only ratios matter
+                rescale += longest
+                for i in range(end - longest, end):
+                    top[i] /= sums[end - 1]
+                sums[end - longest:end] = [x / sums[end - 1] for x in sums[end - longest:end]]
+            before = end - length
+            value = sums[before] * p
+            sums[end] += value
             if arcs is not None:
-                arcs[at].append((start, value, piece))
-        sums[at] = top + math.log(share)
-        return sums, best, last
+                arcs[end].append((piece, value))
+            value = top[before] * p
+            if value > top[end]:
+                top[end] = value
+                last[end] = piece
+        return sums, top, last
 
     def _ids(self, stretch: str, path: list[tuple[int, int]]) -> bytes:
         """Token ids of a path of (start, piece id), as 32-bit numbers."""
         ids: list[int] = []
         for start, i in path:
             ids += [i] if i >= 0 else [self.vocabulary.byte_ids[b] for b in stretch[start].encode("utf-8", "replace")]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def _best(self, stretch: str) -> tuple[bytes, float]:
         """Most likely segmentation of a stretch and its probability."""
-        sums, best, last = self._forward(stretch)
-        path, at = [], len(stretch)
-        while at:
-            piece = last[at]
-            at -= piece[0]
-            path.append((at, piece[3]))
-        return self._ids(stretch, path[::-1]), min(1.0, math.exp(best[-1] - sums[-1]))
+        sums, top, last = self._forward(stretch)
+        path, at = [], len(stretch) - 1
+        while at >= 0:
+            length, _, i = last[at]
+            at -= length
+            path.append((at + 1, i))
+        return self._ids(stretch, path[::-1]), min(1.0, top[-2] / sums[-2])
 
     def _lattice(self, stretch: str) -> tuple:
-        arcs: list[list] = [[] for _ in range(len(stretch) + 1)]
-        return (*self._forward(stretch, arcs), arcs)
+        """By last character: the pieces that end there, their shares in its
+        probability, the best of them, and the share of all segmentations but
+        the best one up to there."""
+        arcs: list[list] = [[] for _ in stretch]
+        sums, top, last = self._forward(stretch, arcs)
+        totals = [sum(v for _, v in a) for a in arcs]
+        return ([[x for x, _ in a] for a in arcs], [[v / t for _, v in a] for a, t in zip(arcs, totals)], last,
+                [max(0.0, 1 - t / s) for t, s in zip(top, sums)])
 
     def other(self, stretch: str, random: np.random.Generator) -> tuple[bytes, float]:
         """A segmentation drawn among all but the most likely one, and its
         probability among all."""
-        sums, best, last, arcs = self.lattice(stretch)
-        path, at, same, log_p = [], len(stretch), True, 0.0
-        while at:
+        arcs, shares, last, others = self.lattice(stretch)
+        path, at, same, p = [], len(stretch) - 1, True, 1.0
+        while at >= 0:
             # While the path is the best one's, what lies before has to differ.
-            weights = [math.exp(value - sums[at]) * (-math.expm1(min(0.0, best[start] - sums[start]))
-                                                     if same and piece is last[at] else 1.0)
-                       for start, value, piece in arcs[at]]
-            left = random.random() * sum(weights)
-            for (start, _, piece), weight in zip(arcs[at], weights):
-                left -= weight
-                if weight and left <= 0:
-                    break
-            same = same and piece is last[at]
-            log_p += self.log_p[piece[3]]
-            at = start
-            path.append((at, piece[3]))
-        return self._ids(stretch, path[::-1]), math.exp(log_p - sums[-1])
+            best = last[at] if same else None
+            left = random.random() * (others[at] if same else 1.0)
+            chosen = None
+            for piece, share in zip(arcs[at], shares[at]):
+                weight = share * others[at - piece[0]] if piece is best else share
+                if weight > 0:
+                    chosen, taken = piece, share
+                    left -= weight
+                    if left <= 0:
+                        break
+            same = chosen is best
+            p *= taken
+            at -= chosen[0]
+            path.append((at + 1, chosen[2]))
+        return self._ids(stretch, path[::-1]), p
 
     def sample(self, text: str, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations in the order drawn: token ids,

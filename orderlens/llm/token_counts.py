@@ -22,13 +22,13 @@ REMEMBERED = 400_000
 @cache
 def counter(model: bytes) -> Callable[[str], int]:
     """Function that counts the tokens of a text."""
-    matches = pieces.load(model).matches
+    matches = pieces.load(model).matcher(lambda piece: piece[:3])
 
     @lru_cache(REMEMBERED)
     def count(stretch: str) -> int:
         best: list[float | None] = [0.0] + [None] * len(stretch)
         tokens = [0] * (len(stretch) + 1)
-        for last, (length, score, n, _) in matches(stretch):
+        for last, (length, score, n) in matches(stretch):
             end = last + 1
             start = end - length
             total = best[start] + score
