@@ -8,7 +8,6 @@ one before it kept.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_documents, staged
 from orderlens.llm.exact_copies import copy_groups
@@ -19,9 +18,12 @@ from orderlens.llm.source_mix import mix_documents
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return judge(rows, id_column="row").where("kept").select("doc_id.*")
+    """Documents that pass every quality rule.
+
+    The verdicts are written before they are filtered: Spark would push the
+    filter into the text measures and compute them over and over."""
+    kept = staged(judge(docs), "quality-verdicts").where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
