@@ -5,7 +5,10 @@ top-k): every segmentation has a Gumbel-perturbed log-probability, and a
 best-first search emits them in falling order of it.  A search node is a set
 of segmentations with the highest perturbed value in it, which can be drawn
 without listing the set; taking a node's best leaves smaller sets, one for
-each stretch of the text at which another segmentation may first differ.
+each piece at which another segmentation may first differ.
+
+The lattices of many texts are built at once, each distinct stretch of text
+only once, with array operations that advance all stretches together.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import math
-from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.llm import pieces
 from orderlens.llm.common import map_texts, read_documents
 
-#: Stretches that a Python worker remembers: all by their best segmentation,
-#: and those sampled lately by their whole lattice.
-REMEMBERED, LATTICES = 300_000, 20_000
+#: Characters of text whose lattices are built at once; a longer text is on its own.
+BLOCK = 3_000_000
 #: Sets of segmentations less likely than this are taken for empty.
 LEAST = 1e-12
 
 
 class Sampler:
-    """Samples from the segmentations of a text under a piece vocabulary.
+    """Probabilities of a vocabulary's pieces.
 
     Pieces of a vocabulary that is scored by rank have probabilities in
     inverse proportion to it."""
@@ -40,145 +42,154 @@ class Sampler:
         self.vocabulary = v = pieces.load(model)
         ranked = min(v.scores.values()) < -1000
         weights = {i: 1 / (1 - s) if ranked else math.exp(s) for i, s in v.scores.items()}
-        total = sum(weights.values())
-        p = {i: w / total for i, w in weights.items()}
-        p[-1] = min(p.values()) * math.exp(-10)
-        self.longest = max(map(len, v.texts))
-        self.matches = v.matcher(lambda piece: (piece.length, p[piece.id], piece.id))
+        least, total = min(weights.values()), sum(weights.values())
+        weights[-1] = least * math.exp(-10)
+        known = list(v.pieces.values())
+        self.matches = v.matcher({piece: n for n, piece in enumerate(known)}.__getitem__)
+        self.log_p = np.array([math.log(weights[piece.id] / total) for piece in known])
+        self.length, _, self.tokens, self.ids = (np.array(x) for x in zip(*known))
+        self.byte_ids = np.array([v.byte_ids.get(b, 0) for b in range(256)])
         self.surface = [t.replace(pieces.BLANK, " ").encode() for t in v.texts]
         for byte, i in v.byte_ids.items():
             self.surface[i] = bytes([byte])
-        self.best = lru_cache(REMEMBERED)(self._best)
-        self.lattice = lru_cache(LATTICES)(self._lattice)
-
-    def _forward(self, stretch: str, arcs: list[list] | None = None) -> tuple[list[float], list[float], list]:
-        """By last character: summed probability of all segmentations up to
-        it, probability of the best one, and the best one's last piece.  Index
-        -1 is the start.  ``arcs`` receives (piece, summed probability through
-        it) of the pieces that end with a character."""
-        n, longest = len(stretch), self.longest
-        sums, top, last = [0.0] * n + [1.0], [-1.0] * n + [1.0], [None] * n
-        rescale = 2 * longest
-        for end, piece in self.matches(stretch):
-            length, p, _ = piece
-            if end > rescale:  # long stretches would leave the range of numbers; only ratios matter
-                rescale += longest
-                for i in range(end - longest, end):
-                    top[i] /= sums[end - 1]
-                sums[end - longest:end] = [x / sums[end - 1] for x in sums[end - longest:end]]
-            before = end - length
-            value = sums[before] * p
-            sums[end] += value
-            if arcs is not None:
-                arcs[end].append((piece, value))
-            value = top[before] * p
-            if value > top[end]:
-                top[end] = value
-                last[end] = piece
-        return sums, top, last
-
-    def _ids(self, stretch: str, path: list[tuple[int, int]]) -> bytes:
-        """Token ids of a path of (start, piece id), as 32-bit numbers."""
-        ids: list[int] = []
-        for start, i in path:
-            ids += [i] if i >= 0 else [self.vocabulary.byte_ids[b] for b in stretch[start].encode("utf-8", "replace")]
-        return array("i", ids).tobytes()
-
-    def _best(self, stretch: str) -> tuple[bytes, float]:
-        """Most likely segmentation of a stretch and its probability."""
-        sums, top, last = self._forward(stretch)
-        path, at = [], len(stretch) - 1
-        while at >= 0:
-            length, _, i = last[at]
-            at -= length
-            path.append((at + 1, i))
-        return self._ids(stretch, path[::-1]), min(1.0, top[-2] / sums[-2])
-
-    def _lattice(self, stretch: str) -> tuple:
-        """By last character: the pieces that end there, their shares in its
-        probability, the best of them, and the share of all segmentations but
-        the best one up to there."""
-        arcs: list[list] = [[] for _ in stretch]
-        sums, top, last = self._forward(stretch, arcs)
-        totals = [sum(v for _, v in a) for a in arcs]
-        return ([[x for x, _ in a] for a in arcs], [[v / t for _, v in a] for a, t in zip(arcs, totals)], last,
-                [max(0.0, 1 - t / s) for t, s in zip(top, sums)])
-
-    def other(self, stretch: str, random: np.random.Generator) -> tuple[bytes, float]:
-        """A segmentation drawn among all but the most likely one, and its
-        probability among all."""
-        arcs, shares, last, others = self.lattice(stretch)
-        path, at, same, p = [], len(stretch) - 1, True, 1.0
-        while at >= 0:
-            # While the path is the best one's, what lies before has to differ.
-            best = last[at] if same else None
-            left = random.random() * (others[at] if same else 1.0)
-            chosen = None
-            for piece, share in zip(arcs[at], shares[at]):
-                weight = share * others[at - piece[0]] if piece is best else share
-                if weight > 0:
-                    chosen, taken = piece, share
-                    left -= weight
-                    if left <= 0:
-                        break
-            same = chosen is best
-            p *= taken
-            at -= chosen[0]
-            path.append((at + 1, chosen[2]))
-        return self._ids(stretch, path[::-1]), p
-
-    def sample(self, text: str, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` distinct segmentations in the order drawn: token ids,
-        log-probability, and the log of the probability that a sample of this
-        size includes it (given the next perturbed value).  Fewer if the text
-        has fewer; an empty text has one, without tokens."""
-        words = pieces.stretches(text)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of a segmentation; inverse of every one that is sampled."""
+        return b"".join(map(self.surface.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
+class Lattices:
+    """All segmentations of some texts.
+
+    Distinct stretches lie one after another in ``joined``, each closed by a
+    separator.  Matches of pieces are ordered so that those that start at the
+    same character are neighbours."""
+
+    def __init__(self, sampler: Sampler, texts: list[str]) -> None:
+        self.sampler = sampler
+        number: dict[str, int] = {}
+        self.stretches = [np.array([number.setdefault(x, len(number)) for x in pieces.stretches(text)], np.int64)
+                          for text in texts]
+        self.joined = "".join(f"{x}\0" for x in number)
+        size = np.fromiter(map(len, number), np.int64, len(number)) + 1
+        self.starts = np.cumsum(size) - size
+        #: By character: how many of its stretch are left, itself included; 0 at separators.
+        self.left = np.repeat(self.starts + size - 1, size) - np.arange(len(self.joined))
+
+        found = np.fromiter(chain.from_iterable(sampler.matches(self.joined)), np.int64).reshape(-1, 2)
+        start = found[:, 0] + 1 - sampler.length[found[:, 1]]
+        order = np.argsort(self.left[start] * len(self.joined) + start, kind="stable")[len(number):]
+        start, self.end, self.piece = start[order], found[order, 0] + 1, found[order, 1]
+        self.first = np.flatnonzero(np.diff(start, prepend=-1))
+        self.count = np.diff(self.first, append=len(start))
+        self.group = np.zeros(len(self.joined), np.int64)
+        self.group[start[self.first]] = np.arange(len(self.first))
+
+        # Summed probability of all ways to go on from a character, from the stretches' ends backwards.
+        onward = np.zeros(len(self.joined))
+        value = sampler.log_p[self.piece]
+        remaining = self.left[start[self.first]]
+        bounds = np.flatnonzero(np.diff(remaining, prepend=0, append=0)).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            low = self.first[a]
+            high = self.first[b - 1] + self.count[b - 1]
+            value[low:high] += onward[self.end[low:high]]
+            groups = self.first[a:b] - low
+            top = np.maximum.reduceat(value[low:high], groups)
+            value[low:high] -= np.repeat(top, self.count[a:b])
+            total = np.log(np.add.reduceat(np.exp(value[low:high]), groups))
+            value[low:high] -= np.repeat(total, self.count[a:b])
+            onward[start[self.first[a:b]]] = top + total
+        #: Probability of a match among those that start at the same character.
+        self.log_share, self.share = value, np.exp(value)
+        self.running = np.cumsum(self.share)
+        #: By character: the match of the longest piece that starts there, and its probability.
+        self.longest = (self.first + self.count - 1)[self.group]
+        self.chance = self.share[self.longest]
+
+    def _draw(self, at: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Segment stretches at random, each from a given character on:
+        matches in the order of the text, and the stretch (index into ``at``)
+        of each."""
+        which, matches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        rows = np.arange(len(at))
+        while True:
+            more = self.left[at] > 0
+            rows, at = rows[more], at[more]
+            if not len(rows):
+                break
+            # The longest piece is by far the likeliest as a rule; only the others are looked up.
+            match, chance, wanted = self.longest[at], self.chance[at], random.random(len(at))
+            other = np.flatnonzero(wanted >= chance)
+            if len(other):
+                first, last = self.first[self.group[at[other]]], match[other]
+                before = self.running[first] - self.share[first]
+                part = (wanted[other] - chance[other]) / (1 - chance[other])
+                wanted = before + part * (self.running[last - 1] - before)
+                match[other] = np.clip(np.searchsorted(self.running, wanted, "right"), first, last - 1)
+            which.append(rows)
+            matches.append(match)
+            at = self.end[match]
+        stretch = np.concatenate(which)
+        order = np.argsort(stretch, kind="stable")
+        return np.concatenate(matches)[order], stretch[order]
+
+    def _other(self, excluded: list[int], random: np.random.Generator) -> int:
+        """A match drawn among those that start where the excluded ones do."""
+        group = np.searchsorted(self.first, excluded[0], "right") - 1
+        choices = np.setdiff1d(np.arange(self.first[group], self.first[group] + self.count[group]), excluded)
+        share = self.share[choices]
+        return int(random.choice(choices, p=share / share.sum()))
+
+    def _ids(self, path: np.ndarray) -> np.ndarray:
+        """Token ids of a path; characters without a piece become their bytes."""
+        piece = self.piece[path]
+        ids = self.sampler.ids[piece]
+        unknown = ids < 0
+        if unknown.any():
+            chars = "".join(self.joined[end - 1] for end in self.end[path[unknown]].tolist())
+            ids = np.repeat(ids, self.sampler.tokens[piece])
+            ids[ids < 0] = self.sampler.byte_ids[np.frombuffer(chars.encode("utf-8", "replace"), np.uint8)]
+        return ids.astype(np.int32)
+
+    def sample(self, text: int, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+        """Up to ``k`` distinct segmentations of a text (by its index), in the
+        order drawn: token ids, log-probability, and the log of the
+        probability that a sample of this size includes it (given the next
+        perturbed value).  Fewer if the text has fewer; an empty text has one,
+        without tokens."""
+        starts = self.starts[self.stretches[text]]
         random = np.random.default_rng(seed)
-        likely = list(map(self.best, words))
-        p_best = np.array([p for _, p in likely])
-        # (-perturbed value, tie-break, segmentation it shares a start with, first stretch to differ, what is excluded there)
-        nodes: list[tuple] = [(-random.gumbel(), 0, ([], np.array([])), 0, {})]
+        none = np.zeros(0, np.int64)
+        # (-perturbed value, tie-break, path it shares a start with, stretches of its pieces, first piece to differ, what is excluded there)
+        nodes: list[tuple] = [(-random.gumbel(), 0, none, none, 0, [])]
         found, n = [], 0
         while nodes and len(found) < k:
-            value, _, (ids, p), first, excluded = heapq.heappop(nodes)
+            value, _, path, stretch, first, excluded = heapq.heappop(nodes)
             value = -value
-            ids, p = ids[:first] + [i for i, _ in likely[first:]], np.concatenate([p[:first], p_best[first:]])
-            others = first + np.nonzero(random.random(len(words) - first) >= p_best[first:])[0]
             if excluded:
-                ids[first], p[first] = self._outside(words[first], excluded, random)
-                others = others[others > first]
-            for j in others:
-                ids[j], p[j] = self.other(words[j], random)
-            log_p = np.log(p)
-            found.append((ids, float(log_p.sum())))
-            rest = 1 - p[first:]
+                other, here = self._other(excluded, random), stretch[first]
+                tail, own = self._draw(np.concatenate([[self.end[other]], starts[here + 1:]]), random)
+                path = np.concatenate([path[:first], [other], tail])
+                stretch = np.concatenate([stretch[:first + 1], own + here])
+            else:
+                path, stretch = self._draw(starts, random)
+            log_p = np.concatenate([[0.0], np.cumsum(self.log_share[path])])
+            found.append((path, float(log_p[-1])))
+            rest = 1 - self.share[path[first:]]
             if excluded:
-                rest[0] -= sum(excluded.values())
-            open_ = np.nonzero(rest > LEAST)[0]
-            size = np.concatenate([[0.0], np.cumsum(log_p)])[first + open_] + np.log(rest[open_])
+                rest[0] -= self.share[excluded].sum()
+            open_ = np.flatnonzero(rest > LEAST)
+            size = log_p[first + open_] + np.log(rest[open_])
             # Gumbel variates around the sets' log-probabilities, cut off at this node's value.
             lower = size - np.logaddexp(size - value, np.log(random.exponential(size=len(size))))
             wanted = k + 1 - len(found)
             for c in np.argsort(-lower)[:wanted] if len(lower) <= wanted else np.argpartition(-lower, wanted - 1)[:wanted]:
                 j, n = first + int(open_[c]), n + 1
-                without = {ids[j]: p[j]} | (excluded if j == first else {})
-                heapq.heappush(nodes, (-lower[c], n, (ids, p), j, without))
+                without = [int(path[j]), *(excluded if j == first else [])]
+                heapq.heappush(nodes, (-lower[c], n, path, stretch, j, without))
         threshold = -nodes[0][0] if nodes else -math.inf
-        return [(np.frombuffer(b"".join(ids), np.int32), log_p, _log_inclusion(log_p - threshold)) for ids, log_p in found]
-
-    def _outside(self, stretch: str, excluded: dict[bytes, float], random: np.random.Generator) -> tuple[bytes, float]:
-        """A segmentation of a stretch drawn among those not excluded."""
-        ids, p = self.best(stretch)
-        if ids not in excluded and random.random() * (1 - sum(excluded.values())) < p:
-            return ids, p
-        while True:
-            ids, p = self.other(stretch, random)
-            if ids not in excluded:
-                return ids, p
-
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of a segmentation; inverse of every one that ``sample`` gives."""
-        return b"".join(map(self.surface.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+        return [(self._ids(path), log_p, _log_inclusion(log_p - threshold)) for path, log_p in found]
 
 
 def _log_inclusion(excess: float) -> float:
@@ -191,6 +202,19 @@ def sampler(model: bytes) -> Sampler:
     return Sampler(model)
 
 
+def _blocks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive (key, text) rows with about ``BLOCK`` characters together."""
+    block, size = [], 0
+    for row in rows:
+        if block and size + len(row[1]) > BLOCK:
+            yield block
+            block, size = [], 0
+        block.append(row)
+        size += len(row[1])
+    if block:
+        yield block
+
+
 def sample_encodings(docs: DataFrame, k: int = 2, seed: int = 0, model_path: str | None = None,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``k`` distinct encodings of every document: doc_id; ids, one array of
@@ -204,12 +228,13 @@ def sample_encodings(docs: DataFrame, k: int = 2, seed: int = 0, model_path: str
 
     def encoded(rows: Iterator[tuple]) -> Iterator[tuple]:
         tokenizer = sampler(model)
-        for key, data in rows:
-            text = data.decode("utf-8", "replace")
-            own = int.from_bytes(hashlib.blake2b(repr((seed, key)).encode(), digest_size=8).digest())
-            drawn = tokenizer.sample(text, k, own)
-            yield ([ids for ids, _, _ in drawn], [p for _, p, _ in drawn], [q for _, _, q in drawn],
-                   all(tokenizer.decode(ids) == text for ids, _, _ in drawn))
+        for block in _blocks((key, data.decode("utf-8", "replace")) for key, data in rows):
+            lattices = Lattices(tokenizer, [text for _, text in block])
+            for i, (key, text) in enumerate(block):
+                own = int.from_bytes(hashlib.blake2b(repr((seed, key)).encode(), digest_size=8).digest())
+                drawn = lattices.sample(i, k, own)
+                yield ([ids for ids, _, _ in drawn], [p for _, p, _ in drawn], [q for _, _, q in drawn],
+                       all(tokenizer.decode(ids) == text for ids, _, _ in drawn))
 
     return map_texts(docs, encoded, "ids array<array<int>>, log_probability array<double>, log_inclusion array<double>, decodes boolean",
                      id_column, text_column, keyed=True)
