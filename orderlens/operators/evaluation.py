@@ -10,7 +10,7 @@ pairs of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import harmonic
@@ -238,6 +238,22 @@ def metric_target_check(preds: DataFrame, targets: DataFrame) -> DataFrame:
                     F.when(better_opt, "OPTIMAL").when(better_min, "MINIMUM").otherwise("BELOW").alias("status"))
 
 
+def check_targets(spark: SparkSession, targets: DataFrame | None, analysis: str,
+                  values: dict[str, float]) -> DataFrame:
+    """A job's own metric values against the stored minimum / optimal targets;
+    the values alone without a target table."""
+    rows = spark.createDataFrame([(analysis, k, float(v)) for k, v in values.items() if v is not None],
+                                 "analysis string, metric string, value double")
+    if targets is None:
+        return rows
+    t = targets.dropDuplicates(["analysis", "metric"])
+    j = rows.join(t, ["analysis", "metric"], "left")
+    is_max = F.col("direction") == "max"
+    opt = F.when(is_max, F.col("value") > F.col("optimal")).otherwise(F.col("value") < F.col("optimal"))
+    mn = F.when(is_max, F.col("value") > F.col("minimum")).otherwise(F.col("value") < F.col("minimum"))
+    return j.withColumn("status", F.when(opt, "OPTIMAL").when(mn, "MINIMUM").otherwise("BELOW"))
+
+
 # Reference SQL (DuckDB) of the metrics, over the model_predictions table.
 _CLF = ("SELECT DISTINCT * FROM model_predictions WHERE task = 'classify' "
         "AND actual IS NOT NULL AND predicted IS NOT NULL")

@@ -436,21 +436,26 @@ def _job_dir(spark, job: str, data_dir: str) -> str:
     return _SAVED[key]
 
 
+# Output folders of finished model jobs.
+_TRAINED: set[str] = set()
+
+
 def profitability_classifier_job(spark, data_dir):
     from orderlens.plans import ml_jobs
     out = _job_dir(spark, "profitability_classifier", data_dir)
-    return ml_jobs.profitability_classifier_job(classifier_features(spark, data_dir), out,
-                                                read_table(spark, data_dir, "metric_targets"))
+    comparison = ml_jobs.profitability_classifier_job(classifier_features(spark, data_dir), out,
+                                                      read_table(spark, data_dir, "metric_targets"))
+    _TRAINED.add(out)
+    return comparison
 
 
 def profit_regressor_job(spark, data_dir):
     from orderlens.plans import ml_jobs
     out = _job_dir(spark, "profit_regressor", data_dir)
-    return ml_jobs.profit_regressor_job(regressor_features(spark, data_dir), out,
-                                        read_table(spark, data_dir, "metric_targets"))
-
-
-_TRAINED: set[str] = set()
+    comparison = ml_jobs.profit_regressor_job(regressor_features(spark, data_dir), out,
+                                              read_table(spark, data_dir, "metric_targets"))
+    _TRAINED.add(out)
+    return comparison
 
 
 def _trained(spark, data_dir, job: str) -> str:
@@ -459,7 +464,6 @@ def _trained(spark, data_dir, job: str) -> str:
     if out not in _TRAINED:
         {"profitability_classifier": profitability_classifier_job,
          "profit_regressor": profit_regressor_job}[job](spark, data_dir)
-        _TRAINED.add(out)
     return out
 
 

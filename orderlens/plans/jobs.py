@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions import seriesmath as sm
-from orderlens.operators import clustering, forecasting, segments, series
+from orderlens.operators import clustering, evaluation, forecasting, segments, series
 from orderlens.operators.supervised import parallel_map
 from orderlens.session import cut_lineage, ship_code, write_record
 
@@ -27,20 +27,6 @@ H = 6
 Z80 = 1.2815515655446004  # two-sided 80% normal quantile
 
 
-def _check_targets(spark: SparkSession, targets: DataFrame | None, analysis: str,
-                   values: dict[str, float]) -> DataFrame:
-    rows = spark.createDataFrame([(analysis, k, float(v)) for k, v in values.items() if v is not None],
-                                 "analysis string, metric string, value double")
-    if targets is None:
-        return rows
-    t = targets.dropDuplicates(["analysis", "metric"])
-    j = rows.join(t, ["analysis", "metric"], "left")
-    is_max = F.col("direction") == "max"
-    opt = F.when(is_max, F.col("value") > F.col("optimal")).otherwise(F.col("value") < F.col("optimal"))
-    mn = F.when(is_max, F.col("value") > F.col("minimum")).otherwise(F.col("value") < F.col("minimum"))
-    return j.withColumn("status", F.when(opt, "OPTIMAL").when(mn, "MINIMUM").otherwise("BELOW"))
-
-
 # ---------------------------------------------------------------- forecasting job
 
 def _point_metrics(pred: DataFrame) -> DataFrame:
@@ -126,7 +112,7 @@ def sales_forecaster_job(monthly: DataFrame, out_dir: str, targets: DataFrame |
     if name == "trend_fourier":
         future = f.select("series_id", "year_month", "predicted", "lower", "upper", F.lit(name).alias("model"))
     future.write.mode("overwrite").parquet(os.path.join(out_dir, "future_forecast"))
-    _check_targets(spark, targets, "sales_forecaster", {"mape": best["mape"]}) \
+    evaluation.check_targets(spark, targets, "sales_forecaster", {"mape": best["mape"]}) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "target_check"))
     return spark.read.parquet(os.path.join(out_dir, "comparison"))
 
@@ -289,6 +275,6 @@ def customer_segmenter_job(rfm: DataFrame, out_dir: str, playbook: DataFrame | N
             assigned.join(names.select("model_id", "cluster", "segment_name"), ["model_id", "cluster"], "left")
             .na.fill({"segment_name": "Noise"})), playbook) \
             .write.mode("overwrite").parquet(os.path.join(out_dir, "recommendations"))
-    _check_targets(spark, targets, "customer_segmenter", {"silhouette": best["silhouette"]}) \
+    evaluation.check_targets(spark, targets, "customer_segmenter", {"silhouette": best["silhouette"]}) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "target_check"))
     return spark.read.parquet(os.path.join(out_dir, "segments"))
