@@ -120,12 +120,21 @@ def _date(layout: str) -> Callable[[Column, str], Column]:
     return permuted
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """Permute month/day/year among the dates that can't be read as day/month:
+    on to the next pseudonym until the day is past 12 again, as it is on three
+    days of five."""
+    permuted = _date("MM/dd/yyyy")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), value, lambda v, i: F.when(
+        (i == 1) | (F.substring(v, 4, 2) <= "12"), permuted(v, key)).otherwise(v))
+
+
 def _is_date(layout: str) -> Callable[[Column], Column]:
     return lambda value: F.coalesce(F.try_to_date(value, layout).between(F.lit(FIRST_DAY), F.lit("2096-12-31")), F.lit(False))
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (.-])", 0)
+    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (./-])(?: ?\(0\))?", 0)
     return F.concat(country, permute_characters(F.substring(value, F.length(country) + 1, F.length(value)), key))
 
 
@@ -142,18 +151,47 @@ def _any(value: Column) -> Column:
     return F.lit(True)
 
 
+#: Digits after the country code, where (nearly) all phone numbers have as many.
+PHONE_DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|61|351|380|420|421", 10: "1|7|30|44|52|90|91"}
+#: What may stand between two digits of a phone number; a value of another kind
+#: or a further number that follows it is left whole.
+_GAP = (r"(?: ?\(0\) ?|[ ./-](?![\w.%+-]+@|\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+        r"|\d{3}-\d\d-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}))?")
+_PHONE = "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+    *(rf"\+(?:{codes})(?:{_GAP}\d){{{digits}}}" for digits, codes in PHONE_DIGITS.items()),
+    r"\+\d{8,15}", rf"\+\d(?:{_GAP}\d){{7,14}}", r"\+\d{1,3}(?: \d{2,4}){2,4}"])
+
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Groups of four characters and a shorter rest, up to the country's length."""
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (rf" ?[A-Z0-9]{{{rest}}}" if rest else "")
+    return "|".join(of_length(*x) for x in IBAN_COUNTRIES.items())
+
+
 KINDS = [
     Kind("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", _any, permute_characters),
     Kind("ip", r"\d{1,3}(?:\.\d{1,3}){3}",
          lambda v: F.forall(F.split(v, r"\."), lambda x: x.cast("int") <= 255), _ip),
     Kind("date", r"\d{4}-\d{2}-\d{2}", _is_date("yyyy-MM-dd"), _date("yyyy-MM-dd")),
     Kind("date_dots", r"\d{2}\.\d{2}\.\d{4}", _is_date("dd.MM.yyyy"), _date("dd.MM.yyyy")),
+    Kind("date_slashes", r"\d{2}/(?:1[3-9]|[23]\d)/\d{4}", _is_date("MM/dd/yyyy"), _month_first),
     Kind("date_slashes", r"\d{2}/\d{2}/\d{4}", _is_date("dd/MM/yyyy"), _date("dd/MM/yyyy")),
     Kind("social_security", r"\d{3}-\d{2}-\d{4}", lambda v: ~v.rlike("^(?:000|666|9)|-00-|0000$"), permute_characters),
-    Kind("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{8,15}|\+\d{1,3}(?: \d{2,4}){2,4}", _any, _phone),
+    Kind("phone", _PHONE, _any, _phone),
     Kind("card", r"\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4}|\d{4}[ -]\d{6}[ -]\d{5}",
          lambda v: _luhn(_digits(v)) == 0, _card),
-    Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    Kind("iban", _iban_pattern(),
          lambda v: _mod97(F.substring(v, 1, 2), F.substring(v, 3, 2), F.replace(F.substring(v, F.lit(5), F.length(v)), F.lit(" "))) == 1, _iban),
 ]
 
