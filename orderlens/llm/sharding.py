@@ -11,8 +11,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.llm.common import read_documents, staged, text_of
+from orderlens.session import scratch_path
 
 MAX_SHARD_BYTES = 64_000_000
 #: Bits read beyond those that equally filled shards would need.
@@ -55,24 +57,59 @@ def build_directory(sized: DataFrame, max_bytes: int) -> DataFrame:
         above, bits = bits + 1, min(64, bits + 8)
 
 
+def _hash(id_column: str, text_column: str) -> Column:
+    """Hash of the id; rows without one go by their text."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(F.col(text_column))).otherwise(F.xxhash64(F.col(id_column)))
+
+
+def place_rows(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """Every row of ``docs``, as the struct ``row``, with its place: bytes
+    (UTF-8 length of the text; null: 0), shard, shard_bytes, shard_documents.
+
+    ``docs`` is read twice, for the sizes and for the rows."""
+    hashed = docs.select(F.struct(*docs.columns).alias("row"), _hash(id_column, text_column).alias("hash"),
+                         F.octet_length(text_of(text_column)).cast("long").alias("bytes"))
+    directory = build_directory(staged(hashed.select("hash", "bytes"), "shard-sizes"), max_bytes)
+    lengths = [r[0] for r in directory.select(F.length("cell")).distinct().collect()]  # one per round of splits
+    probes = hashed.withColumn("cell", F.explode(F.array(*map(_prefix, lengths)))) if lengths else hashed.withColumn("cell", F.lit(""))
+    return probes.join(directory, "cell").select("row", "bytes", "shard", "shard_bytes", "shard_documents")
+
+
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """Shard of every document: doc_id, bytes (UTF-8 length of the text; null:
-    0), shard, shard_bytes, shard_documents.  An empty table gives no shard."""
-    sized = staged(docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(F.col(id_column)).alias("hash"),
-                               F.octet_length(text_of(text_column)).cast("long").alias("bytes")), "shard-sizes")
-    directory = build_directory(sized, max_bytes)
-    lengths = [r[0] for r in directory.select(F.length("cell")).distinct().collect()]  # one per round of splits
-    probes = sized.withColumn("cell", F.explode(F.array(*map(_prefix, lengths)))) if lengths else sized.withColumn("cell", F.lit(""))
-    return probes.join(directory, "cell").select("doc_id", "bytes", "shard", "shard_bytes", "shard_documents")
+    """Shard of every document, without writing any: doc_id, bytes, shard,
+    shard_bytes, shard_documents.  An empty table gives no shard."""
+    return place_rows(docs, max_bytes, id_column, text_column).select(
+        F.col("row")[id_column].alias("doc_id"), "bytes", "shard", "shard_bytes", "shard_documents")
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, id_column: str = "doc_id",
+                 text_column: str = "text") -> None:
+    """Write every row of ``docs`` once, as one folder per shard under ``path``.
+
+    A folder is named by a b and the shard's hash prefix, which readers would
+    take for a number without the letter.  Large shards are written by several
+    tasks, a file each."""
+    placed = place_rows(docs, max_bytes, id_column, text_column)
+    rows = placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "shard"), F.concat(F.lit("b"), "shard").alias("shard"))
+    rows.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write ``docs`` as one folder per shard under ``path``."""
-    placed = docs.join(shards.select("doc_id", "shard"), "doc_id")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+def list_shards(spark: SparkSession, path: str, schema: StructType, id_column: str = "doc_id",
+                text_column: str = "text") -> DataFrame:
+    """What the shards under ``path`` hold, in the columns of ``assign_shards``;
+    ``schema`` is that of the documents written there."""
+    fields = [f for f in schema if f.name != "shard"]
+    written = spark.read.schema(StructType([*fields, StructField("shard", StringType())])).parquet(path)
+    rows = staged(written.select(F.col(id_column).alias("doc_id"), F.octet_length(text_of(text_column)).cast("long").alias("bytes"),
+                                 F.expr("substring(shard, 2)").alias("shard")), "shard-rows")
+    sums = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_documents"))
+    return rows.join(F.broadcast(sums), "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_documents")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document."""
-    return assign_shards(read_documents(spark, data_dir))
+    """Write all documents as shards and list what was written."""
+    docs, path = read_documents(spark, data_dir), scratch_path(spark, "shards")
+    write_shards(docs, path)
+    return list_shards(spark, path, docs.schema)
