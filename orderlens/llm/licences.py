@@ -32,8 +32,10 @@ FREEDOM = {
 #: A text without any notice, and one whose licence isn't in the table.
 UNKNOWN = 0.5
 TAG = "spdx license identifier"
-#: The expression of a tag ends with its line or a comment's closing mark.
-TAGGED = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+:() \t-]+)", re.IGNORECASE)
+TAGGED = re.compile(r"SPDX-License-Identifier:", re.IGNORECASE)
+#: A bracket, operator or identifier of an expression, on the same line.
+_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?)")
+_RUNS_ON = re.compile(r"[ \t]+(?!(?:and|or|with)\b)[A-Za-z]", re.IGNORECASE)
 
 #: Words are runs of ASCII letters and digits and of all other code points.
 _TO_WORDS = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
@@ -111,6 +113,36 @@ def evaluate(expression: str) -> tuple[float, set[str]] | None:
     return values[0]
 
 
+def expression_at(text: str, start: int) -> str:
+    """The longest licence expression at a place of a text; empty if none is there.
+
+    It ends before the first token that can't continue it, such as a comment's
+    closing mark or the next word of a sentence.  A small ``and``, ``or`` or
+    ``with`` before an unknown name and yet another word is part of a sentence."""
+    at = end = start
+    depth, operator, expects_value = 0, "", True
+    while token := _TOKEN.match(text, at):
+        word = token[1].lower()
+        if word in ("and", "or", "with", ")"):
+            if expects_value or (word == ")" and not depth):
+                break
+            depth -= word == ")"
+            expects_value = word != ")"
+            operator = token[1]
+        elif not expects_value:
+            break
+        elif word == "(":
+            depth += 1
+        else:
+            if operator.islower() and label_of(word) not in FREEDOM and _RUNS_ON.match(text, token.end()):
+                break
+            expects_value = False
+        at = token.end()
+        if not expects_value and not depth:
+            end = at
+    return text[start:end].strip()
+
+
 def read_notices(data: bytes) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels, score."""
     words = words_of(data)
@@ -125,8 +157,9 @@ def read_notices(data: bytes) -> tuple:
     scores = [FREEDOM[x] for x in labels - {TAG}]
     if tagged:
         labels.discard(TAG)
-        for expression in TAGGED.findall(data.decode("utf-8", "replace")):
-            if value := evaluate(expression):
+        text = data.decode("utf-8", "replace")
+        for tag in TAGGED.finditer(text):
+            if value := evaluate(expression_at(text, tag.end())):
                 scores.append(value[0])
                 labels |= value[1]
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
