@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.evaluation import _class_counts, _prf, auc_from_counts, score_counts
+from orderlens.session import cut_lineage
 
 CATEGORICAL = ["ship_mode", "segment", "city", "state", "region", "category", "sub_category"]
 CLF_NUMERIC = ["postal_code", "sales", "quantity", "discount", "ship_days", "order_month",
@@ -69,6 +70,28 @@ def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_
     return stages
 
 
+def prepare_folds(data: DataFrame, numeric: list[str], folds: list[int],
+                  weigh=lambda train: train) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Training and held-out rows of each fold with their ``features``, which
+    all models and settings share; fitted on the training rows alone."""
+    def prepare(k):
+        train, hold = weigh(data.filter(F.col("fold") != k)), data.filter(F.col("fold") == k)
+        model = Pipeline(stages=preprocessing(numeric)).fit(train)
+        return tuple(cut_lineage(model.transform(part).select(
+            *(c for c in ("row_id", "label", "w") if c in part.columns), "features")) for part in (train, hold))
+    return dict(zip(folds, parallel_map(prepare, folds)))
+
+
+def search(settings: list, estimator_for, prepared: dict[int, tuple[DataFrame, DataFrame]], score) -> list[float]:
+    """Mean of ``score`` over the held-out rows of all folds, for each setting."""
+    def trial(pair):
+        setting, (train, hold) = pair
+        return score(estimator_for(setting).fit(train).transform(hold))
+    scores = parallel_map(trial, [(s, fold) for s in settings for fold in prepared.values()])
+    n = len(prepared)
+    return [sum(scores[i:i + n]) / n for i in range(0, len(scores), n)]
+
+
 # ---------------------------------------------------------------- classification
 
 def classifier(name: str, params: dict | None = None):
@@ -87,7 +110,7 @@ def classifier(name: str, params: dict | None = None):
 
 
 CLF_SEARCH = {
-    "logistic": {"regParam": [0.0, 1e-4, 1e-3, 1e-2, 0.1], "elasticNetParam": [0.0, 0.5, 1.0]},
+    "logistic": {"regParam": [1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 0.1, 1.0], "elasticNetParam": [0.0, 0.25, 0.5, 0.75, 1.0]},
     "random_forest": {"numTrees": [40, 60, 100], "maxDepth": [6, 10, 14],
                       "minInstancesPerNode": [1, 2, 5], "featureSubsetStrategy": ["sqrt", "onethird"]},
     "gbt": {"maxIter": [30, 50], "maxDepth": [3, 5, 7], "stepSize": [0.05, 0.1, 0.2],
@@ -100,6 +123,22 @@ def classifier_pipeline(name: str, params: dict | None = None) -> Pipeline:
     return Pipeline(stages=stages + [classifier(name, params)])
 
 
+def prepared_classifier(name: str, params: dict | None = None) -> Pipeline:
+    """``classifier_pipeline`` for rows that have their features already."""
+    model = classifier(name, params)
+    if name != "logistic":
+        return Pipeline(stages=[model])
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+    return Pipeline(stages=[scaler, model.setFeaturesCol("scaled")])
+
+
+def f1_score(pred: DataFrame) -> float:
+    """F1 of class 1; 0 without a hit."""
+    hit, said, real = (F.col("label") == 1) & (F.col("prediction") == 1), F.col("prediction") == 1, F.col("label") == 1
+    c = pred.agg(*[F.count_if(x).alias(n) for n, x in (("tp", hit), ("said", said), ("real", real))]).first()
+    return 2 * c["tp"] / (c["said"] + c["real"]) if c["tp"] else 0.0
+
+
 def with_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
     """Weight n / (2 n_c) from the training rows' class counts."""
     counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
@@ -110,18 +149,18 @@ def with_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
     return train.withColumn("w", w)
 
 
-def oof_classification(data: DataFrame, pipeline_for, folds: list[int]) -> DataFrame:
+def oof_classification(prepared: dict[int, tuple[DataFrame, DataFrame]], pipeline_for) -> DataFrame:
     """Out-of-fold predictions (row_id, fold, actual, predicted, score) plus
-    in-sample training predictions (split = train)."""
+    in-sample training predictions (split = train), over prepared folds."""
     def fold(k):
-        train = with_class_weights(data.filter(F.col("fold") != k))
+        train, hold = prepared[k]
         model = pipeline_for().fit(train)
         return [model.transform(part).select(
                     "row_id", F.lit(k).alias("fold"), F.lit(split).alias("split"),
                     F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
                     vector_to_array("probability")[1].alias("score"))
-                for split, part in (("validation", data.filter(F.col("fold") == k)), ("train", train))]
-    outs = [p for parts in parallel_map(fold, folds) for p in parts]
+                for split, part in (("validation", hold), ("train", train))]
+    outs = [p for parts in parallel_map(fold, prepared) for p in parts]
     return reduce(DataFrame.unionByName, outs)
 
 
@@ -195,11 +234,17 @@ def regressor_pipeline(name: str, params: dict | None = None, n_rows: int = 1,
     return Pipeline(stages=stages + [model])
 
 
-def oof_regression(data: DataFrame, pipeline_for, folds: list[int], with_train: bool = True) -> DataFrame:
+def rmse(pred: DataFrame) -> float:
+    return pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
+
+
+def oof_regression(data: DataFrame, pipeline_for, folds: list[int], with_train: bool = True,
+                   prepared: dict[int, tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
+    """Out-of-fold predictions; with ``prepared`` folds, of a bare model."""
     def fold(k):
-        train = data.filter(F.col("fold") != k)
+        train, hold = prepared[k] if prepared else (data.filter(F.col("fold") != k), data.filter(F.col("fold") == k))
         model = pipeline_for().fit(train)
-        parts = [("validation", data.filter(F.col("fold") == k))]
+        parts = [("validation", hold)]
         if with_train:
             parts.append(("train", train))
         return [model.transform(part).select(

@@ -42,6 +42,25 @@ def test_a_decisive_category_ranks_first_under_its_name(spark):
     assert max(supervised.importances(model), key=lambda x: x[1])[0] == "sub_category=Phones"
 
 
+def test_search_scores_every_setting_on_all_folds(spark):
+    rows = _rows(spark).withColumn("fold", (F.col("row_id") % 5).cast("int"))
+    others = [F.col("region").alias(c) for c in supervised.CATEGORICAL if c not in rows.columns]
+    prepared = supervised.prepare_folds(rows.select("*", *others), ["quantity"], [0, 1, 2, 3, 4])
+    assert sorted(r.row_id for _, hold in prepared.values() for r in hold.collect()) == list(range(200))
+    held = []
+
+    def score(pred):
+        held.append(pred.agg(F.min(F.col("row_id") % 5)).first()[0])
+        return float(held[-1])
+    assert supervised.search([1.0, 2.0], lambda a: supervised.regressor("ridge", {"alpha": a}), prepared, score) == [2.0, 2.0]
+    assert sorted(held) == sorted([0, 1, 2, 3, 4] * 2)
+
+
+def test_each_family_has_twenty_settings():
+    for space in supervised.CLF_SEARCH.values():
+        assert len({str(s) for s in supervised.sample_settings(space, 20)}) == 20
+
+
 def test_target_check(spark):
     targets = spark.createDataFrame(
         [("job", "f1", "max", 0.7, 0.8), ("job", "rmse", "min", 10.0, 5.0), ("job", "auc", "max", 0.7, 0.8)],
