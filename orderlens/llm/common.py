@@ -28,6 +28,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: No more groups than this can each hold that share of all rows.
+LARGE_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str = "n") -> DataFrame:
+    """Inner join of ``rows`` to the one row of their group.
+
+    Groups that hold more than one in ``LARGE_GROUPS`` of all rows (at most
+    that many exist) are broadcast, so that their rows stay where they are;
+    only the others are shuffled.  Both tables are read more than once and
+    should be written ones; the key has no nulls."""
+    large = F.col(size) > (groups.agg(F.sum(size)).first()[0] or 0) / LARGE_GROUPS
+    few = F.broadcast(groups.where(large))
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(groups.where(~large), key))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body
     (or a lambda inside it) uses it."""
