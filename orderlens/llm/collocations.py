@@ -7,7 +7,7 @@ size over hashes; it can let a rare phrase through, never hold back a frequent
 one.  Candidates and their words are then counted exactly, with double-array
 tries of bounded size: a task reads its texts as arrays of word numbers and moves
 the states of all positions on at once, level by level, so that counting the
-states reached counts the phrases.  The counts of all tasks are added up.
+states reached counts the phrases.  The counts of all tasks are added up as arrays.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ LONGEST, LEAST, TOP = 3, 10, 2000
 #: A candidate is dropped for a longer one with at least this percentage of its occurrences.
 ABSORBED = 50
 #: Bits of the bitmap of hashes, and most phrases in one trie.
-BITS, TRIE_SIZE = 27, 2_000_000
+BITS, TRIE_SIZE = 27, 750_000
+#: Parts in which a task hands on its counts.
+PARTS = 64
 #: Bytes of text that a task turns into arrays at a time (a longer text is read whole).
 BLOCK = 8 << 20
 #: A word is two symbols of the trie, so that no node has more children than this.
@@ -278,14 +280,22 @@ def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame
         for words in blocks:
             trie.value.count(words, longest, total)
         reached = np.flatnonzero((total > 0) & (trie.value.phrase >= 0))
-        yield trie.value.phrase[reached], total[reached]
+        numbers, found = trie.value.phrase[reached], total[reached]
+        order = np.argsort(numbers % PARTS, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(numbers % PARTS, minlength=PARTS))]).astype(np.int32)
+        yield np.arange(PARTS), *(pa.ListArray.from_arrays(ends, pa.array(v[order], pa.int64())) for v in (numbers, found))
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(names.value[0]), np.int64)
         for batch in batches:
-            yield pa.record_batch([*(c.take(batch.column(0)) for c in names.value), batch.column(1)], names=["lang", "phrase", "count"])
-
-    summed = _over_texts(texts, counts, "number long, count long").groupBy("number").agg(F.sum("count").alias("count"))
-    result = staged(summed.mapInArrow(named, "lang string, phrase string, count long"), "phrase-counts")
+            for numbers, found in zip(batch.column(1), batch.column(2)):
+                total[numbers.values.to_numpy()] += found.values.to_numpy()
+        reached = pa.array(np.flatnonzero(total))
+        rows = pa.record_batch([*(c.take(reached) for c in names.value), pa.array(total).take(reached)], names=["lang", "phrase", "count"])
+        yield from (rows.slice(i, 1 << 16) for i in range(0, len(rows), 1 << 16))
+
+    parts = _over_texts(texts, counts, "part long, numbers array<long>, counts array<long>").repartition("part")
+    result = staged(parts.mapInArrow(summed, "lang string, phrase string, count long"), "phrase-counts")
     trie.destroy()
     names.destroy()
     return result
@@ -343,7 +353,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
         F.col("longer").isNull() | (100 * F.col("longer") < ABSORBED * F.col("a")))
     order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
     # The best of every share of a language come first, so that no task sorts all of its phrases.
-    share = F.pmod(F.xxhash64("phrase"), F.lit(64))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(16))
     best = kept.withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("place") <= top)
     return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")) \
         .where(F.col("rank") <= top).join(F.broadcast(_word_totals(texts)), "lang") \
