@@ -70,6 +70,34 @@ def target_encoding(reg: DataFrame, columns: list[str] = TARGET_ENCODED_COLUMNS,
         "encoded", (F.col("n") * F.col("mean_profit") + smoothing * g) / (F.col("n") + smoothing))
 
 
+def out_of_fold_encoding(rows: DataFrame, columns: list[str] = TARGET_ENCODED_COLUMNS, target: str = "profit",
+                         smoothing: float = 10.0, k: int = 5) -> DataFrame:
+    """``rows``, which have a fold from 0 to ``k`` - 1, with ``<column>_encoded``
+    for each column: the smoothed target mean of its value over the lines of
+    all other folds, so that no line's own target is in its features.
+
+    The means add up what the other folds hold; taking a fold's sum off a total
+    would leak its targets through rounding.  A value that no other fold has
+    encodes as the other folds' mean.  The lookup tables have a row per value;
+    those that turn out small are broadcast by Spark."""
+    def others(*by: str) -> DataFrame:
+        """Sum and count over the other folds, by the fold left out."""
+        sums = rows.groupBy("fold", *by).agg(F.sum(target).alias("total"), F.count(target).alias("n"))
+        rest = lambda fold, c: F.coalesce(F.sum(F.when(F.col("fold") != fold, F.col(c))), F.lit(0))
+        return sums.groupBy(*by).agg(F.array(*[
+            F.struct(rest(f, "total").alias("total"), rest(f, "n").alias("n")) for f in range(k)]).alias("_others"))
+
+    means = [r["total"] / r["n"] if r["n"] else None for r in others().first()["_others"]]
+    mean, other = F.get(F.array(*map(F.lit, means)), F.col("fold")), F.get("_others", F.col("fold"))
+    out = rows
+    for c in columns:
+        lookup = others(c).withColumnRenamed(c, "_value")
+        out = out.join(lookup, F.col(c).eqNullSafe(F.col("_value"))).withColumn(
+            f"{c}_encoded", F.when(other["n"] == 0, mean).otherwise(
+                (other["total"] + smoothing * mean) / (other["n"] + smoothing))).drop("_value", "_others")
+    return out
+
+
 def label_encoding(clf: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
     """0-based code-point rank of each distinct non-null value per column.
 

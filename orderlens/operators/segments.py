@@ -250,6 +250,38 @@ def segment_names_v1(profile: DataFrame) -> DataFrame:
     return flags.withColumn("segment_name", name)
 
 
+def cluster_profile_scaled(profile: DataFrame) -> DataFrame:
+    """Means of a profile scaled to 0 to 1 over the clusters of a model, per
+    metric; 0.5 where all clusters have the same mean.  A high value isn't
+    always good: recency is not reversed."""
+    w = Window.partitionBy("model_id", "metric")
+    low, high = F.min("mean").over(w), F.max("mean").over(w)
+    return profile.select("model_id", "cluster", "metric", "mean",
+                          F.when(high == low, 0.5).otherwise((F.col("mean") - low) / (high - low)).alias("scaled"))
+
+
+#: Names given out one after another, each to the cluster with the highest mean
+#: among those without a name; the last only if two or more are left.
+NAMES_V2 = [("Lost", "recency"), ("Big Spenders", "monetary"), ("Loyal Customers", "frequency"), ("Hibernating", "recency")]
+
+
+def segment_names_v2(profile: DataFrame) -> DataFrame:
+    """Name the clusters of each model by ``NAMES_V2``; the rest are Low Value.
+    Ties go to the smaller cluster number."""
+    metrics = ("recency", "frequency", "monetary")
+    named = profile.groupBy("model_id", "cluster").agg(*[
+        F.max(F.when(F.col("metric") == m, F.col("mean"))).alias(m) for m in metrics]) \
+        .withColumn("segment_name", F.lit(None).cast("string"))
+    for name, metric in NAMES_V2:
+        free = F.col("segment_name").isNull()
+        best = F.max(F.when(free, F.struct(metric, -F.col("cluster")))).over(Window.partitionBy("model_id"))
+        left = F.count(F.when(free, 1)).over(Window.partitionBy("model_id"))
+        named = named.withColumns({"_best": best, "_left": left}).withColumn("segment_name", F.when(
+            free & (F.col("cluster") == -F.col("_best")["col2"]) & (F.col("_left") >= (2 if name == "Hibernating" else 1)),
+            name).otherwise(F.col("segment_name"))).drop("_best", "_left")
+    return named.fillna("Low Value", ["segment_name"]).select("model_id", "cluster", *metrics, "segment_name")
+
+
 def segment_shares(assigned: DataFrame) -> DataFrame:
     counts = assigned.groupBy("model_id", "segment_name").agg(F.count("*").alias("n"))
     totals = assigned.groupBy("model_id").agg(F.count("*").alias("_total"))
@@ -415,6 +447,11 @@ SELECT *, CASE WHEN r_score AND f_score AND m_score THEN 'Champions'
                ELSE 'Segment ' || cluster END AS segment_name
 FROM fl"""
 
+CLUSTER_PROFILE_SCALED_SQL = f"""
+SELECT model_id, cluster, metric, mean, CASE WHEN high = low THEN 0.5 ELSE (mean - low) / (high - low) END AS scaled
+FROM (SELECT *, min(mean) OVER w AS low, max(mean) OVER w AS high FROM ({CLUSTER_PROFILE_SQL}) p
+      WINDOW w AS (PARTITION BY model_id, metric)) s"""
+
 SEGMENT_SHARES_SQL = f"""
 WITH a AS ({CLUSTER_ASSIGN_SQL})
 SELECT model_id, segment_name, count(*) AS n,

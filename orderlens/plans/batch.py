@@ -191,6 +191,13 @@ def shuffled_folds(spark, data_dir, seed: int = 42):
     return encoding.shuffled_folds(regressor_features(spark, data_dir).select("row_id"), seed=seed)
 
 
+def target_encoded_rows(spark, data_dir, seed: int = 42):
+    """Leak-free encodings of city, state and sub-category for every line."""
+    folded = encoding.shuffled_folds(regressor_features(spark, data_dir), seed=seed)
+    return encoding.out_of_fold_encoding(folded).select(
+        "row_id", "fold", *(f"{c}_encoded" for c in encoding.TARGET_ENCODED_COLUMNS))
+
+
 # ------------------------------------------------------------------ model logs
 
 def _preds(spark, data_dir):
@@ -314,6 +321,14 @@ def segment_names_v1(spark, data_dir):
     return segments.segment_names_v1(cluster_profile(spark, data_dir))
 
 
+def cluster_profile_scaled(spark, data_dir):
+    return segments.cluster_profile_scaled(cluster_profile(spark, data_dir))
+
+
+def segment_names_v2(spark, data_dir):
+    return segments.segment_names_v2(cluster_profile(spark, data_dir))
+
+
 def segment_shares(spark, data_dir):
     return segments.segment_shares(cluster_assign(spark, data_dir))
 

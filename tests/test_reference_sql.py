@@ -70,6 +70,7 @@ CASES = [
     ("davies_bouldin", "operators.segments", "DAVIES_BOULDIN_SQL", ["model_id"]),
     ("calinski_harabasz", "operators.segments", "CALINSKI_HARABASZ_SQL", ["model_id"]),
     ("cluster_profile", "operators.segments", "CLUSTER_PROFILE_SQL", ["model_id", "cluster", "metric"]),
+    ("cluster_profile_scaled", "operators.segments", "CLUSTER_PROFILE_SCALED_SQL", ["model_id", "cluster", "metric"]),
     ("segment_names_v1", "operators.segments", "SEGMENT_NAMES_V1_SQL", ["model_id", "cluster"]),
     ("segment_shares", "operators.segments", "SEGMENT_SHARES_SQL", ["model_id", "segment_name"]),
     ("segment_recommendations", "operators.segments", "SEGMENT_RECOMMENDATIONS_SQL", ["model_id", "segment_name"]),
