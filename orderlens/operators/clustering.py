@@ -5,45 +5,52 @@
 * divisive k-means: repeatedly split the cluster with the largest
   within-cluster cost with a 2-means fit on its members only;
 * Gaussian mixture, PCA: Spark ML;
-* density clustering: neighbours within eps are found by an equi-join on
-  grid cells (cell side eps on two coordinates, so a point only meets the 3x3
-  neighbouring cells), core points are counted per point, and connected
-  components of core points come from min-label propagation with pointer
-  jumping, checkpointed every round.  All grid settings run in one graph
-  whose vertices are (setting, customer), so the search costs one loop.
+* density clustering: neighbours are counted block against block, without a row
+  per pair; core points are joined in cells that hold no two points further
+  apart than eps, and connected components come from a graph of those cells.
+  All settings of a grid share both passes over the distances.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import GaussianMixture, KMeans
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.graph import components
+from orderlens.operators.pairwise import against_all, distances
+from orderlens.operators.segments import calinski_harabasz, davies_bouldin, shared_silhouette
 from orderlens.operators.supervised import parallel_map
-from orderlens.operators.segments import calinski_harabasz, davies_bouldin, exact_silhouette
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, read_records, write_record
 
 DIM = 5
 
 
-def _vectors(prep: DataFrame) -> DataFrame:
+def vectors(prep: DataFrame) -> DataFrame:
     return prep.select("customer_id", "features", array_to_vector("features").alias("vec"))
 
 
+def packed(data: DataFrame, rows: int = 20_000) -> DataFrame:
+    """Written rows in as few partitions as hold ``rows`` each: an iterative fit
+    starts a job per step, whose cost is that of its tasks."""
+    return cut_lineage(data.coalesce(max(1, math.ceil(data.count() / rows))))
+
+
 def _dist_expr(a, b):
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
                               F.lit(0.0), lambda acc, v: acc + v))
 
 
-def kmeans_fit(prep: DataFrame, k: int, restarts: int = 10, seed: int = 42, max_iter: int = 100):
+def kmeans_fit(prep: DataFrame, k: int, restarts: int = 10, seed: int = 42, max_iter: int = 1000):
     """Best of ``restarts`` k-means runs (lowest within-cluster squared distance)
-    that leaves no cluster empty."""
-    data = cut_lineage(_vectors(prep))
+    that leaves no cluster empty.  A run ends when its centres stand still."""
+    data = packed(vectors(prep))
 
     def run(r):
         km = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9, featuresCol="vec",
@@ -63,6 +70,63 @@ def kmeans_fit(prep: DataFrame, k: int, restarts: int = 10, seed: int = 42, max_
     return best[1], data
 
 
+class _NearestCore:
+    """Cluster of the nearest core point within a radius, or -1."""
+
+    def __init__(self, block: pd.DataFrame, radius: float) -> None:
+        self.ids, self.features = block["customer_id"], np.stack(block["features"])
+        self.distance, self.cluster = np.full(len(block), radius), np.full(len(block), -1)
+
+    def add(self, others: pd.DataFrame) -> None:
+        d, clusters = distances(self.features, np.stack(others["features"])), others["cluster"].to_numpy().astype(int)
+        least = d.min(axis=1)
+        found = np.where(d == least[:, None], clusters, np.iinfo(int).max).min(axis=1)
+        tie = (least == self.distance) & ((self.cluster < 0) | (found < self.cluster))
+        closer = (least < self.distance) | tie
+        self.distance[closer], self.cluster[closer] = least[closer], found[closer]
+
+    def finish(self) -> pd.DataFrame:
+        return pd.DataFrame({"customer_id": self.ids, "cluster": self.cluster})
+
+
+def save_model(model: dict, core: DataFrame | None, path: str, spark: SparkSession) -> None:
+    """Write what ``apply_model`` needs: centres, splits, the mixture, or the
+    radius and the core points (features, cluster) of a density clustering."""
+    if model["kind"] == "mixture":
+        model["fitted"].write().save(f"{path}/mixture")
+    if core is not None:
+        core.select("features", "cluster").write.parquet(f"{path}/core")
+    write_record(spark, f"{path}/record", {k: v for k, v in model.items() if k != "fitted"})
+
+
+def apply_model(prep: DataFrame, path: str) -> DataFrame:
+    """(customer_id, cluster) of prepared customers under a saved model of any
+    kind.  Customers that a density clustering hasn't seen join the nearest core
+    customer within its radius, or are noise."""
+    spark = prep.sparkSession
+    model = read_records(spark, f"{path}/record")[0]
+    if model["kind"] == "centres":
+        return assign_to_centres(prep, model["centres"]).select("customer_id", "cluster")
+    if model["kind"] == "splits":
+        return apply_splits(prep, model["splits"]).select("customer_id", "cluster")
+    if model["kind"] == "mixture":
+        return GaussianMixtureModel.load(f"{path}/mixture").transform(vectors(prep)).select(
+            "customer_id", F.col("prediction").alias("cluster"))
+    return against_all(prep, lambda block: _NearestCore(block, model["radius"]), "customer_id string, cluster int", "customer_id",
+                       others=spark.read.parquet(f"{path}/core"))
+
+
+def apply_splits(data: DataFrame, splits: list) -> DataFrame:
+    """Send every customer down the splits (cluster, new cluster, centre of
+    those who stay, centre of those who leave), in order."""
+    cluster = F.lit(0)
+    for target, new, stay, leave in splits:
+        to = [_dist_expr(F.col("features"), F.array(*map(F.lit, c))) for c in (stay, leave)]
+        data = data.withColumn("cluster", F.when((cluster == target) & (to[1] < to[0]), new).otherwise(cluster))
+        cluster = F.col("cluster")
+    return data.withColumn("cluster", cluster)
+
+
 def assign_to_centres(data: DataFrame, centres: list) -> DataFrame:
     """Nearest centre (ties to the smaller number) and the distance to it.
     The centres are k short vectors compiled into the expression."""
@@ -93,7 +157,7 @@ def choose_k(prep: DataFrame, ks: range = range(3, 9), restarts: int = 10, seed:
         allruns = allruns.unionByName(r)
     allruns = cut_lineage(allruns)
     inertia = allruns.groupBy("run").agg(F.sum(F.col("distance") * F.col("distance")).alias("inertia"))
-    sil = exact_silhouette(allruns, group="run")
+    sil = shared_silhouette(allruns, prep)
     db = davies_bouldin(allruns, group="run", dim=DIM)
     ch = calinski_harabasz(allruns, group="run", dim=DIM)
     out = inertia.join(sil.select("run", "silhouette"), "run").join(db, "run").join(ch, "run") \
@@ -105,29 +169,66 @@ def choose_k(prep: DataFrame, ks: range = range(3, 9), restarts: int = 10, seed:
 
 # ---------------------------------------------------------------- density clustering
 
-def neighbour_pairs(prep: DataFrame, radius: float, grid_dims: int = 2) -> DataFrame:
-    """All ordered pairs (a, b), a itself included, with distance <= radius.
-
-    Points are bucketed into cells of side ``radius`` on the first
-    ``grid_dims`` coordinates; a point is replicated to its 3^grid_dims
-    neighbouring cells and joined with the points of those cells, so only
-    pairs that can be within the radius are compared."""
-    cells = [F.floor(F.col("features")[i] / radius).cast("long") for i in range(grid_dims)]
-    pts = prep.select("customer_id", "features", F.array(*cells).alias("cell"))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in _offsets(grid_dims)])
-    left = pts.select(F.col("customer_id").alias("a"), F.col("features").alias("fa"),
-                      F.explode(offsets).alias("off"), "cell") \
-              .select("a", "fa", F.zip_with("cell", "off", lambda c, o: c + o).alias("cell"))
-    right = pts.select(F.col("customer_id").alias("b"), F.col("features").alias("fb"), "cell")
-    pairs = left.join(right, "cell").select("a", "b", _dist_expr(F.col("fa"), F.col("fb")).alias("d"))
-    return pairs.filter(F.col("d") <= radius)
-
-
-def _offsets(d: int) -> list[tuple[int, ...]]:
-    out = [()]
-    for _ in range(d):
-        out = [o + (x,) for o in out for x in (-1, 0, 1)]
-    return out
+class _Neighbours:
+    """Number of points within each radius of the points of a block."""
+
+    def __init__(self, block: pd.DataFrame, radii: list[float]) -> None:
+        self.ids, self.features, self.radii = block["customer_id"], np.stack(block["features"]), radii
+        self.counts = np.zeros((len(block), len(radii)), np.int64)
+
+    def add(self, others: pd.DataFrame) -> None:
+        d = distances(self.features, np.stack(others["features"]))
+        for i, radius in enumerate(self.radii):
+            self.counts[:, i] += (d <= radius).sum(axis=1)
+
+    def finish(self) -> pd.DataFrame:
+        return pd.DataFrame({"customer_id": self.ids, "counts": list(self.counts)})
+
+
+class _CellGraph:
+    """Edges between cells with core points within the radius, and the nearest
+    core points of the others.  A cell is named by a point; ``cells`` holds the
+    name for each setting, null for a point that is no core point there."""
+
+    def __init__(self, block: pd.DataFrame, radii: list[float]) -> None:
+        self.ids, self.features, self.radii = block["customer_id"].to_numpy(), np.stack(block["features"]), radii
+        self.cells = np.stack(block["cells"])
+        self.edges: list[set] = [set() for _ in radii]
+        self.nearest: list[dict] = [{} for _ in radii]
+
+    def add(self, others: pd.DataFrame) -> None:
+        d, cells = distances(self.features, np.stack(others["features"])), np.stack(others["cells"])
+        for i, radius in enumerate(self.radii):
+            core = np.flatnonzero([c is not None for c in cells[:, i]])
+            if not len(core):
+                continue
+            other = cells[core, i].astype(str)
+            mine = np.array([c is not None for c in self.cells[:, i]])
+            if mine.any():
+                # Points in the order of their cells: one flag per pair of cells is left of all pairs of points.
+                own = self.cells[mine, i].astype(str)
+                rows, columns = np.argsort(own, kind="stable"), np.argsort(other, kind="stable")
+                left, first_left = np.unique(own[rows], return_index=True)
+                right, first_right = np.unique(other[columns], return_index=True)
+                close = d[np.flatnonzero(mine)[rows]][:, core[columns]] <= radius
+                close = np.logical_or.reduceat(np.logical_or.reduceat(close, first_left, axis=0), first_right, axis=1)
+                self.edges[i].update((a, b) for a, b in zip(*(n[at] for n, at in zip((left, right), np.nonzero(close)))) if a < b)
+            away = np.flatnonzero(~mine)
+            if len(away):
+                part = d[away][:, core]
+                least = part.min(axis=1)
+                for at in np.flatnonzero(least <= radius):
+                    known, _ = self.nearest[i].get(away[at], (np.inf, None))
+                    if least[at] <= known:
+                        found = set(other[part[at] == least[at]])
+                        if least[at] == known:
+                            found |= self.nearest[i][away[at]][1]
+                        self.nearest[i][away[at]] = least[at], found
+
+    def finish(self) -> pd.DataFrame:
+        rows = [(i, a, b, None) for i, edges in enumerate(self.edges) for a, b in edges]
+        rows += [(i, self.ids[at], cell, d) for i, found in enumerate(self.nearest) for at, (d, cells) in found.items() for cell in cells]
+        return pd.DataFrame(rows, columns=["setting", "a", "b", "d"]).astype({"d": float})
 
 
 def dbscan_many(prep: DataFrame, settings: list[tuple[float, int]]) -> DataFrame:
@@ -135,36 +236,38 @@ def dbscan_many(prep: DataFrame, settings: list[tuple[float, int]]) -> DataFrame
 
     Returns (setting, customer_id, cluster, is_core) with clusters numbered
     0, 1, ... by their smallest customer_id and noise = -1."""
-    max_eps = max(e for e, _ in settings)
-    pairs = cut_lineage(neighbour_pairs(prep, max_eps))
-    sets = prep.sparkSession.createDataFrame(
-        [(i, float(e), int(m)) for i, (e, m) in enumerate(settings)], "setting int, eps double, min_samples int")
-    # settings is a short parameter list: broadcasting it is bounded.
-    sp = pairs.join(F.broadcast(sets), F.col("d") <= F.col("eps"))
-    counts = sp.groupBy("setting", "a").agg(F.count("*").alias("n"))
-    core = counts.join(F.broadcast(sets), "setting") \
-                 .select("setting", F.col("a").alias("v"), (F.col("n") >= F.col("min_samples")).alias("core"))
-    core = cut_lineage(core)
-    core_v = core.filter("core").select("setting", "v")
-    edges = sp.join(core_v.withColumnRenamed("v", "a"), ["setting", "a"]) \
-              .join(core_v.withColumnRenamed("v", "b"), ["setting", "b"]) \
-              .filter(F.col("a") != F.col("b")).select("setting", "a", "b")
-    edges = cut_lineage(edges)
-    labels = connected_components(core_v, edges)
-    numbering = labels.select("setting", "label").distinct()
-    numbering = numbering.withColumn(
-        "cluster", (F.dense_rank().over(Window.partitionBy("setting").orderBy("label")) - 1).cast("int"))
-    core_cl = labels.join(numbering, ["setting", "label"]).select("setting", "v", "cluster")
-    # Border points: nearest core neighbour within eps, ties to the smaller cluster.
-    border = sp.join(core.filter(~F.col("core")).select("setting", F.col("v").alias("a")), ["setting", "a"]) \
-               .join(core_cl.withColumnRenamed("v", "b"), ["setting", "b"]) \
-               .groupBy("setting", "a").agg(F.min(F.struct("d", "cluster")).alias("m")) \
-               .select("setting", F.col("a").alias("v"), F.col("m.cluster").alias("cluster"))
-    assigned = core_cl.unionByName(border)
-    everyone = core.join(assigned, ["setting", "v"], "left")
-    return everyone.select("setting", F.col("v").alias("customer_id"),
-                           F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
-                           F.col("core").alias("is_core"))
+    points = cut_lineage(prep.select("customer_id", "features"))
+    radii = sorted({float(e) for e, _ in settings})
+    counts = against_all(points, lambda block: _Neighbours(block, radii), "customer_id string, counts array<long>", "customer_id")
+    counts = cut_lineage(points.join(counts, "customer_id"))
+
+    def cell(eps: float) -> F.Column:
+        """Cells this small hold no two points further apart than eps."""
+        side = eps / math.sqrt(DIM) * (1 - 1e-9)
+        return F.transform("features", lambda x: F.floor(x / side))
+
+    # The core points of a cell are all connected, so the cell stands for them, named by the smallest.
+    placed = counts.select("customer_id", F.posexplode(F.array(*[
+        F.when(F.col("counts")[radii.index(float(e))] >= m, cell(e)) for e, m in settings])).alias("setting", "place")).where("place is not null")
+    names = placed.groupBy("setting", "place").agg(F.min("customer_id").alias("cell"))
+    named = placed.join(names, ["setting", "place"]).groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("setting", "cell"))).alias("of"))
+    cells = cut_lineage(counts.join(named, "customer_id", "left").select("customer_id", "features", F.array(*[
+        F.try_element_at("of", F.lit(i)) for i in range(len(settings))]).alias("cells")))
+    eps = [float(e) for e, _ in settings]
+    graph = cut_lineage(against_all(cells, lambda block: _CellGraph(block, eps), "setting int, a string, b string, d double", "customer_id"))
+    core = cells.select("customer_id", F.posexplode("cells").alias("setting", "cell"))
+    edges = graph.where("d is null").select("setting", "a", "b")
+    labels = connected_components(core.where("cell is not null").select("setting", F.col("cell").alias("v")).distinct(), edges)
+    numbering = Window.partitionBy("setting").orderBy("label")
+    # Numbers are given to clusters, not to their members.
+    numbers = labels.select("setting", "label").distinct().withColumn("cluster", (F.row_number().over(numbering) - 1).cast("int"))
+    labels = cut_lineage(labels.join(numbers, ["setting", "label"]).select("setting", F.col("v").alias("cell"), "cluster"))
+    # Other points go to their nearest core point, ties to the smaller cluster.
+    border = graph.where("d is not null").select("setting", F.col("a").alias("customer_id"), F.col("b").alias("cell"), "d") \
+        .join(labels, ["setting", "cell"]).groupBy("setting", "customer_id").agg(F.min("cluster").alias("border"))
+    return core.join(labels, ["setting", "cell"], "left").join(border, ["setting", "customer_id"], "left").select(
+        "setting", "customer_id", F.coalesce("cluster", "border", F.lit(-1)).alias("cluster"), F.col("cell").isNotNull().alias("is_core"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -192,10 +295,8 @@ def dbscan_grid(prep: DataFrame, grid: list[tuple[float, int]] = DBSCAN_GRID) ->
         F.sum((F.col("cluster") >= 0).cast("bigint")).alias("n_members"))
     eligible = stats.filter((F.col("n_clusters") >= 2) & (F.col("n_clusters") <= 10)
                             & (F.col("n_members") > F.col("n_clusters"))).select("setting")
-    pts = labs.filter(F.col("cluster") >= 0).join(eligible, "setting") \
-              .join(prep, "customer_id").select(F.col("setting").cast("string").alias("run"),
-                                                "customer_id", "cluster", "features")
-    sil = exact_silhouette(pts, group="run").select(F.col("run").cast("int").alias("setting"), "silhouette")
+    members = labs.filter(F.col("cluster") >= 0).join(eligible, "setting")
+    sil = shared_silhouette(members, prep, group="setting").select(F.col("setting").cast("int").alias("setting"), "silhouette")
     sets = prep.sparkSession.createDataFrame(
         [(i, float(e), int(m)) for i, (e, m) in enumerate(grid)], "setting int, eps double, min_samples int")
     out = sets.join(stats, "setting", "left").join(sil, "setting", "left")
@@ -207,20 +308,19 @@ def dbscan_grid(prep: DataFrame, grid: list[tuple[float, int]] = DBSCAN_GRID) ->
 
 # ---------------------------------------------------------------- mixture, divisive, PCA
 
+def gmm_fit(data: DataFrame, k: int, seeds: tuple[int, ...] = (42, 43, 44)):
+    """Mixture with the best log-likelihood over a few seeds."""
+    fits = parallel_map(lambda s: GaussianMixture(k=k, seed=s, featuresCol="vec", maxIter=200, tol=1e-6).fit(data), seeds)
+    # The earlier seed on ties.
+    return max(fits, key=lambda model: model.summary.logLikelihood)
+
+
 def gmm_segments(prep: DataFrame, k: int = 5, seeds: tuple[int, ...] = (42, 43, 44)) -> DataFrame:
-    """Gaussian mixture with full covariances; best log-likelihood over a few
-    seeds; BIC and AIC with p = k - 1 + k d + k d (d + 1) / 2."""
-    data = cut_lineage(_vectors(prep))
-
-    def run(s):
-        model = GaussianMixture(k=k, seed=s, featuresCol="vec", maxIter=200, tol=1e-6).fit(data)
-        return model.summary.logLikelihood, model
-
-    # Highest log-likelihood, the earlier seed on ties.
-    fits = parallel_map(run, seeds)
-    best = max(fits, key=lambda f: f[0])
-    ll, model = best
-    n = data.count()
+    """Gaussian mixture with full covariances; BIC and AIC with
+    p = k - 1 + k d + k d (d + 1) / 2."""
+    data = packed(vectors(prep))
+    model = gmm_fit(data, k, seeds)
+    ll, n = model.summary.logLikelihood, data.count()
     p = k - 1 + k * DIM + k * DIM * (DIM + 1) / 2
     out = model.transform(data)
     return out.select("customer_id", F.col("prediction").cast("int").alias("cluster"),
@@ -230,37 +330,39 @@ def gmm_segments(prep: DataFrame, k: int = 5, seeds: tuple[int, ...] = (42, 43,
                       F.lit(float(-2 * ll + 2 * p)).alias("aic"))
 
 
-def bisecting_segments(prep: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Divisive k-means: start with one cluster; repeatedly split the cluster
-    with the largest within-cluster squared distance by a 2-means fit on its
-    members, until k clusters."""
-    data = cut_lineage(_vectors(prep).withColumn("cluster", F.lit(0)))
-    n_clusters = 1
-    while n_clusters < k:
-        cents = data.groupBy("cluster").agg(
+def bisecting_splits(prep: DataFrame, k: int = 5, seed: int = 42) -> list:
+    """Splits of a divisive k-means, for ``apply_splits``: start with one
+    cluster; repeatedly split the cluster with the largest within-cluster
+    squared distance by a 2-means fit on its members, until k clusters."""
+    data, splits = packed(vectors(prep)), []
+    while len(splits) < k - 1:
+        current = apply_splits(data, splits)
+        cents = current.groupBy("cluster").agg(
             F.array(*[F.avg(F.col("features")[i]) for i in range(DIM)]).alias("c"),
             F.count("*").alias("n"))
-        cost = data.join(cents, "cluster").groupBy("cluster", "n").agg(
+        # One row per cluster.
+        cost = current.join(F.broadcast(cents), "cluster").groupBy("cluster", "n").agg(
             F.sum(F.pow(_dist_expr(F.col("features"), F.col("c")), 2)).alias("sse"))
-        cands = cost.filter(F.col("n") >= 2).orderBy(F.col("sse").desc(), "cluster").first()
-        if cands is None or cands["sse"] <= 0:
+        widest = cost.filter(F.col("n") >= 2).orderBy(F.col("sse").desc(), "cluster").first()
+        if widest is None or widest["sse"] <= 0:
+            break
+        members = current.filter(F.col("cluster") == widest["cluster"])
+        centres = [[float(x) for x in c] for c in KMeans(k=2, seed=seed, featuresCol="vec").fit(members).clusterCenters()]
+        if len(centres) < 2:
             break
-        target = cands["cluster"]
-        members = data.filter(F.col("cluster") == target)
-        model = KMeans(k=2, seed=seed, featuresCol="vec", predictionCol="half").fit(members)
-        split = model.transform(members).select(
-            "customer_id", F.when(F.col("half") == 1, F.lit(n_clusters)).otherwise(F.lit(target))
-                            .alias("new"))
-        data = cut_lineage(data.join(split, "customer_id", "left")
-                           .withColumn("cluster", F.coalesce("new", "cluster")).drop("new"))
-        n_clusters += 1
-    return data.select("customer_id", F.col("cluster").cast("int").alias("cluster"))
+        splits.append([widest["cluster"], len(splits) + 1, *centres])
+    return splits
+
+
+def bisecting_segments(prep: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Divisive k-means into k clusters."""
+    return apply_splits(prep, bisecting_splits(prep, k, seed)).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
 
 
 def pca_components(prep: DataFrame, target: float = 0.95) -> DataFrame:
     """Eigenvalue shares of the feature covariance, cumulative share and the
     smallest number of components reaching ``target``."""
-    data = _vectors(prep)
+    data = vectors(prep)
     model = PCA(k=DIM, inputCol="vec", outputCol="pc").fit(data)
     ratios = [float(x) for x in model.explainedVariance]
     total = sum(ratios) or 1.0
@@ -280,7 +382,7 @@ def pca_components(prep: DataFrame, target: float = 0.95) -> DataFrame:
 def kmeans_pca_segments(prep: DataFrame, k: int = 5, target: float = 0.95) -> DataFrame:
     comps = pca_components(prep, target)
     m = comps.filter("kept").count()
-    data = _vectors(prep)
+    data = vectors(prep)
     pca = PCA(k=m, inputCol="vec", outputCol="pc").fit(data)
     projected = pca.transform(data).select("customer_id", vector_to_array("pc").alias("features"))
     model, pdata = kmeans_fit(projected, k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.features import (CLASSIFIER_FEATURES_SQL, REGRESSOR_FEATURES_SQL,
                                           REGRESSOR_FEATURES_V2_SQL)
+from orderlens.operators.ranks import quantiles
 from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
 from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
 
@@ -45,8 +46,7 @@ def winsor_bounds(rfm: DataFrame, clean: DataFrame) -> DataFrame:
         .alias("v")).select("v.*")
     long = long.unionByName(clean.select(F.lit("profit").alias("variable"),
                                          F.col("profit").cast("double").alias("x")))
-    bounds = long.groupBy("variable").agg(
-        F.percentile("x", F.array(F.lit(0.01), F.lit(0.99))).alias("b")) \
+    bounds = quantiles(long, ["variable"], "x", [0.01, 0.99], "b") \
         .select("variable", F.col("b")[0].alias("lower"), F.col("b")[1].alias("upper"))
     # bounds has one row per variable (six): broadcasting it is bounded.
     counts = long.join(F.broadcast(bounds), "variable").groupBy("variable").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import harmonic
+from orderlens.operators.ranks import running_totals
 
 KEYS = ["run_id", "model", "split"]
 
@@ -80,12 +81,11 @@ def score_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 def roc_curve(preds: DataFrame) -> DataFrame:
     """(fpr, tpr) at every distinct score; ties move together."""
     sc = score_counts(usable(preds, "classify", ("actual", "score")), KEYS)
-    w = Window.partitionBy(*KEYS).orderBy(F.col("score").desc()) \
-              .rowsBetween(Window.unboundedPreceding, 0)
-    wall = Window.partitionBy(*KEYS)
-    out = sc.select(*KEYS, F.col("score").alias("threshold"),
-                    F.sum("pos").over(w).alias("cp"), F.sum("neg").over(w).alias("cn"),
-                    F.sum("pos").over(wall).alias("P"), F.sum("neg").over(wall).alias("N"))
+    below = running_totals(sc, KEYS, "score", ["pos", "neg"])
+    # One row per run, model and split.
+    totals = F.broadcast(sc.groupBy(*KEYS).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")))
+    out = below.join(totals, KEYS).select(*KEYS, F.col("score").alias("threshold"), "P", "N",
+                                          (F.col("P") - F.col("pos_before")).alias("cp"), (F.col("N") - F.col("neg_before")).alias("cn"))
     return out.filter((F.col("P") > 0) & (F.col("N") > 0)).select(
         *KEYS, "threshold", (F.col("cn") / F.col("N")).alias("fpr"),
         (F.col("cp") / F.col("P")).alias("tpr"))
@@ -94,8 +94,7 @@ def roc_curve(preds: DataFrame) -> DataFrame:
 def auc_from_counts(sc: DataFrame, keys: list[str]) -> DataFrame:
     """Mann-Whitney AUC from per-score counts: for each score, positives there
     beat all negatives with a lower score and tie half with negatives at it."""
-    w = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = sc.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    with_below = running_totals(sc, keys, "score", ["neg"]).withColumnRenamed("neg_before", "neg_below")
     agg = with_below.groupBy(*keys).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.ranks import quantiles
 from orderlens.session import ship_code
 
 LOG_KEYS = ["version", "series_id", "model", "origin", "step"]
@@ -63,8 +64,8 @@ def intervals(log: DataFrame, lo: float = 0.1, hi: float = 0.9) -> DataFrame:
     future rows of the log."""
     d = dedupe_log(log)
     res = d.filter(F.col("actual").isNotNull() & F.col("predicted").isNotNull()) \
-        .groupBy("version", "model", "step").agg(
-            F.percentile(F.col("actual") - F.col("predicted"), F.array(F.lit(lo), F.lit(hi))).alias("q"))
+        .withColumn("residual", F.col("actual") - F.col("predicted"))
+    res = quantiles(res, ["version", "model", "step"], "residual", [lo, hi])
     fut = d.filter(F.col("actual").isNull() & F.col("predicted").isNotNull())
     return fut.join(res, ["version", "model", "step"], "left").select(
         "version", "series_id", "model", "origin", "step", "predicted",

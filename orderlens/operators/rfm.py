@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import safe_ratio, signed_log1p
+from orderlens.operators.ranks import quantiles
 from orderlens.sources.cleaning import CLEAN_LINES_SQL as _CLEAN
 
 RFM_VARIABLES = ["recency", "frequency", "monetary", "avg_order_value", "avg_profit"]
@@ -114,9 +115,10 @@ def distribution_stats(rfm: DataFrame) -> DataFrame:
     long = rfm.select(F.explode(F.array(*[
         F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x"))
         for v in RFM_VARIABLES])).alias("v")).select("v.*")
-    return long.groupBy("variable").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.percentile("x", 0.5).alias("median"), F.skewness("x").alias("skewness"))
+    stats = long.groupBy("variable").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.skewness("x").alias("skewness"))
+    return stats.join(quantiles(long, ["variable"], "x", [0.5]), "variable", "left").select(
+        "variable", "n", "mean", "std", F.col("q")[0].alias("median"), "skewness")
 
 
 def histogram(rfm: DataFrame, bins: int = 30) -> DataFrame:

@@ -4,25 +4,20 @@ validity indices, profiles, names and marketing playbooks.
 Stored segmentation models (scaler rows and centres) have a handful of rows
 per model; they are read once on the driver and compiled into column
 expressions, so scoring a customer is a projection with no join or shuffle.
-Exact silhouette needs every pair distance; it is computed blockwise: points
-are cut into blocks of bounded size, each task takes one pair of blocks,
-computes their distance matrix in numpy and emits only per-point, per-cluster
-sums.  No pair is ever written as a row.
+Exact silhouette needs every pair distance; all labelings of the same points
+share one pass over the distances, and no pair is ever written as a row.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlens.session import ship_code
 from orderlens.operators.encoding import RFM_CLUSTER_INPUTS_SQL
+from orderlens.operators.pairwise import against_all, distances
+from orderlens.operators.ranks import percentiles, quantiles
 from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
 
 PROFILE_METRICS = ["recency", "frequency", "monetary", "avg_order_value", "avg_profit",
@@ -34,24 +29,31 @@ def cluster_prep(rfm: DataFrame, stats_path: str | None = None) -> DataFrame:
     population std of the clipped values (0 when that std is 0).  With
     ``stats_path`` the fitted bounds and scaling (one row per feature, the
     layout of stored scaler statistics) are written there for scoring."""
-    # The customer table is read three times (bounds, moments, output): keep it.
-    raw = raw_cluster_features(rfm).persist(StorageLevel.MEMORY_AND_DISK)
-    # Both statistics are single-row aggregates: ten numbers reach the driver.
-    b = raw.agg(*[F.percentile(c, F.array(F.lit(0.01), F.lit(0.99))).alias(c)
-                  for c in CLUSTER_FEATURES]).first().asDict()
-    clipped = raw.select("customer_id", *[F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1])).alias(c)
-                                          for c in CLUSTER_FEATURES])
-    mo = clipped.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c)
-                       for c in CLUSTER_FEATURES]).first().asDict()
-    scaled = [F.lit(0.0) if not mo[c]["s"] else (F.col(c) - F.lit(mo[c]["m"])) / F.lit(mo[c]["s"])
-              for c in CLUSTER_FEATURES]
+    raw = raw_cluster_features(rfm)
+    b = percentiles(raw, CLUSTER_FEATURES, [0.01, 0.99])
+    clipped = [F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1])) for c in CLUSTER_FEATURES]
+    # A single-row aggregate: ten numbers reach the driver.
+    mo = raw.agg(*[F.struct(F.avg(x).alias("m"), F.stddev_pop(x).alias("s")).alias(c)
+                   for c, x in zip(CLUSTER_FEATURES, clipped)]).first()
+    stats = rfm.sparkSession.createDataFrame(
+        [(i, c, *map(_number, (*b[c], mo[c]["m"], mo[c]["s"] or 0.0))) for i, c in enumerate(CLUSTER_FEATURES)],
+        "position int, feature string, lower double, upper double, center double, scale double")
     if stats_path:
-        rfm.sparkSession.createDataFrame(
-            [(i, c, float(b[c][0]), float(b[c][1]), float(mo[c]["m"]), float(mo[c]["s"] or 0.0))
-             for i, c in enumerate(CLUSTER_FEATURES)],
-            "position int, feature string, lower double, upper double, center double, scale double") \
-            .write.mode("overwrite").parquet(stats_path)
-    return clipped.select("customer_id", F.array(*scaled).alias("features"))
+        stats.write.mode("overwrite").parquet(stats_path)
+    return scaled_features(rfm, stats)
+
+
+def _number(x) -> float | None:
+    return None if x is None else float(x)
+
+
+def scaled_features(rfm: DataFrame, stats: DataFrame) -> DataFrame:
+    """(customer_id, features) under stored bounds and scaling."""
+    # One row per feature.
+    scaled = [F.when(F.lit(s["scale"]) == 0, 0.0).otherwise(
+        (F.least(F.greatest(F.col(s["feature"]), F.lit(s["lower"])), F.lit(s["upper"])) - F.lit(s["center"])) / F.lit(s["scale"]))
+        for s in stats.orderBy("position").collect()]
+    return raw_cluster_features(rfm).select("customer_id", F.array(*scaled).alias("features"))
 
 
 def load_models(scaler_stats: DataFrame, centers: DataFrame) -> dict:
@@ -105,67 +107,80 @@ def cluster_assign(rfm: DataFrame, scaler_stats: DataFrame, centers: DataFrame,
 
 # ---------------------------------------------------------------- validity
 
-def exact_silhouette(points: DataFrame, group: str = "model_id", key: str = "customer_id",
-                     block_size: int = 1024) -> DataFrame:
-    """Exact Euclidean silhouette per ``group`` of (key, cluster, features).
-
-    Points of each group are hashed into B = ceil(n / block_size) blocks.  Each
-    (left block, right block) pair is one task that computes the block's
-    distance matrix and emits, per left point, the distance sums and counts
-    to each right cluster.  Work is O(n^2 d) as the exact definition needs;
-    memory per task is O(block_size^2)."""
-    # One count per group (a stored model or a clustering run): a few rows.
-    sizes = {r[0]: r[1] for r in points.groupBy(group).count().collect()}
-    blocks = {g: max(1, math.ceil(n / block_size)) for g, n in sizes.items()}
-    nb = F.coalesce(F.create_map(*[x for g, b in blocks.items() for x in (F.lit(g), F.lit(b))])[F.col(group)]
-                    if blocks else F.lit(1), F.lit(1))
-    pts = points.select(group, key, "cluster", "features", nb.cast("int").alias("_nb")) \
-                .withColumn("_b", F.pmod(F.xxhash64(key), F.col("_nb")).cast("int"))
-    left = pts.select(group, key, "cluster", "features", F.col("_b").alias("bi"),
-                      F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bj"))
-    right = pts.select(F.col(group).alias("_rg"), F.col("cluster").alias("rc"), F.col("features").alias("rf"),
-                       F.col("_b").alias("bj"),
-                       F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("bi"))
-    out_schema = T.StructType([
-        T.StructField(group, T.StringType()), T.StructField(key, T.StringType()),
-        T.StructField("cluster", T.IntegerType()), T.StructField("other", T.IntegerType()),
-        T.StructField("dsum", T.DoubleType()), T.StructField("cnt", T.LongType())])
-
-    def block_pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if lp.empty or rp.empty:
-            return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-        a = np.stack(lp["features"].to_numpy()).astype(np.float64)
-        b = np.stack(rp["rf"].to_numpy()).astype(np.float64)
-        d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-        rc = rp["rc"].to_numpy()
-        frames = []
-        for c in np.unique(rc):
-            mask = rc == c
-            frames.append(pd.DataFrame({
-                group: lp[group].to_numpy(), key: lp[key].to_numpy(),
-                "cluster": lp["cluster"].to_numpy().astype(np.int32),
-                "other": np.int32(c), "dsum": d[:, mask].sum(axis=1),
-                "cnt": np.int64(mask.sum())}))
-        return pd.concat(frames, ignore_index=True)
-
-    ship_code(points.sparkSession)
-    sums = left.groupBy(group, "bi", "bj").cogroup(right.groupBy("_rg", "bi", "bj")) \
-               .applyInPandas(block_pair, out_schema)
-    per = sums.groupBy(group, key, "cluster", "other").agg(F.sum("dsum").alias("dsum"),
-                                                          F.sum("cnt").alias("cnt"))
-    own = F.col("other") == F.col("cluster")
-    point = per.groupBy(group, key, "cluster").agg(
-        F.max(F.when(own, F.col("cnt"))).alias("own_n"),
-        F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
-        F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
-        F.when(F.greatest(a, F.col("b")) > 0, (F.col("b") - a) / F.greatest(a, F.col("b"))).otherwise(0.0))
-    per_point = point.withColumn("s", s)
-    return per_point.groupBy(group).agg(
-        F.countDistinct("cluster").cast("int").alias("n_clusters"),
-        F.avg("s").alias("_s")).select(
-            group, F.when(F.col("n_clusters") >= 2, F.col("_s")).alias("silhouette"), "n_clusters")
+class _Silhouettes:
+    """Silhouettes of a block of points under several labelings at once:
+    distances times cluster membership are the sums of distances by cluster."""
+
+    def __init__(self, block: pd.DataFrame, key: str, sizes: dict[str, dict[int, dict[int, int]]]) -> None:
+        self.ids, self.space = block[key], block["space"].iloc[0]
+        self.sizes = sizes[self.space]
+        self.column = {(run, c): i for i, (run, c) in enumerate((run, c) for run in self.sizes for c in self.sizes[run])}
+        self.features, self.labels = np.stack(block["features"]), self._labels(block)
+        self.sums = np.zeros((len(block), len(self.column)))
+
+    def _labels(self, points: pd.DataFrame) -> np.ndarray:
+        """Column of each point's cluster per labeling, -1 where it has none."""
+        return np.array([[self.column.get((run, None if c is None or c != c else int(c)), -1) for run, c in enumerate(labels)]
+                         for labels in points["labels"]])
+
+    def add(self, others: pd.DataFrame) -> None:
+        member = np.zeros((len(others), len(self.column) + 1))
+        np.put_along_axis(member, self._labels(others), 1.0, axis=1)
+        self.sums += distances(self.features, np.stack(others["features"])) @ member[:, :-1]
+
+    def finish(self) -> pd.DataFrame:
+        out = []
+        for run, sizes in self.sizes.items():
+            columns = [self.column[run, c] for c in sizes]
+            n, own = np.array(list(sizes.values())), self.labels[:, run]
+            inside = own >= 0
+            own = own[inside] - columns[0]
+            sums, rows = self.sums[inside][:, columns], np.arange(inside.sum())
+            a = sums[rows, own] / np.maximum(n[own] - 1, 1)
+            mean = sums / n
+            mean[rows, own] = np.inf
+            b = mean.min(axis=1, initial=np.inf)
+            larger = np.maximum(a, b)
+            s = np.where((n[own] > 1) & (larger > 0) & np.isfinite(b), (b - a) / np.where(larger > 0, larger, 1), 0.0)
+            out.append(pd.DataFrame({"space": self.space, "run": run, "s": s.sum(), "n": len(s)}, index=[0]))
+        return pd.concat(out, ignore_index=True)
+
+
+def _silhouettes(points: DataFrame, key: str) -> DataFrame:
+    """(space, run, silhouette, n_clusters) for points with features and an
+    array of labels, one per run; points without a label don't count in it."""
+    # One row per cluster of each labeling.
+    clusters = points.select("space", F.posexplode("labels").alias("run", "cluster")).where("cluster is not null") \
+        .groupBy("space", "run", "cluster").count().orderBy("space", "run", "cluster").collect()
+    sizes: dict = {}
+    for space, run, cluster, n in clusters:
+        sizes.setdefault(space, {}).setdefault(run, {})[cluster] = n
+    labelled = points.where(F.exists("labels", lambda c: c.isNotNull()))
+    sums = against_all(labelled, lambda block: _Silhouettes(block, key, sizes), "space string, run int, s double, n long", key, by="space")
+    counts = points.sparkSession.createDataFrame([(space, run, len(c)) for space, runs in sizes.items() for run, c in runs.items()],
+                                                 "space string, run int, n_clusters int")
+    return counts.join(sums.groupBy("space", "run").agg((F.sum("s") / F.sum("n")).alias("s")), ["space", "run"]).select(
+        "space", "run", F.when(F.col("n_clusters") >= 2, F.col("s")).alias("silhouette"), "n_clusters")
+
+
+def exact_silhouette(points: DataFrame, group: str = "model_id", key: str = "customer_id") -> DataFrame:
+    """Exact Euclidean silhouette per ``group`` of (key, cluster, features),
+    where every group has features of its own."""
+    return _silhouettes(points.select(F.col(group).alias("space"), key, "features", F.array("cluster").alias("labels")), key) \
+        .select(F.col("space").alias(group), "silhouette", "n_clusters")
+
+
+def shared_silhouette(labels: DataFrame, features: DataFrame, group: str = "run", key: str = "customer_id") -> DataFrame:
+    """The same for many labelings (group, key, cluster) of the same points
+    (key, features): all of them share one pass over the distances."""
+    # One row per labeling.
+    runs = [r[0] for r in labels.select(group).distinct().orderBy(group).collect()]
+    by_run = F.map_from_entries(F.collect_list(F.struct(group, "cluster")))
+    points = labels.groupBy(key).agg(by_run.alias("of")).join(features, key).select(
+        F.lit("").alias("space"), key, "features",
+        F.array(*[F.try_element_at("of", F.lit(r)).cast("int") for r in runs]).cast("array<int>").alias("labels"))
+    named = F.get(F.array(*map(F.lit, runs)).cast("array<string>"), F.col("run"))
+    return _silhouettes(points, key).select(named.alias(group), "silhouette", "n_clusters")
 
 
 def _centroids(points: DataFrame, group: str, dim: int) -> DataFrame:
@@ -225,8 +240,10 @@ def cluster_profile(assigned: DataFrame, rfm: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x"))
         for m in PROFILE_METRICS])).alias("v")).select("model_id", "cluster", "v.*")
     agg = long.groupBy("model_id", "cluster", "metric").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), F.percentile("x", 0.5).alias("median"),
-        F.stddev_samp("x").alias("std"))
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"))
+    keys = ["model_id", "cluster", "metric"]
+    agg = agg.join(quantiles(long, keys, "x", [0.5]), keys, "left").select(
+        *keys, "n", "mean", F.col("q")[0].alias("median"), "std")
     totals = assigned.groupBy("model_id").agg(F.count("*").alias("_total"))
     return agg.join(totals, "model_id").withColumn("share", F.col("n") / F.col("_total")).drop("_total")
 
@@ -322,8 +339,7 @@ def actionable_model_choice(assigned: DataFrame, silhouette: DataFrame, min_k: i
 def cluster_monetary_summary(assigned: DataFrame, rfm: DataFrame) -> DataFrame:
     j = assigned.select("model_id", "customer_id", "cluster").join(rfm.select("customer_id", "monetary"),
                                                                     "customer_id")
-    q = j.groupBy("model_id", "cluster").agg(
-        F.percentile("monetary", F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])).alias("q"))
+    q = quantiles(j, ["model_id", "cluster"], "monetary", [0.0, 0.25, 0.5, 0.75, 1.0])
     return q.select("model_id", "cluster", F.col("q")[0].alias("minimum"), F.col("q")[1].alias("q1"),
                     F.col("q")[2].alias("median"), F.col("q")[3].alias("q3"),
                     F.col("q")[4].alias("maximum"))

@@ -5,15 +5,18 @@ collected).  They compose the readers, cleaning rules and operators.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import (clustering, encoding, eda, evaluation, features, forecast_eval, forecasting, rfm,
                                  segments, series)
-from orderlens.session import scratch_path
+from orderlens.session import ensure_checkpoint_dir, input_digest, read_records, scratch_path, write_record
 from orderlens.sources import cleaning
 from orderlens.sources.tables import (read_forecast_log, read_model_predictions, read_order_lines,
-                                      read_table)
+                                      read_table, table_path)
 
 
 # ------------------------------------------------------------------ inputs
@@ -439,8 +442,7 @@ def kmeans_pca_segments(spark, data_dir, k: int = 5):
 
 # ------------------------------------------------------------------ supervised jobs
 
-# Saved-model folders of jobs already run in this process, by (job, input folder),
-# so that queries that only read a saved model do not retrain it.
+# Output folders of the jobs run in this process, by (job, input folder).
 _SAVED: dict[tuple[str, str], str] = {}
 
 
@@ -451,35 +453,40 @@ def _job_dir(spark, job: str, data_dir: str) -> str:
     return _SAVED[key]
 
 
-# Output folders of finished model jobs.
-_TRAINED: set[str] = set()
+def _finished(spark, job: str, data_dir: str) -> str:
+    """Folder of records that name the outputs of finished runs of a model job
+    over these input files, for this and later sessions."""
+    return f"{ensure_checkpoint_dir(spark)}/finished/{job}-{input_digest(spark, table_path(data_dir, 'order_lines'))}"
+
+
+def _run_model_job(spark, job: str, data_dir: str, run) -> DataFrame:
+    """Run a job with a fresh output folder and note that it has finished."""
+    out = scratch_path(spark, job)
+    result = run(out)
+    write_record(spark, f"{_finished(spark, job, data_dir)}/{uuid.uuid4().hex}", {"path": out, "at": time.time()})
+    return result
 
 
 def profitability_classifier_job(spark, data_dir):
     from orderlens.plans import ml_jobs
-    out = _job_dir(spark, "profitability_classifier", data_dir)
-    comparison = ml_jobs.profitability_classifier_job(classifier_features(spark, data_dir), out,
-                                                      read_table(spark, data_dir, "metric_targets"))
-    _TRAINED.add(out)
-    return comparison
+    return _run_model_job(spark, "profitability_classifier", data_dir, lambda out: ml_jobs.profitability_classifier_job(
+        classifier_features(spark, data_dir), out, read_table(spark, data_dir, "metric_targets")))
 
 
 def profit_regressor_job(spark, data_dir):
     from orderlens.plans import ml_jobs
-    out = _job_dir(spark, "profit_regressor", data_dir)
-    comparison = ml_jobs.profit_regressor_job(regressor_features(spark, data_dir), out,
-                                              read_table(spark, data_dir, "metric_targets"))
-    _TRAINED.add(out)
-    return comparison
+    return _run_model_job(spark, "profit_regressor", data_dir, lambda out: ml_jobs.profit_regressor_job(
+        regressor_features(spark, data_dir), out, read_table(spark, data_dir, "metric_targets")))
 
 
 def _trained(spark, data_dir, job: str) -> str:
-    """Output folder of a model job, training it once per application."""
-    out = _job_dir(spark, job, data_dir)
-    if out not in _TRAINED:
-        {"profitability_classifier": profitability_classifier_job,
-         "profit_regressor": profit_regressor_job}[job](spark, data_dir)
-    return out
+    """Outputs of the latest finished run of a model job; runs it if there is none."""
+    records = read_records(spark, f"{_finished(spark, job, data_dir)}/*")
+    if not records:
+        {"profitability_classifier": profitability_classifier_job, "profit_regressor": profit_regressor_job,
+         "customer_segmenter": customer_segmenter_job}[job](spark, data_dir)
+        records = read_records(spark, f"{_finished(spark, job, data_dir)}/*")
+    return max(records, key=lambda r: r["at"])["path"]
 
 
 def feature_importance(spark, data_dir):
@@ -544,7 +551,20 @@ def sales_forecast_job_v2(spark, data_dir):
 
 def customer_segmenter_job(spark, data_dir):
     from orderlens.plans import jobs
-    return jobs.customer_segmenter_job(rfm_features(spark, data_dir),
-                                       _job_dir(spark, "customer_segmenter", data_dir),
-                                       read_table(spark, data_dir, "segment_playbook"),
-                                       read_table(spark, data_dir, "metric_targets"))
+    return _run_model_job(spark, "customer_segmenter", data_dir, lambda out: jobs.customer_segmenter_job(
+        rfm_features(spark, data_dir), out, read_table(spark, data_dir, "segment_playbook"),
+        read_table(spark, data_dir, "metric_targets")))
+
+
+def score_customers_batch(spark, data_dir):
+    """Put customers into the segments of the saved model and write them."""
+    from orderlens.plans import jobs
+    model, out = f"{_trained(spark, data_dir, 'customer_segmenter')}/model", scratch_path(spark, "scored-customers")
+    jobs.score_customers(rfm_features(spark, data_dir), model).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def marketing_segments_job(spark, data_dir):
+    from orderlens.plans import jobs
+    return jobs.marketing_segments_job(rfm_features(spark, data_dir), scratch_path(spark, "marketing-segments"),
+                                       read_table(spark, data_dir, "segment_playbook"))

@@ -10,7 +10,7 @@ pick the winner.
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from orderlens.functions import seriesmath as sm
 from orderlens.operators import clustering, evaluation, forecasting, segments, series
 from orderlens.operators.supervised import parallel_map
-from orderlens.session import cut_lineage, ship_code, write_record
+from orderlens.session import cut_lineage, ship_code
 
 H = 6
 Z80 = 1.2815515655446004  # two-sided 80% normal quantile
@@ -197,15 +197,45 @@ def sales_forecast_job_v2(panel: DataFrame, out_dir: str, h: int = H) -> DataFra
 
 # ---------------------------------------------------------------- segmentation job
 
-def _validity(labels: DataFrame) -> DataFrame:
+def _validity(labels: DataFrame, prep: DataFrame) -> DataFrame:
     """Silhouette, Davies-Bouldin and Calinski-Harabasz per candidate ``run``
-    over its non-noise members."""
-    pts = labels.filter(F.col("cluster") >= 0)
-    sil = segments.exact_silhouette(pts, group="run")
-    db = segments.davies_bouldin(pts, group="run", dim=clustering.DIM)
-    ch = segments.calinski_harabasz(pts, group="run", dim=clustering.DIM)
+    over its non-noise members, and the smallest cluster's share of them."""
+    members = labels.filter(F.col("cluster") >= 0)
+    points = members.join(prep, "customer_id")
+    sil = segments.shared_silhouette(members, prep)
+    db = segments.davies_bouldin(points, group="run", dim=clustering.DIM)
+    ch = segments.calinski_harabasz(points, group="run", dim=clustering.DIM)
     noise = labels.groupBy("run").agg(F.sum((F.col("cluster") < 0).cast("bigint")).alias("n_noise"))
-    return sil.join(db, "run", "left").join(ch, "run", "left").join(noise, "run", "left")
+    smallest = members.groupBy("run", "cluster").count().groupBy("run").agg(
+        (F.min("count") / F.sum("count")).alias("smallest_share"))
+    return reduce(lambda x, y: x.join(y, "run", "left"), (sil, db, ch, noise, smallest))
+
+
+def _kmeans_candidate(prep: DataFrame, k: int) -> tuple[str, DataFrame, dict]:
+    model, data = clustering.kmeans_fit(prep, k)
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    return f"kmeans-k{k}", clustering.assign_to_centres(data, centres), {"kind": "centres", "centres": centres}
+
+
+def _finish_segments(rfm: DataFrame, prep: DataFrame, labels: DataFrame, run: str, model: dict, names, out_dir: str) -> DataFrame:
+    """Profile and name the clusters of the chosen ``run``, save its model with
+    the names, and return (model_id, customer_id, cluster, segment_name)."""
+    spark = rfm.sparkSession
+    assigned = labels.filter(F.col("run") == run).select(F.col("run").alias("model_id"), "customer_id", F.col("cluster").cast("int"))
+    segments.cluster_profile(assigned.filter(F.col("cluster") >= 0), rfm).write.mode("overwrite").parquet(os.path.join(out_dir, "profiles"))
+    named = names(spark.read.parquet(os.path.join(out_dir, "profiles"))).select("model_id", "cluster", "segment_name")
+    named.write.mode("overwrite").parquet(os.path.join(out_dir, "model", "names"))
+    core = labels.filter((F.col("run") == run) & F.col("is_core")).join(prep, "customer_id") if model["kind"] == "density" else None
+    clustering.save_model(model, core, os.path.join(out_dir, "model"), spark)
+    # One row per cluster.
+    return assigned.join(F.broadcast(spark.read.parquet(os.path.join(out_dir, "model", "names"))), ["model_id", "cluster"], "left")
+
+
+def _recommend(assigned: DataFrame, playbook: DataFrame, out_dir: str) -> DataFrame:
+    path = os.path.join(out_dir, "recommendations")
+    segments.segment_recommendations(segments.segment_shares(assigned.na.fill({"segment_name": "Noise"})), playbook) \
+        .write.mode("overwrite").parquet(path)
+    return assigned.sparkSession.read.parquet(path)
 
 
 def customer_segmenter_job(rfm: DataFrame, out_dir: str, playbook: DataFrame | None = None,
@@ -213,68 +243,79 @@ def customer_segmenter_job(rfm: DataFrame, out_dir: str, playbook: DataFrame | N
     """Prepare the RFM features, cluster them with k-means (k = 3..8), the
     density grid, divisive k-means and a Gaussian mixture, keep the candidate
     with the highest silhouette among those with 2 to 10 clusters, then
-    profile and name its segments.  Returns one row per customer."""
+    profile and name its segments and save its model for ``score_customers``.
+    Returns one row per customer."""
     spark = rfm.sparkSession
     rfm = cut_lineage(rfm)
-    prep = cut_lineage(segments.cluster_prep(rfm, stats_path=os.path.join(out_dir, "scaler")))
-
-    def kmeans_run(k):
-        model, data = clustering.kmeans_fit(prep, k)
-        model.write().overwrite().save(os.path.join(out_dir, "candidates", f"kmeans-k{k}"))
-        lab = clustering.assign_to_centres(data, [list(c) for c in model.clusterCenters()])
-        return lab.select(F.lit(f"kmeans-k{k}").alias("run"), "customer_id", "cluster", "features")
+    prep = cut_lineage(segments.cluster_prep(rfm, stats_path=os.path.join(out_dir, "model", "scaler")))
 
-    def dbscan_run(_):
-        best_db = clustering.dbscan_grid(prep).filter("chosen").first()
-        if best_db is None:
+    def density(_):
+        best = clustering.dbscan_grid(prep).filter("chosen").first()
+        if best is None:
             return None
-        d = clustering.dbscan_segments(prep, best_db["eps"], best_db["min_samples"])
-        return d.join(prep, "customer_id").select(
-            F.lit(f"dbscan-eps{best_db['eps']}-m{best_db['min_samples']}").alias("run"),
-            "customer_id", "cluster", "features")
+        return f"dbscan-eps{best['eps']}-m{best['min_samples']}", clustering.dbscan_segments(prep, best["eps"], best["min_samples"]), \
+            {"kind": "density", "radius": best["eps"]}
 
-    def bisecting_run(k):
-        return clustering.bisecting_segments(prep, k).join(prep, "customer_id") \
-            .select(F.lit(f"bisecting-k{k}").alias("run"), "customer_id", "cluster", "features")
+    def bisecting(k):
+        splits = clustering.bisecting_splits(prep, k)
+        return f"bisecting-k{k}", clustering.apply_splits(prep, splits), {"kind": "splits", "splits": splits}
 
-    def gmm_run(k):
-        return clustering.gmm_segments(prep, k).join(prep, "customer_id") \
-            .select(F.lit(f"gmm-k{k}").alias("run"), "customer_id", "cluster", "features")
+    def mixture(k):
+        data = clustering.packed(clustering.vectors(prep))
+        fitted = clustering.gmm_fit(data, k)
+        return f"gmm-k{k}", fitted.transform(data).withColumnRenamed("prediction", "cluster"), {"kind": "mixture", "fitted": fitted}
 
     # Every candidate is an independent fit; they are submitted together.
-    tasks = [(kmeans_run, k) for k in range(3, 9)] + [(dbscan_run, None)] \
-        + [(fn, k) for k in (4, 5) for fn in (bisecting_run, gmm_run)]
-    runs = [r for r in parallel_map(lambda t: t[0](t[1]), tasks, parallelism=4) if r is not None]
-    labels = cut_lineage(reduce(DataFrame.unionByName, runs))
-    comparison = cut_lineage(_validity(labels))
-    eligible = comparison.filter((F.col("n_clusters") >= 2) & (F.col("n_clusters") <= 10)
-                                 & F.col("silhouette").isNotNull())
+    tasks = [(density, None)] + [(partial(_kmeans_candidate, prep), k) for k in range(3, 9)] + [(fn, k) for k in (4, 5) for fn in (bisecting, mixture)]
+    found = [r for r in parallel_map(lambda t: t[0](t[1]), tasks, parallelism=4) if r is not None]
+    labels = cut_lineage(reduce(DataFrame.unionByName, (rows.select(
+        F.lit(run).alias("run"), "customer_id", F.col("cluster").cast("int").alias("cluster"),
+        (F.col("is_core") if "is_core" in rows.columns else F.lit(None).cast("boolean")).alias("is_core")) for run, rows, _ in found)))
+    comparison = cut_lineage(_validity(labels, prep))
     comparison.write.mode("overwrite").parquet(os.path.join(out_dir, "comparison"))
-    best = eligible.orderBy(F.col("silhouette").desc(), "run").first()
-    chosen = labels.filter(F.col("run") == best["run"])
-    assigned = chosen.select(F.col("run").alias("model_id"), "customer_id", "cluster")
-    members = assigned.filter(F.col("cluster") >= 0)
-    profile = segments.cluster_profile(members, rfm)
-    profile.write.mode("overwrite").parquet(os.path.join(out_dir, "profiles"))
-    names = segments.segment_names_v1(spark.read.parquet(os.path.join(out_dir, "profiles")))
-    # One row per cluster (at most ten): a bounded broadcast.
-    table = assigned.join(F.broadcast(names.select("model_id", "cluster", "segment_name")),
-                          ["model_id", "cluster"], "left") \
-                    .select("customer_id", F.col("cluster").cast("int"), "segment_name")
-    table.write.mode("overwrite").parquet(os.path.join(out_dir, "segments"))
-    if best["run"].startswith("kmeans"):
-        write_record(spark, os.path.join(out_dir, "chosen_model"),
-                     {"run": best["run"], "path": os.path.join(out_dir, "candidates", best["run"])})
-    centres = chosen.filter(F.col("cluster") >= 0).groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("features")[i]) for i in range(clustering.DIM)]).alias("center"))
-    centres.join(names.select("cluster", "segment_name"), "cluster", "left") \
-           .withColumn("model_id", F.lit(best["run"])) \
-           .write.mode("overwrite").parquet(os.path.join(out_dir, "centers"))
+    best = comparison.filter(F.col("n_clusters").between(2, 10) & F.col("silhouette").isNotNull()) \
+        .orderBy(F.col("silhouette").desc(), "run").first()
+    model = {run: model for run, _, model in found}[best["run"]]
+    assigned = _finish_segments(rfm, prep, labels, best["run"], model, segments.segment_names_v1, out_dir)
+    assigned.select("customer_id", "cluster", "segment_name").write.mode("overwrite").parquet(os.path.join(out_dir, "segments"))
     if playbook is not None:
-        segments.segment_recommendations(segments.segment_shares(
-            assigned.join(names.select("model_id", "cluster", "segment_name"), ["model_id", "cluster"], "left")
-            .na.fill({"segment_name": "Noise"})), playbook) \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, "recommendations"))
+        _recommend(assigned, playbook, out_dir)
     evaluation.check_targets(spark, targets, "customer_segmenter", {"silhouette": best["silhouette"]}) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "target_check"))
     return spark.read.parquet(os.path.join(out_dir, "segments"))
+
+
+def score_customers(rfm: DataFrame, model_dir: str) -> DataFrame:
+    """(customer_id, cluster, segment_name) under the model that a segmentation
+    job saved, with its bounds and scaling; nothing is fitted."""
+    read = rfm.sparkSession.read.parquet
+    clusters = clustering.apply_model(segments.scaled_features(rfm, read(f"{model_dir}/scaler")), model_dir)
+    # One row per cluster.
+    names = F.broadcast(read(f"{model_dir}/names").select("cluster", "segment_name"))
+    return clusters.withColumn("cluster", F.col("cluster").cast("int")).join(names, "cluster", "left") \
+        .select("customer_id", "cluster", "segment_name")
+
+
+def marketing_segments_job(rfm: DataFrame, out_dir: str, playbook: DataFrame, min_silhouette: float = 0.25,
+                           min_share: float = 0.05) -> DataFrame:
+    """Four or five customer segments that marketing can use.  K-means with five
+    clusters is taken if it separates them well enough and none is too small,
+    else that with four, else the better separated.  Writes the comparison,
+    the profiles, the model, and the playbook's advice per segment."""
+    spark = rfm.sparkSession
+    rfm = cut_lineage(rfm)
+    prep = cut_lineage(segments.cluster_prep(rfm, stats_path=os.path.join(out_dir, "model", "scaler")))
+    found = parallel_map(partial(_kmeans_candidate, prep), (4, 5))
+    labels = cut_lineage(reduce(DataFrame.unionByName, (rows.select(F.lit(run).alias("run"), "customer_id", "cluster") for run, rows, _ in found)))
+    usable = (F.col("silhouette") >= min_silhouette) & (F.col("smallest_share") >= min_share)
+    comparison = cut_lineage(_validity(labels, prep).withColumn("usable", F.coalesce(usable, F.lit(False))))
+    comparison.write.mode("overwrite").parquet(os.path.join(out_dir, "comparison"))
+    best = comparison.orderBy(F.desc("usable"), F.when(F.col("usable"), F.col("n_clusters")).desc(), F.col("silhouette").desc_nulls_last(), "run").first()
+    model = {run: model for run, _, model in found}[best["run"]]
+    assigned = _finish_segments(rfm, prep, labels, best["run"], model, segments.segment_names_v2, out_dir)
+    # One row per segment.
+    advice = F.broadcast(_recommend(assigned, playbook, out_dir).select("segment_name", "priority", "contact_frequency"))
+    assigned.join(advice, "segment_name", "left").join(rfm.select("customer_id", "recency", "frequency", "monetary"), "customer_id").select(
+        "customer_id", "cluster", "segment_name", "recency", "frequency", "monetary", "priority", "contact_frequency") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "segments"))
+    return spark.read.parquet(os.path.join(out_dir, "segments"))

@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "orderlens",
@@ -76,6 +77,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def input_digest(spark: SparkSession, path: str) -> str:
+    """Short digest of the names, sizes and times of the files under ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
+    return f"{row[0]:x}-{row[1] % 2**64:016x}"
+
+
 _SHIPPED: set[str] = set()
 
 
