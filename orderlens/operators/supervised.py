@@ -9,7 +9,10 @@ out-of-fold prediction table.
 
 from __future__ import annotations
 
+import json
+import math
 import random
+import statistics
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,7 +21,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.evaluation import _class_counts, _prf, auc_from_counts, score_counts
@@ -33,7 +36,7 @@ REG_NUMERIC = ["postal_code", "quantity", "discount", "ship_days", "order_month"
 SEED = 42
 # Independent fits (folds, search settings) submitted to the cluster at once,
 # as Spark ML's CrossValidator does with its ``parallelism`` parameter.
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 def parallel_map(fn, items, parallelism: int = PARALLELISM) -> list:
@@ -70,6 +73,12 @@ def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_
     return stages
 
 
+def packed(data: DataFrame, rows: int = 50_000) -> DataFrame:
+    """Written rows in as few partitions as hold ``rows`` each: fits start a job
+    per level of every tree, whose cost is that of its tasks."""
+    return cut_lineage(data.coalesce(max(1, math.ceil(data.count() / rows))))
+
+
 def prepare_folds(data: DataFrame, numeric: list[str], folds: list[int],
                   weigh=lambda train: train) -> dict[int, tuple[DataFrame, DataFrame]]:
     """Training and held-out rows of each fold with their ``features``, which
@@ -77,19 +86,44 @@ def prepare_folds(data: DataFrame, numeric: list[str], folds: list[int],
     def prepare(k):
         train, hold = weigh(data.filter(F.col("fold") != k)), data.filter(F.col("fold") == k)
         model = Pipeline(stages=preprocessing(numeric)).fit(train)
-        return tuple(cut_lineage(model.transform(part).select(
+        return tuple(packed(model.transform(part).select(
             *(c for c in ("row_id", "label", "w") if c in part.columns), "features")) for part in (train, hold))
     return dict(zip(folds, parallel_map(prepare, folds)))
 
 
-def search(settings: list, estimator_for, prepared: dict[int, tuple[DataFrame, DataFrame]], score) -> list[float]:
-    """Mean of ``score`` over the held-out rows of all folds, for each setting."""
+def search(settings: list[dict], fit_for, prepared: dict[int, tuple[DataFrame, DataFrame]], score, score_lengths=None) -> list[list[float]]:
+    """Score over the held-out rows of every fold, for each setting.
+
+    A boosted model's first trees are the same however many follow.  With
+    ``score_lengths`` (model, rows, lengths), settings that differ only in
+    ``maxIter`` are therefore scored from the longest of them."""
+    alike: dict = {}
+    for i, params in enumerate(settings):
+        rest = {k: v for k, v in params.items() if k != "maxIter"} if score_lengths else params
+        alike.setdefault(str(sorted(rest.items())), []).append(i)
+
     def trial(pair):
-        setting, (train, hold) = pair
-        return score(estimator_for(setting).fit(train).transform(hold))
-    scores = parallel_map(trial, [(s, fold) for s in settings for fold in prepared.values()])
-    n = len(prepared)
-    return [sum(scores[i:i + n]) / n for i in range(0, len(scores), n)]
+        group, (train, hold) = pair
+        if not score_lengths:
+            return [score(fit_for(settings[group[0]]).fit(train).transform(hold))]
+        lengths = [settings[i]["maxIter"] for i in group]
+        return score_lengths(fit_for(settings[group[lengths.index(max(lengths))]]).fit(train), hold, lengths)
+
+    pairs = [(group, fold) for group in alike.values() for fold in prepared.values()]
+    scores: list[list[float]] = [[] for _ in settings]
+    for (group, _), found in zip(pairs, parallel_map(trial, pairs)):
+        for i, value in zip(group, found):
+            scores[i].append(value)
+    return scores
+
+
+def trials(spark: SparkSession, model: str, settings: list[dict], scores: list[list[float]], highest: bool) -> tuple[DataFrame, dict]:
+    """Table of all settings tried, and the best one (the earlier on ties)."""
+    means = [statistics.fmean(s) for s in scores]
+    best = means.index((max if highest else min)(means)) if means else None
+    rows = [(i + 1, model, json.dumps(p, sort_keys=True), means[i], statistics.pstdev(scores[i]), i == best) for i, p in enumerate(settings)]
+    table = spark.createDataFrame(rows, "setting int, model string, parameters string, score_mean double, score_std double, is_best boolean")
+    return table, settings[best] if means else {}
 
 
 # ---------------------------------------------------------------- classification
@@ -99,7 +133,7 @@ def classifier(name: str, params: dict | None = None):
     if name == "logistic":
         return LogisticRegression(labelCol="label", weightCol="w", maxIter=200, **params)
     if name == "random_forest":
-        base = dict(numTrees=60, maxDepth=10, minInstancesPerNode=2)
+        base = dict(numTrees=60, maxDepth=10, minInstancesPerNode=2, maxMemoryInMB=1024)
         base.update(params)
         return RandomForestClassifier(labelCol="label", weightCol="w", seed=SEED, **base)
     if name == "gbt":
@@ -208,7 +242,7 @@ def regressor(name: str, params: dict | None = None, n_rows: int = 1):
         return LinearRegression(labelCol="label", regParam=params.get("alpha", 1.0) / max(n_rows, 1),
                                 elasticNetParam=0.0, standardization=False)
     if name == "random_forest":
-        base = dict(numTrees=60, maxDepth=10)
+        base = dict(numTrees=60, maxDepth=10, maxMemoryInMB=1024)
         base.update(params)
         return RandomForestRegressor(labelCol="label", seed=SEED, **base)
     if name == "gbt":
@@ -219,6 +253,7 @@ def regressor(name: str, params: dict | None = None, n_rows: int = 1):
 
 
 REG_SEARCH = {
+    "ridge": {"alpha": [0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]},
     "random_forest": {"numTrees": [40, 60, 100], "maxDepth": [6, 8, 10, 12],
                       "minInstancesPerNode": [1, 5, 10]},
     "gbt": {"maxIter": [30, 50, 80], "maxDepth": [3, 4, 5, 6], "stepSize": [0.05, 0.1, 0.2]},
@@ -238,6 +273,12 @@ def rmse(pred: DataFrame) -> float:
     return pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
 
 
+def rmse_by_length(model, rows: DataFrame, lengths: list[int]) -> list[float]:
+    """RMSE of a boosted regressor cut to its first trees, for each length."""
+    errors = model.evaluateEachIteration(rows, "squared")
+    return [math.sqrt(errors[n - 1]) for n in lengths]
+
+
 def oof_regression(data: DataFrame, pipeline_for, folds: list[int], with_train: bool = True,
                    prepared: dict[int, tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
     """Out-of-fold predictions; with ``prepared`` folds, of a bare model."""

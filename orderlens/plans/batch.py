@@ -495,6 +495,12 @@ def feature_importance(spark, data_dir):
                                       _trained(spark, data_dir, "profit_regressor"), spark)
 
 
+def tuning_results(spark, data_dir):
+    from orderlens.plans import ml_jobs
+    return ml_jobs.tuning_results(_trained(spark, data_dir, "profitability_classifier"),
+                                  _trained(spark, data_dir, "profit_regressor"), spark)
+
+
 def score_orders_batch(spark, data_dir):
     import os
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -52,8 +53,24 @@ def test_search_scores_every_setting_on_all_folds(spark):
     def score(pred):
         held.append(pred.agg(F.min(F.col("row_id") % 5)).first()[0])
         return float(held[-1])
-    assert supervised.search([1.0, 2.0], lambda a: supervised.regressor("ridge", {"alpha": a}), prepared, score) == [2.0, 2.0]
-    assert sorted(held) == sorted([0, 1, 2, 3, 4] * 2)
+    settings = [{"alpha": 1.0}, {"alpha": 2.0}]
+    scores = supervised.search(settings, lambda p: supervised.regressor("ridge", p), prepared, score)
+    assert scores == [[0, 1, 2, 3, 4]] * 2 and sorted(held) == sorted([0, 1, 2, 3, 4] * 2)
+    table, best = supervised.trials(spark, "ridge", settings, [[1.0, 3.0], [2.0, 0.0]], highest=False)
+    assert [(r.setting, r.score_mean, r.score_std, r.is_best) for r in table.orderBy("setting").collect()] == [(1, 2.0, 1.0, False), (2, 1.0, 1.0, True)]
+    assert best == settings[1]
+
+
+def test_boosted_settings_share_their_longest_fit(spark):
+    rows = _rows(spark).withColumn("label", F.col("label") + 10 * F.rand(1))
+    stages = Pipeline(stages=supervised.preprocessing(["quantity"], ["sub_category", "region"])).fit(rows)
+    prepared = {0: tuple(supervised.packed(stages.transform(rows.where(F.col("row_id") % 4 == 0 if hold else F.col("row_id") % 4 > 0)))
+                         for hold in (False, True))}
+    settings = [{"maxIter": n, "maxDepth": d, "stepSize": 0.3} for d in (2, 3) for n in (2, 6, 4)]
+    fit = lambda p: supervised.regressor("gbt", p)
+    shared = supervised.search(settings, fit, prepared, None, supervised.rmse_by_length)
+    alone = supervised.search(settings, fit, prepared, supervised.rmse)
+    assert [x for s in shared for x in s] == pytest.approx([x for s in alone for x in s])
 
 
 def test_each_family_has_twenty_settings():
@@ -73,7 +90,7 @@ def test_target_check(spark):
 def test_finished_jobs_are_not_trained_again(spark, monkeypatch):
     runs = []
     monkeypatch.setattr(ml_jobs, "profit_regressor_job", lambda table, out, targets: runs.append(out))
-    for name in ("regressor_features", "read_table"):
+    for name in ("regressor_features", "read_table", "input_digest"):
         monkeypatch.setattr(batch, name, lambda *_: None)
     batch.profit_regressor_job(spark, "made-up folder")
     assert batch._trained(spark, "made-up folder", "profit_regressor") == runs[0]
