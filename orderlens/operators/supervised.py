@@ -91,23 +91,26 @@ def prepare_folds(data: DataFrame, numeric: list[str], folds: list[int],
     return dict(zip(folds, parallel_map(prepare, folds)))
 
 
-def search(settings: list[dict], fit_for, prepared: dict[int, tuple[DataFrame, DataFrame]], score, score_lengths=None) -> list[list[float]]:
+#: Parameters that say how many trees a model has.
+LENGTHS = ("maxIter", "numTrees")
+
+
+def search(settings: list[dict], fit_for, prepared: dict[int, tuple[DataFrame, DataFrame]], score) -> list[list[float]]:
     """Score over the held-out rows of every fold, for each setting.
 
-    A boosted model's first trees are the same however many follow.  With
-    ``score_lengths`` (model, rows, lengths), settings that differ only in
-    ``maxIter`` are therefore scored from the longest of them."""
+    The first trees of a boosted model, and any trees of a forest, are a model
+    of their own.  Settings that differ only in the number of trees are
+    therefore all scored from one fit, the longest."""
     alike: dict = {}
     for i, params in enumerate(settings):
-        rest = {k: v for k, v in params.items() if k != "maxIter"} if score_lengths else params
-        alike.setdefault(str(sorted(rest.items())), []).append(i)
+        alike.setdefault(str(sorted((k, v) for k, v in params.items() if k not in LENGTHS)), []).append(i)
 
     def trial(pair):
         group, (train, hold) = pair
-        if not score_lengths:
-            return [score(fit_for(settings[group[0]]).fit(train).transform(hold))]
-        lengths = [settings[i]["maxIter"] for i in group]
-        return score_lengths(fit_for(settings[group[lengths.index(max(lengths))]]).fit(train), hold, lengths)
+        lengths = [next((settings[i][k] for k in LENGTHS if k in settings[i]), None) for i in group]
+        if None in lengths:
+            return [score(fit_for(settings[i]).fit(train).transform(hold)) for i in group]
+        return score_lengths(fit_for(settings[group[lengths.index(max(lengths))]]).fit(train), hold, lengths, score)
 
     pairs = [(group, fold) for group in alike.values() for fold in prepared.values()]
     scores: list[list[float]] = [[] for _ in settings]
@@ -117,6 +120,29 @@ def search(settings: list[dict], fit_for, prepared: dict[int, tuple[DataFrame, D
     return scores
 
 
+def score_lengths(model, rows: DataFrame, lengths: list[int], score) -> list[float]:
+    """Score of a tree model cut to its first trees, for each length."""
+    model = model.stages[-1] if isinstance(model, PipelineModel) else model
+    boosted, classes = hasattr(model, "evaluateEachIteration"), hasattr(model, "numClasses")
+    if boosted and not classes:
+        # Spark ML has the squared errors at hand.
+        return [math.sqrt(model.evaluateEachIteration(rows, "squared")[n - 1]) for n in lengths]
+    voted = rows.select("label", "features")
+    for i, tree in enumerate(model.trees):
+        tree.setPredictionCol(f"said_{i}")
+        if hasattr(tree, "numClasses"):
+            tree.setRawPredictionCol("").setProbabilityCol(f"share_{i}")
+        voted = tree.transform(voted)
+    vote = [vector_to_array(f"share_{i}")[1] if f"share_{i}" in voted.columns else F.col(f"said_{i}") * w
+            for i, w in enumerate(model.treeWeights)]
+    votes = packed(voted.select("label", F.array(*vote).alias("votes")))
+
+    def said(n):
+        total = F.aggregate(F.slice("votes", 1, n), F.lit(0.0), lambda a, b: a + b)
+        return (total > (0.0 if boosted else n / 2)).cast("double") if classes else total / n
+    return [score(votes.select("label", said(n).alias("prediction"))) for n in lengths]
+
+
 def trials(spark: SparkSession, model: str, settings: list[dict], scores: list[list[float]], highest: bool) -> tuple[DataFrame, dict]:
     """Table of all settings tried, and the best one (the earlier on ties)."""
     means = [statistics.fmean(s) for s in scores]
@@ -145,9 +171,9 @@ def classifier(name: str, params: dict | None = None):
 
 CLF_SEARCH = {
     "logistic": {"regParam": [1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 0.1, 1.0], "elasticNetParam": [0.0, 0.25, 0.5, 0.75, 1.0]},
-    "random_forest": {"numTrees": [40, 60, 100], "maxDepth": [6, 10, 14],
+    "random_forest": {"numTrees": [40, 60, 80, 100], "maxDepth": [6, 10, 14],
                       "minInstancesPerNode": [1, 2, 5], "featureSubsetStrategy": ["sqrt", "onethird"]},
-    "gbt": {"maxIter": [30, 50], "maxDepth": [3, 5, 7], "stepSize": [0.05, 0.1, 0.2],
+    "gbt": {"maxIter": [20, 30, 40, 50], "maxDepth": [3, 5, 7], "stepSize": [0.05, 0.1, 0.2],
             "subsamplingRate": [0.8, 1.0]},
 }
 
@@ -217,11 +243,14 @@ def summarise_classifier(fm: DataFrame, model: str) -> DataFrame:
 
 
 def sample_settings(space: dict, n: int = 20, seed: int = SEED) -> list[dict]:
-    """n distinct random draws from a grid (all of it when smaller)."""
-    keys = sorted(space)
+    """n distinct random draws from a grid (all of it when smaller).  Tree models
+    are drawn with every number of trees, which one fit serves."""
+    lengths = next(([{k: v} for v in space[k]] for k in LENGTHS if k in space), [{}])
+    keys = sorted(k for k in space if k not in LENGTHS)
     grid = [dict(zip(keys, vals)) for vals in _product([space[k] for k in keys])]
-    rnd = random.Random(seed)
-    return grid if len(grid) <= n else rnd.sample(grid, n)
+    draws = math.ceil(n / len(lengths))
+    drawn = grid if len(grid) <= draws else random.Random(seed).sample(grid, draws)
+    return [params | length for params in drawn for length in lengths][:n]
 
 
 def _product(lists):
@@ -254,9 +283,9 @@ def regressor(name: str, params: dict | None = None, n_rows: int = 1):
 
 REG_SEARCH = {
     "ridge": {"alpha": [0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]},
-    "random_forest": {"numTrees": [40, 60, 100], "maxDepth": [6, 8, 10, 12],
+    "random_forest": {"numTrees": [40, 60, 80, 100], "maxDepth": [6, 8, 10, 12],
                       "minInstancesPerNode": [1, 5, 10]},
-    "gbt": {"maxIter": [30, 50, 80], "maxDepth": [3, 4, 5, 6], "stepSize": [0.05, 0.1, 0.2]},
+    "gbt": {"maxIter": [20, 40, 60, 80], "maxDepth": [3, 4, 5, 6], "stepSize": [0.05, 0.1, 0.2]},
 }
 
 
@@ -273,12 +302,6 @@ def rmse(pred: DataFrame) -> float:
     return pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
 
 
-def rmse_by_length(model, rows: DataFrame, lengths: list[int]) -> list[float]:
-    """RMSE of a boosted regressor cut to its first trees, for each length."""
-    errors = model.evaluateEachIteration(rows, "squared")
-    return [math.sqrt(errors[n - 1]) for n in lengths]
-
-
 def oof_regression(data: DataFrame, pipeline_for, folds: list[int], with_train: bool = True,
                    prepared: dict[int, tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
     """Out-of-fold predictions; with ``prepared`` folds, of a bare model."""

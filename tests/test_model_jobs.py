@@ -61,20 +61,25 @@ def test_search_scores_every_setting_on_all_folds(spark):
     assert best == settings[1]
 
 
-def test_boosted_settings_share_their_longest_fit(spark):
-    rows = _rows(spark).withColumn("label", F.col("label") + 10 * F.rand(1))
+@pytest.mark.parametrize("family, model, score", [
+    ("gbt", supervised.regressor, supervised.rmse), ("gbt", supervised.prepared_classifier, supervised.f1_score),
+    ("random_forest", supervised.regressor, supervised.rmse), ("random_forest", supervised.prepared_classifier, supervised.f1_score)])
+def test_settings_share_their_longest_fit(spark, family, model, score):
+    """Boosted models cut short score as if fitted so; a whole forest as itself."""
+    rows = _rows(spark).withColumn("label", F.when(F.rand(1) < 0.2, 1.0).otherwise((F.col("label") > 0).cast("double"))).withColumn("w", F.lit(1.0))
     stages = Pipeline(stages=supervised.preprocessing(["quantity"], ["sub_category", "region"])).fit(rows)
     prepared = {0: tuple(supervised.packed(stages.transform(rows.where(F.col("row_id") % 4 == 0 if hold else F.col("row_id") % 4 > 0)))
                          for hold in (False, True))}
-    settings = [{"maxIter": n, "maxDepth": d, "stepSize": 0.3} for d in (2, 3) for n in (2, 6, 4)]
-    fit = lambda p: supervised.regressor("gbt", p)
-    shared = supervised.search(settings, fit, prepared, None, supervised.rmse_by_length)
-    alone = supervised.search(settings, fit, prepared, supervised.rmse)
-    assert [x for s in shared for x in s] == pytest.approx([x for s in alone for x in s])
+    name, lengths = ("maxIter", (2, 6, 4)) if family == "gbt" else ("numTrees", (6,))
+    settings = [{name: n, "maxDepth": 3} for n in lengths]
+    shared = supervised.search(settings, lambda p: model(family, p), prepared, score)
+    train, hold = prepared[0]
+    alone = [score(model(family, p).fit(train).transform(hold)) for p in settings]
+    assert [x for s in shared for x in s] == pytest.approx(alone)
 
 
 def test_each_family_has_twenty_settings():
-    for space in supervised.CLF_SEARCH.values():
+    for space in (*supervised.CLF_SEARCH.values(), supervised.REG_SEARCH["gbt"], supervised.REG_SEARCH["random_forest"]):
         assert len({str(s) for s in supervised.sample_settings(space, 20)}) == 20
 
 
