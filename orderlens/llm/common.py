@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,26 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def _parts(batch: pa.RecordBatch, size: int | None) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with about ``size`` bytes of text together."""
+    if size is None or not len(batch):
+        yield batch
+        return
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(before // size, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, function: Callable[[Iterator], Iterator[tuple]], schema: str,
-              id_column: str = "doc_id", text_column: str = "text", keyed: bool = False) -> DataFrame:
+              id_column: str = "doc_id", text_column: str = "text", keyed: bool = False,
+              part_bytes: int | None = None) -> DataFrame:
     """One row per document: its id as ``doc_id``, then the values that
     ``function`` yields for its text in UTF-8.
 
     ``function`` takes an iterator over the texts of a batch, or over pairs of
-    id and text if ``keyed``."""
+    id and text if ``keyed``.  With ``part_bytes``, results that take much more
+    room than their texts are handed on after about that much text."""
     ship_code(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
     full = docs.sparkSession.createDataFrame([], f"doc_id {id_type}, {schema}").schema
@@ -68,7 +83,7 @@ def map_texts(docs: DataFrame, function: Callable[[Iterator], Iterator[tuple]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(full)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole, part_bytes)):
             texts = (text.as_py() or b"" for text in batch.column(1))
             rows = zip((key.as_py() for key in batch.column(0)), texts) if keyed else texts
             columns = list(zip(*function(rows))) or [()] * (len(arrow) - 1)

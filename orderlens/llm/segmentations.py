@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.llm import pieces
 from orderlens.llm.common import map_texts, read_documents
 
-#: Characters of text whose lattices are built at once; a longer text is on its own.
-BLOCK = 3_000_000
+#: Bytes of text whose lattices are built, and encodings handed on, at once; a
+#: longer text is on its own.
+BLOCK = 1_000_000
 #: Sets of segmentations less likely than this are taken for empty.
 LEAST = 1e-12
 
@@ -202,19 +203,6 @@ def sampler(model: bytes) -> Sampler:
     return Sampler(model)
 
 
-def _blocks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Consecutive (key, text) rows with about ``BLOCK`` characters together."""
-    block, size = [], 0
-    for row in rows:
-        if block and size + len(row[1]) > BLOCK:
-            yield block
-            block, size = [], 0
-        block.append(row)
-        size += len(row[1])
-    if block:
-        yield block
-
-
 def sample_encodings(docs: DataFrame, k: int = 2, seed: int = 0, model_path: str | None = None,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``k`` distinct encodings of every document: doc_id; ids, one array of
@@ -228,16 +216,16 @@ def sample_encodings(docs: DataFrame, k: int = 2, seed: int = 0, model_path: str
 
     def encoded(rows: Iterator[tuple]) -> Iterator[tuple]:
         tokenizer = sampler(model)
-        for block in _blocks((key, data.decode("utf-8", "replace")) for key, data in rows):
-            lattices = Lattices(tokenizer, [text for _, text in block])
-            for i, (key, text) in enumerate(block):
-                own = int.from_bytes(hashlib.blake2b(repr((seed, key)).encode(), digest_size=8).digest())
-                drawn = lattices.sample(i, k, own)
-                yield ([ids for ids, _, _ in drawn], [p for _, p, _ in drawn], [q for _, _, q in drawn],
-                       all(tokenizer.decode(ids) == text for ids, _, _ in drawn))
+        block = [(key, data.decode("utf-8", "replace")) for key, data in rows]
+        lattices = Lattices(tokenizer, [text for _, text in block])
+        for i, (key, text) in enumerate(block):
+            own = int.from_bytes(hashlib.blake2b(repr((seed, key)).encode(), digest_size=8).digest())
+            drawn = lattices.sample(i, k, own)
+            yield ([ids for ids, _, _ in drawn], [p for _, p, _ in drawn], [q for _, _, q in drawn],
+                   all(tokenizer.decode(ids) == text for ids, _, _ in drawn))
 
     return map_texts(docs, encoded, "ids array<array<int>>, log_probability array<double>, log_inclusion array<double>, decodes boolean",
-                     id_column, text_column, keyed=True)
+                     id_column, text_column, keyed=True, part_bytes=BLOCK)
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
