@@ -51,7 +51,7 @@ def _phrases():
     import ahocorasick
     automaton = ahocorasick.Automaton()
     for phrase, label in (BASE_PHRASES | MORE_PHRASES | {TAG: TAG}).items():
-        automaton.add_word(f" {phrase} ", (phrase, label, len(phrase) + 2))
+        automaton.add_word(f" {phrase} ", (phrase, label))
     automaton.make_automaton()
     return automaton
 
@@ -148,9 +148,12 @@ def read_notices(data: bytes) -> tuple:
     words = words_of(data)
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
     starts, base, labels, tagged = [], set(), set(), False
-    for end, (phrase, label, length) in _phrases().iter(line):
+    seen = at = 0
+    for end, (phrase, label) in _phrases().iter(line):
+        # Words up to here: those up to the last hit, and since.
+        seen, at = seen + line.count(" ", at, end), end
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - length + 1))
+            starts.append(seen - phrase.count(" ") - 1)
             base.add(label)
         tagged |= phrase == TAG
         labels.add(label)
@@ -171,7 +174,8 @@ def scan_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``BASE_PHRASES`` with the first and last of them (words from 0, null if
     there is none); base_labels; labels, with those of ``MORE_PHRASES`` and of
     tagged expressions; score, how freely the text can be reused: the
-    strictest notice decides.  Empty and null texts have no notice."""
+    strictest notice decides.  Empty and null texts have no notice.  Time grows
+    in line with a text's length, however many notices it holds."""
     return map_texts(docs, lambda texts: map(read_notices, texts),
                      "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
                      id_column, text_column)

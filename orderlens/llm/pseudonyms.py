@@ -69,10 +69,16 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _refill(template: Column, digits: Column) -> Column:
-    """``template`` with its digits replaced, in order."""
+def _is_digit(c: Column) -> Column:
+    return c.between("0", "9")
+
+
+def _refill(template: Column, characters: Column, replaced: Callable[[Column], Column] = _is_digit) -> Column:
+    """``template`` with its digits, or what else is ``replaced``, exchanged
+    for ``characters``, in order.  Values are permuted without their layout and
+    put back into it, so that one number has one pseudonym however written."""
     return F.aggregate(F.split(template, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda s, c: F.when(
-        c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(digits, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
+        replaced(c), F.struct(F.concat(s["out"], F.substring(characters, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
     ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: s["out"])
 
 
@@ -98,9 +104,10 @@ def _mod97(country: Column, check: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, key: str) -> Column:
-    country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
-    return let(permute_characters(account, key), lambda a: F.concat(country, F.lpad(
-        (98 - _mod97(country, F.lit("00"), F.replace(a, F.lit(" ")))).cast("string"), 2, "0"), a))
+    country, account = F.substring(value, 1, 2), F.replace(F.substring(value, F.lit(5), F.length(value)), F.lit(" "))
+    new = let(permute_characters(account, key), lambda a: F.concat(country, F.lpad(
+        (98 - _mod97(country, F.lit("00"), a)).cast("string"), 2, "0"), a))
+    return let(new, lambda n: _refill(value, n, lambda c: c != " "))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -120,22 +127,33 @@ def _date(layout: str) -> Callable[[Column, str], Column]:
     return permuted
 
 
-def _month_first(value: Column, key: str) -> Column:
+def _month_first(layout: str) -> Callable[[Column, str], Column]:
     """Permute month/day/year among the dates that can't be read as day/month:
     on to the next pseudonym until the day is past 12 again, as it is on three
     days of five."""
-    permuted = _date("MM/dd/yyyy")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), value, lambda v, i: F.when(
-        (i == 1) | (F.substring(v, 4, 2) <= "12"), permuted(v, key)).otherwise(v))
+    permuted = _date(layout)
+    return lambda value, key: F.aggregate(F.sequence(F.lit(1), F.lit(64)), value, lambda v, i: F.when(
+        (i == 1) | (F.get(F.split(v, "/"), F.lit(1)).cast("int") <= 12), permuted(v, key)).otherwise(v))
 
 
 def _is_date(layout: str) -> Callable[[Column], Column]:
     return lambda value: F.coalesce(F.try_to_date(value, layout).between(F.lit(FIRST_DAY), F.lit("2096-12-31")), F.lit(False))
 
 
+#: Country codes of one and two digits; all others have three.
+SHORT_COUNTRY_CODES = ("1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|51|52|53|54|55|56|57|58|60|61|62|63|64|65|66|"
+                       "81|82|84|86|90|91|92|93|94|95|98")
+
+
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (./-])(?: ?\(0\))?", 0)
-    return F.concat(country, permute_characters(F.substring(value, F.length(country) + 1, F.length(value)), key))
+    """The country code stays, as does a (0) that is dialled only at home."""
+    template = F.replace(value, F.lit("(0)"), F.lit("()"))
+
+    def numbered(digits: Column) -> Column:
+        country = F.when(value.startswith("+"), F.regexp_extract(digits, rf"^(?:{SHORT_COUNTRY_CODES}|\d{{3}})", 0)).otherwise(F.lit(""))
+        return let(country, lambda c: F.concat(c, permute_characters(F.substring(digits, F.length(c) + 1, F.length(digits)), key)))
+
+    return F.replace(let(let(_digits(template), numbered), lambda n: _refill(template, n)), F.lit("()"), F.lit("(0)"))
 
 
 class Kind(NamedTuple):
@@ -185,8 +203,11 @@ KINDS = [
          lambda v: F.forall(F.split(v, r"\."), lambda x: x.cast("int") <= 255), _ip),
     Kind("date", r"\d{4}-\d{2}-\d{2}", _is_date("yyyy-MM-dd"), _date("yyyy-MM-dd")),
     Kind("date_dots", r"\d{2}\.\d{2}\.\d{4}", _is_date("dd.MM.yyyy"), _date("dd.MM.yyyy")),
-    Kind("date_slashes", r"\d{2}/(?:1[3-9]|[23]\d)/\d{4}", _is_date("MM/dd/yyyy"), _month_first),
+    Kind("date_slashes", r"\d{2}/(?:1[3-9]|[23]\d)/\d{4}", _is_date("MM/dd/yyyy"), _month_first("MM/dd/yyyy")),
     Kind("date_slashes", r"\d{2}/\d{2}/\d{4}", _is_date("dd/MM/yyyy"), _date("dd/MM/yyyy")),
+    Kind("date_dots", r"\d{1,2}\.\d{1,2}\.\d{4}", _is_date("d.M.yyyy"), _date("d.M.yyyy")),
+    Kind("date_slashes", r"\d{1,2}/(?:1[3-9]|[23]\d)/\d{4}", _is_date("M/d/yyyy"), _month_first("M/d/yyyy")),
+    Kind("date_slashes", r"\d{1,2}/\d{1,2}/\d{4}", _is_date("d/M/yyyy"), _date("d/M/yyyy")),
     Kind("social_security", r"\d{3}-\d{2}-\d{4}", lambda v: ~v.rlike("^(?:000|666|9)|-00-|0000$"), permute_characters),
     Kind("phone", _PHONE, _any, _phone),
     Kind("card", r"\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -203,7 +224,8 @@ def _bounded(kind: Kind) -> str:
 def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """doc_id, text with its personal values replaced, and ``replaced``, the
     kind of each replaced value in text order.  Texts without such values stay
-    as they are; a null text becomes an empty one."""
+    as they are; a null text becomes an empty one.  Dates before 1901 and after
+    2096 name no living person's day and stay."""
     pattern = "|".join(map(_bounded, KINDS))
     text = F.col("text")
 

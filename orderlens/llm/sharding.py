@@ -84,28 +84,38 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_column:
         F.col("row")[id_column].alias("doc_id"), "bytes", "shard", "shard_bytes", "shard_documents")
 
 
+def folder_column(columns: list[str]) -> str:
+    """Name of the column that shard folders stand for: ``shard``, with as many
+    underscores behind it as tell it from the documents' own columns."""
+    name, taken = "shard", {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, id_column: str = "doc_id",
                  text_column: str = "text") -> None:
     """Write every row of ``docs`` once, as one folder per shard under ``path``.
 
-    A folder is named by a b and the shard's hash prefix, which readers would
-    take for a number without the letter.  Large shards are written by several
-    tasks, a file each."""
+    A folder is named by ``folder_column``, a b and the shard's hash prefix,
+    which readers would take for a number without the letter.  Large shards are
+    written by several tasks, a file each."""
+    folder = folder_column(docs.columns)
     placed = place_rows(docs, max_bytes, id_column, text_column)
-    rows = placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "shard"), F.concat(F.lit("b"), "shard").alias("shard"))
-    rows.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
+    rows = placed.select(*(F.col("row")[c].alias(c) for c in docs.columns), F.concat(F.lit("b"), "shard").alias(folder))
+    rows.hint("rebalance", F.col(folder)).write.partitionBy(folder).parquet(path)
 
 
 def list_shards(spark: SparkSession, path: str, schema: StructType, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """What the shards under ``path`` hold, in the columns of ``assign_shards``;
     ``schema`` is that of the documents written there."""
-    fields = [f for f in schema if f.name != "shard"]
-    written = spark.read.schema(StructType([*fields, StructField("shard", StringType())])).parquet(path)
+    folder = folder_column(schema.names)
+    written = spark.read.schema(StructType([*schema, StructField(folder, StringType())])).parquet(path)
     rows = staged(written.select(F.col(id_column).alias("doc_id"), F.octet_length(text_of(text_column)).cast("long").alias("bytes"),
-                                 F.expr("substring(shard, 2)").alias("shard")), "shard-rows")
+                                 F.substring(folder, F.lit(2), F.length(folder)).alias("shard")), "shard-rows")
     sums = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_documents"))
-    return rows.join(F.broadcast(sums), "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_documents")
+    return rows.join(sums, "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_documents")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import WORD, read_documents, staged, text_of
+from orderlens.llm.common import WORD, join_groups, read_documents, staged, text_of
 
 #: Sources in code-point order take these weights in turn.
 WEIGHTS = (1, 2, 3)
@@ -60,66 +60,70 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_ep
         .drop("weight", "cap", "level")
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a written table with ``row``, a number of each, which tells
+    repeated rows apart, and ``_source``, the source as a key without nulls."""
+    return staged(rows.withColumn("row", F.monotonically_increasing_id())
+                  .withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))), name)
+
+
 def plan_mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """How much of each source to take: one row per source with source_size,
-    target, ``epochs`` (whole repeats) and ``last_key``: documents up to that
-    key are taken once more.  ``sized`` has source, size and key per document.
+    """How much of each source to take: one row per source with n (rows),
+    source_size, target, ``epochs`` (whole repeats) and ``last``: documents up to
+    that key and row number are taken once more.  ``sized`` is a ``numbered``
+    table with source, size and key per document.
 
     Prefix sums run over key ranges first and then inside each range, so a
     source with most of the rows is spread over many tasks.  The document on
     the edge of the budget is taken if that brings the sum closer to it."""
-    totals = sized.groupBy("source").agg(
+    totals = sized.groupBy("_source", "source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n"), F.avg("key").alias("mean_key"))
     targets = staged(source_targets(totals, weights, max_epochs)
                      .withColumn("epochs", F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast("int"))
                      .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
     # The distribution function of the keys spreads them evenly over the ranges.
     place = (1 - F.exp(-F.col("key") / F.col("mean_key"))) * F.ceil(F.col("n") / ROWS_PER_RANGE)
-    ranged = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("range", F.floor(place)) \
-        .select("source", "range", "size", "key", "budget")
-    sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    preceding = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(F.col("source").alias("_source"), F.col("range").alias("_range"),
-                         F.coalesce(F.sum("words").over(preceding), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("source", "range").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    reached = ranged.withColumn("running", F.sum("size").over(inside)) \
-        .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
+    ranged = join_groups(sized.select("_source", "size", "key", "row"), targets.drop("source"), "_source") \
+        .select("_source", F.floor(place).alias("range"), "size", "key", "row", "budget")
+    sums = ranged.groupBy("_source", "range").agg(F.sum("size").alias("words"))
+    preceding = Window.partitionBy("_source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_source", "range", F.coalesce(F.sum("words").over(preceding), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("_source", "range").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    reached = ranged.withColumn("running", F.sum("size").over(inside)).join(starts, ["_source", "range"])
     taken = F.col("start") + F.col("running") - F.col("size") / 2 < F.col("budget")
-    cuts = reached.where(taken).groupBy(F.col("source").alias("_source")).agg(F.max("key").alias("last_key"))
-    return targets.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left") \
-        .select("source", "source_size", "target", "epochs", "last_key")
+    cuts = reached.where(taken).groupBy("_source").agg(F.max(F.struct("key", "row")).alias("last"))
+    return staged(targets.join(cuts, "_source", "left").select("_source", "n", "source_size", "target", "epochs", "last"), "mix-plan")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the plan's columns and ``copies``, how often the mix takes a row."""
-    plan = plan.withColumnRenamed("source", "_source")
-    once_more = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("int")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", F.col("epochs") + once_more)
+    """Add the plan's columns and ``copies``, how often the mix takes a row, to
+    the ``numbered`` table that was planned for.  Rows of large sources stay
+    where they are."""
+    once_more = F.coalesce(F.struct("key", "row") <= F.col("last"), F.lit(False)).cast("int")
+    return join_groups(rows, plan, "_source").withColumn("copies", F.col("epochs") + once_more)
 
 
 def sized_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    source_column: str = "source", seed: int = SEED) -> DataFrame:
-    """doc_id, source, size in words (null text: 0) and sampling key."""
+                    source_column: str = "source", seed: int = SEED, identity: str | None = None) -> DataFrame:
+    """doc_id, source, size in words (null text: 0) and sampling key, drawn
+    from the text and the id, or the column ``identity`` in its place."""
     text = text_of(text_column)
     return docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(text).alias("size"),
-                       sampling_key([F.col(id_column), text], quality_weight(text), seed).alias("key"))
+                       sampling_key([F.col(identity or id_column), text], quality_weight(text), seed).alias("key"))
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mixed corpus: each row of ``docs`` (doc_id, text, source and any
-    others) as often as the mix takes it, with its own columns only."""
-    names = [f"_c{i}" for i in range(len(docs.columns))]
-    keyed = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)),
-                        F.col("source").alias("source"),
-                        sampling_key([F.col("doc_id"), text_of("text")], quality_weight(text_of("text")), seed).alias("key"))
-    plan = plan_mix(staged(sized_documents(docs, seed=seed), "mix-sizes"))
-    return with_copies(keyed, plan).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .select(*(F.col(n).alias(c) for c, n in zip(docs.columns, names)))
+    others) as often as the mix takes it, with its own columns only.  Each of
+    several equal rows is a document of its own."""
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "source")
+    rows = numbered(sized_documents(whole, "document", "text", seed=seed, identity="doc_id"), "mix-documents")
+    return with_copies(rows, plan_mix(rows)).where("copies > 0") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc_id.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
-    sized = staged(sized_documents(read_documents(spark, data_dir)), "mix-sizes")
+    sized = numbered(sized_documents(read_documents(spark, data_dir)), "mix-sizes")
     return with_copies(sized, plan_mix(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies")
