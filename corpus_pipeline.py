@@ -3,11 +3,14 @@
 
 Every stage is a function of (spark, docs, data_dir) and works on all that the
 one before it kept.  All but the last return the columns of ``documents``.
+Rows may share an id or have none: stages tell them apart by a number of their
+own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_documents, staged
 from orderlens.llm.exact_copies import copy_groups
@@ -17,24 +20,39 @@ from orderlens.llm.similar_documents import similar_groups
 from orderlens.llm.source_mix import mix_documents
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Written table of ``document``, a whole row, and its ``number``."""
+    return staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number")), "numbered")
+
+
+def _only(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Documents with the given numbers."""
+    return rows.join(numbers, "number", "left_semi").select("document.*")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule.
 
     The verdicts are written before they are filtered: Spark would push the
     filter into the text measures and compute them over and over."""
-    kept = staged(judge(docs), "quality-verdicts").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    judged = judge(docs.select(F.struct(*docs.columns).alias("document"), "text"), id_column="document")
+    return staged(judged.select(F.col("doc_id").alias("document"), "kept"), "quality-verdicts").where("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the largest id out of each group of equal texts."""
-    return docs.join(copy_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    groups = copy_groups(rows.select(F.struct("document.doc_id", "number").alias("doc_id"), "document.text"))
+    return _only(rows, groups.where("kept").select("doc_id.number"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id out of each group of near-duplicates."""
-    first = similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    groups = similar_groups(rows.select("number", "document.text"), "number").withColumnRenamed("doc_id", "number")
+    first = rows.select("number", "document.doc_id").join(groups, "number").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "number")).alias("first"))
+    return _only(rows, first.select("first.number"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
