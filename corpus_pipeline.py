@@ -3,12 +3,13 @@
 
 Every stage is a function of (spark, docs, data_dir) and works on all that the
 one before it kept.  All but the last return the columns of ``documents``.
-Rows may share an id or have none: stages tell them apart by a number of their
-own.
+Rows may share an id or have none: stages tell them apart by their place in
+the table's files.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,39 +21,45 @@ from orderlens.llm.similar_documents import similar_groups
 from orderlens.llm.source_mix import mix_documents
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Written table of ``document``, a whole row, and its ``number``."""
-    return staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number")), "numbered")
+def _placed(docs: DataFrame) -> DataFrame:
+    """``document``, a whole row, and ``place``, its file and row number there.
+    What isn't a Parquet table as it stands is written as one first."""
+    place = F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index").cast("string"))
+    try:
+        return docs.select(F.struct(*docs.columns).alias("document"), place.alias("place"))
+    except AnalysisException:
+        return _placed(staged(docs, "documents"))
 
 
-def _only(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Documents with the given numbers."""
-    return rows.join(numbers, "number", "left_semi").select("document.*")
+def _only(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Documents at the given places."""
+    return rows.join(places, "place", "left_semi").select("document.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule.
 
-    The verdicts are written before they are filtered: Spark would push the
-    filter into the text measures and compute them over and over."""
+    The filter also reads a row number, which keeps it behind the projection:
+    Spark would push it into the text measures and compute them over and over."""
     judged = judge(docs.select(F.struct(*docs.columns).alias("document"), "text"), id_column="document")
-    return staged(judged.select(F.col("doc_id").alias("document"), "kept"), "quality-verdicts").where("kept").select("document.*")
+    return judged.select("doc_id", "kept", F.monotonically_increasing_id().alias("number")) \
+        .where("kept and number >= 0").select("doc_id.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the largest id out of each group of equal texts."""
-    rows = _numbered(docs)
-    groups = copy_groups(rows.select(F.struct("document.doc_id", "number").alias("doc_id"), "document.text"))
-    return _only(rows, groups.where("kept").select("doc_id.number"))
+    rows = _placed(docs)
+    groups = copy_groups(rows.select(F.struct("document.doc_id", "place").alias("doc_id"), "document.text"))
+    return _only(rows, groups.where("kept").select("doc_id.place"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id out of each group of near-duplicates."""
-    rows = _numbered(docs)
-    groups = similar_groups(rows.select("number", "document.text"), "number").withColumnRenamed("doc_id", "number")
-    first = rows.select("number", "document.doc_id").join(groups, "number").groupBy("component_id").agg(
-        F.min(F.struct("doc_id", "number")).alias("first"))
-    return _only(rows, first.select("first.number"))
+    rows = _placed(docs)
+    groups = similar_groups(rows.select("place", "document.text"), "place").withColumnRenamed("doc_id", "place")
+    first = rows.select("place", "document.doc_id").join(groups, "place").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"))
+    return _only(rows, first.select("first.place"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
