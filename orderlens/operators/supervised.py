@@ -18,12 +18,13 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.encoding import TARGET_ENCODED_COLUMNS, out_of_fold_encoding
 from orderlens.operators.evaluation import _class_counts, _prf, auc_from_counts, score_counts
 from orderlens.session import cut_lineage
 
@@ -50,10 +51,11 @@ def parallel_map(fn, items, parallelism: int = PARALLELISM) -> list:
 
 
 def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_hot: bool = True,
-                  scale: bool = False) -> list:
+                  scale: bool = False, effects: list[str] = []) -> list:
     """Stages: impute numeric nulls (median of the training rows), index strings
     (unseen / null -> an extra index), one-hot with the extra index dropped so
-    unseen values encode as all zeros, assemble, optionally standardise."""
+    unseen values encode as all zeros, assemble, optionally standardise.
+    ``effects`` names columns that have been encoded as ``<column>__effect``."""
     imputed = [f"{c}__imp" for c in numeric]
     stages = [Imputer(inputCols=numeric, outputCols=imputed, strategy="median")]
     idx = [f"{c}__idx" for c in categorical]
@@ -64,7 +66,7 @@ def preprocessing(numeric: list[str], categorical: list[str] = CATEGORICAL, one_
         stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True))
     else:
         vec = idx
-    stages.append(VectorAssembler(inputCols=imputed + vec, outputCol="raw_features", handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=imputed + [f"{c}__effect" for c in effects] + vec, outputCol="raw_features", handleInvalid="keep"))
     if scale:
         stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
                                      withStd=True))
@@ -91,6 +93,58 @@ def prepare_folds(data: DataFrame, numeric: list[str], folds: list[int],
     return dict(zip(folds, parallel_map(prepare, folds)))
 
 
+#: Columns with few values, which are one-hot encoded beside target-encoded ones.
+FEW_VALUES = [c for c in CATEGORICAL if c not in TARGET_ENCODED_COLUMNS]
+SMOOTHING = 10.0
+
+
+def with_effects(rows: DataFrame) -> DataFrame:
+    """``<column>__effect`` for each column with many values: how far the
+    smoothed mean label of a row's value lies from the mean of all, learned
+    from the rows of other folds.  Missing values and those that the other
+    folds don't have get 0."""
+    sums = [(r["fold"], r["total"], r["n"]) for r in
+            rows.groupBy("fold").agg(F.sum("label").alias("total"), F.count("label").alias("n")).collect()]
+    size = max(fold for fold, _, _ in sums) + 1
+
+    def mean_without(fold):
+        n = sum(n for f, _, n in sums if f != fold)
+        return sum(total for f, total, _ in sums if f != fold) / n if n else None
+    mean = F.get(F.array(*[F.lit(mean_without(f)) for f in range(size)]), F.col("fold"))
+    encoded = out_of_fold_encoding(rows, TARGET_ENCODED_COLUMNS, "label", SMOOTHING, size)
+    return encoded.withColumns({f"{c}__effect": F.when(F.col(c).isNull(), 0.0).otherwise(F.coalesce(F.col(f"{c}_encoded") - mean, F.lit(0.0)))
+                                 for c in TARGET_ENCODED_COLUMNS}) \
+                  .drop(*[f"{c}_encoded" for c in TARGET_ENCODED_COLUMNS])
+
+
+def prepare_effect_folds(data: DataFrame, crossed: DataFrame, numeric: list[str],
+                         folds: list[int]) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Like ``prepare_folds``, with effects in place of one-hot columns for
+    each city, state and sub-category.  ``crossed`` is ``with_effects(data)``,
+    in which a fold's rows are encoded from all others, as held-out rows are."""
+    def prepare(k):
+        train = cut_lineage(with_effects(data.filter(F.col("fold") != k)))
+        model = Pipeline(stages=preprocessing(numeric, FEW_VALUES, effects=TARGET_ENCODED_COLUMNS)).fit(train)
+        return tuple(packed(model.transform(part).select("row_id", "label", "features"))
+                     for part in (train, crossed.filter(F.col("fold") == k)))
+    return dict(zip(folds, parallel_map(prepare, folds)))
+
+
+def fit_with_effects(data: DataFrame, crossed: DataFrame, numeric: list[str], model) -> PipelineModel:
+    """Model for new rows: trained on effects learned from other folds, so that
+    no row's own label is among its features, and applied to those of all rows."""
+    index = StringIndexer(inputCols=TARGET_ENCODED_COLUMNS, outputCols=[f"{c}__idx" for c in TARGET_ENCODED_COLUMNS],
+                          handleInvalid="keep", stringOrderType="alphabetAsc")
+    encoder = TargetEncoder(inputCols=index.getOutputCols(), outputCols=[f"{c}__effect" for c in TARGET_ENCODED_COLUMNS],
+                            labelCol="deviation", targetType="continuous", smoothing=SMOOTHING, handleInvalid="keep")
+    mean = data.agg(F.avg("label")).first()[0]
+    # Rows to be scored have missing and unseen values under one index, which must stay without an effect.
+    effects = Pipeline(stages=[index, encoder]).fit(
+        data.fillna("", TARGET_ENCODED_COLUMNS).withColumn("deviation", F.col("label") - mean))
+    rest = Pipeline(stages=preprocessing(numeric, FEW_VALUES, effects=TARGET_ENCODED_COLUMNS) + [model]).fit(crossed)
+    return PipelineModel([*effects.stages, *rest.stages])
+
+
 #: Parameters that say how many trees a model has.
 LENGTHS = ("maxIter", "numTrees")
 
@@ -337,8 +391,8 @@ def feature_names(model: PipelineModel) -> list[str]:
     """Readable names of the assembled feature vector (``column=value`` for
     one-hot slots, the column name for numeric ones)."""
     assembler = [s for s in model.stages if s.__class__.__name__ == "VectorAssembler"][0]
-    indexer = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"][0]
-    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
+    labels = {c: values for s in model.stages if s.__class__.__name__ == "StringIndexerModel"
+              for c, values in zip(s.getInputCols(), s.labelsArray)}
     names = []
     for col in assembler.getInputCols():
         if col.endswith("__imp"):
@@ -346,8 +400,8 @@ def feature_names(model: PipelineModel) -> list[str]:
         elif col.endswith("__ohe"):
             base = col[:-5]
             names.extend(f"{base}={v}" for v in labels[base])
-        elif col.endswith("__idx"):
-            names.append(col[:-5])
+        elif col.endswith(("__idx", "__effect")):
+            names.append(col.rsplit("__", 1)[0])
     return names
 
 

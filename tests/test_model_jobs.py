@@ -35,6 +35,30 @@ def test_unseen_and_missing_categories_are_all_zeros(spark):
     assert all(len(x) == len(names) and sum(x[1:]) == 2 for x in _prepared(model, train))
 
 
+def test_effects_come_from_other_folds(spark):
+    """Held against the formula, row by row."""
+    rng = random.Random(5)
+    made = [(i, rng.choice(["Lima", "Oslo", None]), "Tables" if i else "Robots", i % 3, rng.uniform(-50, 50)) for i in range(60)]
+    rows = spark.createDataFrame(made, "row_id long, city string, sub_category string, fold int, label double").withColumn("state", F.lit("x"))
+    got = {r.row_id: r for r in supervised.with_effects(rows).collect()}
+    assert len(got) == 60 and got[0].sub_category__effect == 0
+    for i, city, _, fold, _ in made:
+        others = [r for r in made if r[3] != fold]
+        mean, same = sum(r[4] for r in others) / len(others), [r[4] for r in others if r[1] == city]
+        expected = (sum(same) + 10 * mean) / (len(same) + 10) - mean if city else 0
+        assert got[i].city__effect == pytest.approx(expected, abs=1e-9)
+
+    data = rows.select("*", F.col("label").alias("quantity"), *[F.lit("y").alias(c) for c in supervised.FEW_VALUES])
+    model = supervised.fit_with_effects(data, supervised.with_effects(data), ["quantity"], supervised.regressor("gbt", {"maxIter": 2}))
+    assert {"quantity", "city", "state", "sub_category", "region=y"} <= set(supervised.feature_names(model))
+    for city in ("Atlantis", None):
+        odd = model.transform(data.limit(1).withColumn("city", F.lit(city).cast("string"))).first()
+        assert odd.city__effect == pytest.approx(0, abs=1e-9)
+    known = model.transform(data.where("city = 'Oslo'")).first().city__effect
+    mean, oslo = sum(r[4] for r in made) / 60, [r[4] for r in made if r[1] == "Oslo"]
+    assert known == pytest.approx((sum(oslo) + 10 * mean) / (len(oslo) + 10) - mean)
+
+
 def test_a_decisive_category_ranks_first_under_its_name(spark):
     """Boosted trees look at every feature for each split; a forest's random
     choice could also find the category as what the two others leave."""
