@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import (clustering, encoding, eda, evaluation, features, forecast_eval, forecasting, rfm,
+from orderlens.operators import (clustering, cohorts, encoding, eda, evaluation, features, forecast_eval, forecasting, rfm,
                                  segments, series)
 from orderlens.session import ensure_checkpoint_dir, input_digest, read_records, scratch_path, write_record
 from orderlens.sources import cleaning
@@ -133,6 +133,10 @@ def product_performance(spark, data_dir):
     return eda.product_performance(clean(spark, data_dir))
 
 
+def cohort_retention(spark, data_dir):
+    return cohorts.cohort_retention(clean(spark, data_dir))
+
+
 def profit_tiers(spark, data_dir):
     return eda.profit_tiers(clean(spark, data_dir))
 

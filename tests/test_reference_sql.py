@@ -37,6 +37,7 @@ CASES = [
     ("eda_correlation", "operators.eda", "EDA_CORRELATION_SQL", ["col_a", "col_b"]),
     ("eda_orders_by_year", "operators.eda", "EDA_ORDERS_BY_YEAR_SQL", ["order_year"]),
     ("product_performance", "operators.eda", "PRODUCT_PERFORMANCE_SQL", ["product_id"]),
+    ("cohort_retention", "operators.cohorts", "COHORT_RETENTION_SQL", ["cohort_month", "month_number"]),
     ("profit_tiers", "operators.eda", "PROFIT_TIERS_SQL", ["row_id"]),
     ("discount_review", "operators.eda", "DISCOUNT_REVIEW_SQL", ["order_id"]),
     ("class_balance", "operators.encoding", "CLASS_BALANCE_SQL", ["is_profitable"]),
