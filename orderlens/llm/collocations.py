@@ -4,16 +4,18 @@ A phrase can only be frequent if every shorter phrase in it is.  So candidates
 grow level by level: phrases of n words are looked at only where both phrases of
 n - 1 words in them may be frequent.  Which may is told by a bitmap of fixed
 size over hashes; it can let a rare phrase through, never hold back a frequent
-one.  Candidates and their words are then counted exactly, with double-array
-tries of bounded size: a task reads its texts as arrays of word numbers and moves
-the states of all positions on at once, level by level, so that counting the
-states reached counts the phrases.  The counts of all tasks are added up as arrays.
+one.  Candidates and words are then counted exactly, in one pass: a task
+reads its texts in blocks, as arrays of word numbers, and builds a double-array trie
+of the candidates in each block.  It moves the states of all positions on at once,
+level by level, so that counting the states reached counts the phrases.  Spark adds
+up the counts of all blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +33,6 @@ LONGEST, LEAST, TOP = 3, 10, 2000
 ABSORBED = 50
 #: Bits of the bitmap of hashes, and most phrases in one trie.
 BITS, TRIE_SIZE = 27, 750_000
-#: Parts in which a task hands on its counts.
-PARTS = 64
 #: Bytes of text that a task turns into arrays at a time (a longer text is read whole).
 BLOCK = 8 << 20
 #: A word is two symbols of the trie, so that no node has more children than this.
@@ -45,7 +45,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """Words of a block of texts: their numbers, the piece of text and the
     language of each, and what the numbers stand for."""
     codes: np.ndarray
@@ -58,10 +59,15 @@ class Words(NamedTuple):
         """Whether ``size`` words from each position on lie in one piece."""
         return self.piece[:max(0, len(self.piece) - size + 1)] == self.piece[size - 1:]
 
+    @cached_property
+    def hashed(self) -> list[np.ndarray]:
+        """Hashes of all different words and languages."""
+        from xxhash import xxh3_64_intdigest
+        return [np.fromiter(map(xxh3_64_intdigest, a.to_pylist()), np.uint64, len(a)) for a in (self.words, self.langs)]
+
     def hashes(self, size: int) -> np.ndarray:
         """Hash of language and words of every window."""
-        from xxhash import xxh3_64_intdigest
-        of_word, of_lang = (np.fromiter(map(xxh3_64_intdigest, a.to_pylist()), np.uint64, len(a)) for a in (self.words, self.langs))
+        of_word, of_lang = self.hashed
         n = max(0, len(self.codes) - size + 1)
         mixed = of_lang[self.lang[:n]] ^ np.uint64(size)
         for i in range(size):
@@ -157,18 +163,27 @@ def _frequent(texts: DataFrame, size: int, bitmaps: dict, least: int) -> DataFra
         .where(F.col("count") >= least).select("hash")
 
 
-def _listed(texts: DataFrame, size: int, bitmaps: dict) -> DataFrame:
-    """(hash, lang, phrase) of the phrases of ``size`` words in the bitmaps."""
-    def named(blocks: Iterator[Words]) -> Iterator[tuple]:
-        for words in blocks:
-            at, hashes = _open(words, size, bitmaps), words.hashes(size)
-            at = at[_in(bitmaps[size].value, hashes[at])]
-            found, first = np.unique(hashes[at], return_index=True)
-            at = at[first]
-            phrase = pc.binary_join_element_wise(*(words.words.take(pa.array(words.codes[at + i])) for i in range(size)), pa.scalar(b" ", pa.large_binary()))
-            yield found.view(np.int64), words.langs.take(pa.array(words.lang[at])), phrase
+def _numbered(words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    """A number for the language and words of each window; equal ones share it."""
+    numbers, n = words.lang[at].astype(np.int64), len(words.words)
+    for i in range(size):
+        if (int(numbers.max(initial=0)) + 1) * n >= 1 << 63:
+            numbers = np.unique(numbers, return_inverse=True)[1]
+        numbers = numbers * n + words.codes[at + i]
+    return numbers
+
 
-    return _over_texts(texts, named, "hash long, lang string, phrase string")
+def _listed(words: Words, longest: int, bitmaps: dict) -> tuple[pa.Array, pa.Array]:
+    """Languages and phrases of a block that may be frequent, single words included."""
+    langs, phrases = [], []
+    for size in range(1, longest + 1):
+        at = _open(words, size, bitmaps)
+        if size > 1:
+            at = at[_in(bitmaps[size].value, words.hashes(size)[at])]
+        at = at[np.unique(_numbered(words, at, size), return_index=True)[1]]
+        langs.append(words.langs.take(pa.array(words.lang[at])))
+        phrases.append(pc.binary_join_element_wise(*(words.words.take(pa.array(words.codes[at + i])) for i in range(size)), pa.scalar(b" ", pa.large_binary())))
+    return pa.concat_arrays(langs), pa.concat_arrays(phrases)
 
 
 class Trie(NamedTuple):
@@ -267,56 +282,28 @@ def _placed(parent: np.ndarray, symbol: np.ndarray, nodes: int) -> tuple[np.ndar
     return base, slot
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """(lang, phrase, count) of candidates that fit one trie."""
-    spark = texts.sparkSession
-    table = candidates.select("lang", "phrase").toArrow().combine_chunks()
-    langs, phrases = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], pa.string()) for c in table.columns)
-    trie = spark.sparkContext.broadcast(build_trie(langs, phrases))
-    names = spark.sparkContext.broadcast((langs, phrases))
-
-    def counts(blocks: Iterator[Words]) -> Iterator[tuple]:
-        total = np.zeros(len(trie.value.base), np.int64)
-        for words in blocks:
-            trie.value.count(words, longest, total)
-        reached = np.flatnonzero((total > 0) & (trie.value.phrase >= 0))
-        numbers, found = trie.value.phrase[reached], total[reached]
-        order = np.argsort(numbers % PARTS, kind="stable")
-        ends = np.concatenate([[0], np.cumsum(np.bincount(numbers % PARTS, minlength=PARTS))]).astype(np.int32)
-        yield np.arange(PARTS), *(pa.ListArray.from_arrays(ends, pa.array(v[order], pa.int64())) for v in (numbers, found))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(names.value[0]), np.int64)
-        for batch in batches:
-            for numbers, found in zip(batch.column(1), batch.column(2)):
-                total[numbers.values.to_numpy()] += found.values.to_numpy()
-        reached = pa.array(np.flatnonzero(total))
-        rows = pa.record_batch([*(c.take(reached) for c in names.value), pa.array(total).take(reached)], names=["lang", "phrase", "count"])
-        yield from (rows.slice(i, 1 << 16) for i in range(0, len(rows), 1 << 16))
-
-    parts = _over_texts(texts, counts, "part long, numbers array<long>, counts array<long>").repartition("part")
-    result = staged(parts.mapInArrow(summed, "lang string, phrase string, count long"), "phrase-counts")
-    trie.destroy()
-    names.destroy()
-    return result
-
-
 def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """(lang, phrase, count) of all phrases of 2 to ``longest`` words that occur
-    ``least`` times or more, and of all shorter phrases and words in them.
-    ``texts`` has lang and text without nulls."""
+    """(lang, phrase, count) of all words and phrases of up to ``longest`` words
+    that occur ``least`` times or more.  ``texts`` has lang and text without nulls."""
     ship_code(texts.sparkSession)
-    bitmaps, listed = {}, []
+    bitmaps: dict = {}
     for size in range(2, longest + 1):
-        frequent = staged(_frequent(texts, size, bitmaps, least), "frequent-phrases")
-        bitmaps[size] = texts.sparkSession.sparkContext.broadcast(_bitmap(frequent))
-        listed.append(_listed(texts, size, bitmaps).join(frequent, "hash", "left_semi").select("lang", "phrase"))
-    phrases = reduce(DataFrame.unionByName, listed).distinct()
-    words = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase"))
-    candidates = staged(phrases.unionByName(words).distinct(), "phrase-candidates")
-    tries = 1 + candidates.count() // TRIE_SIZE
-    part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    return reduce(DataFrame.unionByName, (_counted(texts, candidates.where(part == i), longest) for i in range(tries)))
+        bitmaps[size] = texts.sparkSession.sparkContext.broadcast(_bitmap(_frequent(texts, size, bitmaps, least)))
+    trie_size = TRIE_SIZE
+
+    def counted(blocks: Iterator[Words]) -> Iterator[tuple]:
+        for words in blocks:
+            langs, phrases = _listed(words, longest, bitmaps)
+            for start in range(0, len(phrases), trie_size):
+                part = langs.slice(start, trie_size), phrases.slice(start, trie_size)
+                trie = build_trie(*part)
+                total = np.zeros(len(trie.base), np.int64)
+                trie.count(words, longest, total)
+                ends = np.flatnonzero(trie.phrase >= 0)
+                yield *(c.take(pa.array(trie.phrase[ends])) for c in part), total[ends]
+
+    counts = _over_texts(texts, counted, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return staged(counts.where(F.col("count") >= least), "phrase-counts")
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP,

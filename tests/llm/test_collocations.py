@@ -54,6 +54,16 @@ def test_collocations(spark, monkeypatch, longest, top, sizes):
     assert got == _plain(_texts(), longest, 5, top)
 
 
+def test_texts_are_read_as_often_for_many_phrases(spark, monkeypatch):
+    """Once for each length of phrase and once for all counts, however many tries these take."""
+    passes, over_texts = [], collocations._over_texts
+    monkeypatch.setattr(collocations, "_over_texts", lambda *args: passes.append(1) or over_texts(*args))
+    monkeypatch.setattr(collocations, "TRIE_SIZE", 20)
+    texts = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(60)))] * 3, "lang string, text string")
+    assert collocations.phrase_counts(texts, 3, 3).count() == 60 + 59 + 58
+    assert len(passes) == 3
+
+
 def test_blocks_hold_whole_texts(monkeypatch):
     texts = [(lang or "und", text or "") for text, lang in _texts()]
     batch = pa.record_batch([pa.array(c) for c in zip(*texts)], names=["lang", "text"]).slice(3)
