@@ -161,6 +161,17 @@ def ensemble_weights(log: DataFrame, step: float = 0.05) -> DataFrame:
     return spark.createDataFrame(results, schema)
 
 
+def _add_errors(total: np.ndarray, actual: np.ndarray, predicted: np.ndarray, weights: np.ndarray) -> None:
+    """Add |a - w . p| / |a| of all rows to the total of every weight vector,
+    for so few rows and vectors at a time that memory doesn't grow with either."""
+    for row in range(0, len(actual), 256):
+        a, p = actual[row:row + 256, None], predicted[row:row + 256]
+        for start in range(0, len(weights), 2048):
+            errors = p @ weights[start:start + 2048].T
+            np.abs(np.subtract(errors, a, out=errors), out=errors)
+            total[start:start + 2048] += np.divide(errors, np.abs(a), out=errors).sum(axis=0)
+
+
 def _grid_ape_sums(rows: DataFrame, grid: np.ndarray, n_models: int) -> DataFrame:
     """Sum over rows of |a - grid_w . p| / |a| for every grid vector.
 
@@ -178,10 +189,7 @@ def _grid_ape_sums(rows: DataFrame, grid: np.ndarray, n_models: int) -> DataFram
                 continue
             a = b["actual"].to_numpy(dtype=np.float64)
             p = np.stack(b["p"].to_numpy()).astype(np.float64).reshape(len(b), n_models)
-            for start in range(0, len(weights), 2048):
-                w = weights[start:start + 2048]
-                ens = p @ w.T
-                acc[start:start + 2048] += (np.abs(a[:, None] - ens) / np.abs(a)[:, None]).sum(axis=0)
+            _add_errors(acc, a, p, weights)
             n += len(b)
         if n:
             yield pd.DataFrame({"g": np.arange(len(weights), dtype=np.int32), "ape": acc,
