@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation, supervised
@@ -102,6 +102,19 @@ def test_settings_share_their_longest_fit(spark, family, model, score):
     assert [x for s in shared for x in s] == pytest.approx(alone)
 
 
+def test_cities_do_not_widen_the_classifier(spark, data_root, monkeypatch, tmp_path):
+    """The saved model has one feature for all cities, and scores lines of any."""
+    monkeypatch.setattr(ml_jobs, "CLF_MODELS", ["logistic"])
+    lines = batch.classifier_features(spark, f"{data_root}/sf0.001")
+    best = ml_jobs.profitability_classifier_job(lines, str(tmp_path), n_search=1).first()
+    assert best["is_best"] and best["roc_auc_mean"] > 0.8
+    names = supervised.feature_names(PipelineModel.load(f"{tmp_path}/model"))
+    assert "city" in names and not [n for n in names if n.startswith("city=")] and len(names) < 50
+    odd = lines.withColumn("city", F.when(F.col("row_id") % 2 == 0, "Atlantis"))
+    scored = ml_jobs.score_orders(odd, f"{tmp_path}/model")
+    assert scored.where(F.col("probability").between(0, 1)).count() == lines.count()
+
+
 def test_each_family_has_twenty_settings():
     for space in (*supervised.CLF_SEARCH.values(), supervised.REG_SEARCH["gbt"], supervised.REG_SEARCH["random_forest"]):
         assert len({str(s) for s in supervised.sample_settings(space, 20)}) == 20
