@@ -102,6 +102,15 @@ def test_settings_share_their_longest_fit(spark, family, model, score):
     assert [x for s in shared for x in s] == pytest.approx(alone)
 
 
+def test_forest_is_scored_in_one_pass(spark, monkeypatch):
+    """Its trees are not applied one after another, which takes longer than fitting them."""
+    rows = supervised.packed(Pipeline(stages=supervised.preprocessing(["quantity"], ["sub_category", "region"])).fit(_rows(spark)).transform(
+        _rows(spark).withColumn("label", (F.col("label") > 0).cast("double")).withColumn("w", F.lit(1.0))))
+    forest = supervised.classifier("random_forest", {"numTrees": 5, "maxDepth": 3}).fit(rows)
+    monkeypatch.setattr("pyspark.ml.classification.DecisionTreeClassificationModel.transform", None)
+    assert supervised.score_lengths(forest, rows, [5], supervised.f1_score) == [pytest.approx(supervised.f1_score(forest.transform(rows)))]
+
+
 def test_cities_do_not_widen_the_classifier(spark, data_root, monkeypatch, tmp_path):
     """The saved model has one feature for all cities, and scores lines of any."""
     monkeypatch.setattr(ml_jobs, "CLF_MODELS", ["logistic"])
