@@ -124,6 +124,12 @@ def test_cities_do_not_widen_the_classifier(spark, data_root, monkeypatch, tmp_p
     assert scored.where(F.col("probability").between(0, 1)).count() == lines.count()
 
 
+def test_forests_leave_memory_to_other_fits():
+    """Every task of a fit may fill this much, and several fits run at once."""
+    for forest in (supervised.classifier("random_forest"), supervised.regressor("random_forest")):
+        assert forest.getMaxMemoryInMB() <= 256
+
+
 def test_each_family_has_twenty_settings():
     for space in (*supervised.CLF_SEARCH.values(), supervised.REG_SEARCH["gbt"], supervised.REG_SEARCH["random_forest"]):
         assert len({str(s) for s in supervised.sample_settings(space, 20)}) == 20
