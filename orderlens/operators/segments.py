@@ -19,6 +19,7 @@ from orderlens.operators.encoding import RFM_CLUSTER_INPUTS_SQL
 from orderlens.operators.pairwise import against_all, summed_distances
 from orderlens.operators.ranks import percentiles, quantiles
 from orderlens.operators.rfm import CLUSTER_FEATURES, RFM_FEATURES_SQL, raw_cluster_features
+from orderlens.session import cut_lineage
 
 PROFILE_METRICS = ["recency", "frequency", "monetary", "avg_order_value", "avg_profit",
                    "days_as_customer"]
@@ -28,8 +29,11 @@ def cluster_prep(rfm: DataFrame, stats_path: str | None = None) -> DataFrame:
     """Signed-log, clip to exact [1st, 99th] percentiles, standardise with the
     population std of the clipped values (0 when that std is 0).  With
     ``stats_path`` the fitted bounds and scaling (one row per feature, the
-    layout of stored scaler statistics) are written there for scoring."""
-    raw = raw_cluster_features(rfm)
+    layout of stored scaler statistics) are written there for scoring.
+
+    The raw features are written once: bounds, scaling and every later pass of a
+    clustering read them, not the order lines."""
+    raw = cut_lineage(raw_cluster_features(rfm))
     b = percentiles(raw, CLUSTER_FEATURES, [0.01, 0.99])
     clipped = [F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1])) for c in CLUSTER_FEATURES]
     # A single-row aggregate: ten numbers reach the driver.
@@ -40,7 +44,7 @@ def cluster_prep(rfm: DataFrame, stats_path: str | None = None) -> DataFrame:
         "position int, feature string, lower double, upper double, center double, scale double")
     if stats_path:
         stats.write.mode("overwrite").parquet(stats_path)
-    return scaled_features(rfm, stats)
+    return _scaled(raw, stats)
 
 
 def _number(x) -> float | None:
@@ -49,11 +53,15 @@ def _number(x) -> float | None:
 
 def scaled_features(rfm: DataFrame, stats: DataFrame) -> DataFrame:
     """(customer_id, features) under stored bounds and scaling."""
+    return _scaled(raw_cluster_features(rfm), stats)
+
+
+def _scaled(raw: DataFrame, stats: DataFrame) -> DataFrame:
     # One row per feature.
     scaled = [F.when(F.lit(s["scale"]) == 0, 0.0).otherwise(
         (F.least(F.greatest(F.col(s["feature"]), F.lit(s["lower"])), F.lit(s["upper"])) - F.lit(s["center"])) / F.lit(s["scale"]))
         for s in stats.orderBy("position").collect()]
-    return raw_cluster_features(rfm).select("customer_id", F.array(*scaled).alias("features"))
+    return raw.select("customer_id", F.array(*scaled).alias("features"))
 
 
 def load_models(scaler_stats: DataFrame, centers: DataFrame) -> dict:
