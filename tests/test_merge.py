@@ -69,3 +69,16 @@ def test_merge_on_odd_rows(spark, odd_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(odd_dir, "order_lines.parquet"))
     out = load_jobs.merge_job(raw, str(tmp_path / "merged"), compact_every=2)
     assert _rows(out) == _rows(_expected(raw))
+
+
+def test_merge_reads_the_lines_once(spark, tmp_path):
+    """However many load months there are."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+    lines = [_line(m, dt.datetime(2021, m, 1)) for m in range(1, 7)]
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(count), ORDER_LINES_SCHEMA)
+    assert load_jobs.merge_job(raw, str(tmp_path / "merged")).count() == 6
+    assert seen.value == 6
