@@ -124,6 +124,18 @@ def test_cities_do_not_widen_the_classifier(spark, data_root, monkeypatch, tmp_p
     assert scored.where(F.col("probability").between(0, 1)).count() == lines.count()
 
 
+def test_cities_do_not_widen_the_stacked_models(spark, data_root, monkeypatch):
+    widths = []
+
+    def predictions(data, make, folds, with_train, prepared):
+        widths.append(prepared[0][0].first().features.size)
+        return data.select("row_id", "fold", F.col("label").alias("actual"), (F.col("label") + F.rand(len(widths))).alias("predicted"))
+    monkeypatch.setattr(supervised, "oof_regression", predictions)
+    lines = batch.regressor_features(spark, f"{data_root}/sf0.001")
+    assert ml_jobs.stacked_regressor(lines).count() == lines.count()
+    assert len(widths) == 3 and max(widths) < 50
+
+
 def test_forests_leave_memory_to_other_fits():
     """Every task of a fit may fill this much, and several fits run at once."""
     for forest in (supervised.classifier("random_forest"), supervised.regressor("random_forest")):
