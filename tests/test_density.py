@@ -4,6 +4,7 @@ points made up here."""
 import math
 import random
 
+import pandas as pd
 import pytest
 
 from orderlens.operators import clustering, segments
@@ -70,3 +71,16 @@ def test_silhouettes_share_one_pass(spark):
                 total += (min(means.values()) - own) / (max(own, min(means.values())) or 1)
         want = total / len(of) if len(set(of.values())) > 1 else None
         assert got[run] == (pytest.approx(want) if want is not None else None, len(set(of.values())))
+
+
+def test_only_points_that_matter_are_compared(monkeypatch):
+    compared = []
+    plain = clustering.distances
+    monkeypatch.setattr(clustering, "distances", lambda a, b: compared.append(len(a)) or plain(a, b))
+    table = lambda x: pd.DataFrame({"number": range(4), "customer_id": list("abcd"), "features": [[x + i / 100] * 5 for i in range(4)]})
+    block = clustering._Neighbours(table(0), [0.5], enough=3)
+    block.add(table(100))
+    assert compared == []
+    block.add(table(0))
+    block.add(table(0))
+    assert compared == [4] and [c[0] for c in block.finish()["counts"]] == [4] * 4
