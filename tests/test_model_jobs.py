@@ -136,6 +136,18 @@ def test_cities_do_not_widen_the_stacked_models(spark, data_root, monkeypatch):
     assert len(widths) == 3 and max(widths) < 50
 
 
+def test_cities_do_not_widen_the_models_of_categories(spark, data_root, monkeypatch):
+    widths = []
+
+    def predictions(data, make, folds, with_train, prepared=None):
+        widths.append(prepared[0][0].first().features.size)
+        return data.select("row_id", "fold", F.col("label").alias("actual"), F.col("label").alias("predicted"))
+    monkeypatch.setattr(supervised, "oof_regression", predictions)
+    lines = batch.regressor_features(spark, f"{data_root}/sf0.001")
+    assert ml_jobs.per_category_regressor(lines).count() == lines.where("category is not null").count()
+    assert len(widths) == lines.select("category").distinct().count() and max(widths) < 50
+
+
 def test_forests_leave_memory_to_other_fits():
     """Every task of a fit may fill this much, and several fits run at once."""
     for forest in (supervised.classifier("random_forest"), supervised.regressor("random_forest")):
