@@ -1,6 +1,7 @@
 """Feature encoding, target checks and reuse of finished jobs, on small made-up tables."""
 
 import random
+import time
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -154,6 +155,28 @@ def test_forests_leave_memory_to_other_fits():
         assert forest.getMaxMemoryInMB() <= 256
 
 
+def test_large_fits_do_not_crowd_memory(spark):
+    """Eight fits at once would each hold all of their rows."""
+    running, most = [], []
+
+    class Model:
+        def fit(self, rows):
+            running.append(self)
+            time.sleep(0.2)
+            most.append(len(running))
+            running.remove(self)
+            return self
+
+        def transform(self, rows):
+            return rows
+    cores = spark.sparkContext.defaultParallelism
+    for parts, expected in ((1, min(supervised.PARALLELISM, max(2, 2 * cores))), (4 * cores, 2)):
+        rows = spark.range(0, 8, 1, parts)
+        most.clear()
+        supervised.search([{}], lambda _: Model(), {fold: (rows, rows) for fold in range(8)}, lambda _: 0.0)
+        assert max(most) == expected
+
+
 def test_each_family_has_twenty_settings():
     for space in (*supervised.CLF_SEARCH.values(), supervised.REG_SEARCH["gbt"], supervised.REG_SEARCH["random_forest"]):
         assert len({str(s) for s in supervised.sample_settings(space, 20)}) == 20
